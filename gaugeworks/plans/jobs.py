@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators import payloads as P
 from gaugeworks.operators import normalize as N
+from gaugeworks.operators import quantiles as Q
+from gaugeworks.operators import series as R
 from gaugeworks.operators import stats as S
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.sources import tables
@@ -108,8 +110,8 @@ def history_filter(
     folder: str,
     integration_id: str = "UMG-CNTR-000007-01",
     tags: tuple[str, ...] = ("HistTotal", "HistVazao"),
-    start: dt.datetime = dt.datetime(2025, 1, 1, 3, 0, tzinfo=dt.timezone.utc),
-    end: dt.datetime = dt.datetime(2025, 3, 1, 3, 0, tzinfo=dt.timezone.utc),
+    start: dt.datetime = dt.datetime(2024, 11, 1, 3, 0, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2025, 7, 1, 3, 0, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     return S.history_filter(tables.readings(spark, folder), integration_id, list(tags), start, end)
 
@@ -189,3 +191,47 @@ def land_history_payloads(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_T
 def audit_stamp(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     readings = tables.readings(spark, folder)
     return N.landing_frame(readings, run_ts)
+
+
+# -- series -------------------------------------------------------------------
+
+def resample_avg(spark: SparkSession, folder: str, grain: str = "h") -> DataFrame:
+    return R.resample_avg(tables.readings(spark, folder), grain)
+
+
+def resample_value(spark: SparkSession, folder: str, grain: str = "h") -> DataFrame:
+    return R.resample_value(tables.readings(spark, folder), grain)
+
+
+def hourly_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    return R.hourly_consumption(tables.readings(spark, folder))
+
+
+def daily_consumption_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return R.daily_consumption_by_station(tables.readings(spark, folder))
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return R.series_gaps(tables.readings(spark, folder))
+
+
+def integration_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return R.integration_daily_coverage(tables.readings(spark, folder))
+
+
+# -- distributions --------------------------------------------------------------
+
+def value_boxplot(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.boxplot_stats(tables.readings(spark, folder), [])
+
+
+def tag_boxplot(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.boxplot_stats(tables.readings(spark, folder), ["tag"])
+
+
+def approx_value_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_quartiles(tables.readings(spark, folder))
+
+
+def approx_station_median(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_group_median(tables.readings(spark, folder), "estacao")
