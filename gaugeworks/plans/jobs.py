@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators import payloads as P
 from gaugeworks.operators import normalize as N
+from gaugeworks.operators import dedup as D
 from gaugeworks.operators import quantiles as Q
+from gaugeworks.operators import requests as RQ
 from gaugeworks.operators import series as R
+from gaugeworks.operators import stations as ST
 from gaugeworks.operators import stats as S
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.sources import tables
@@ -235,3 +238,30 @@ def approx_value_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_station_median(spark: SparkSession, folder: str) -> DataFrame:
     return Q.approx_group_median(tables.readings(spark, folder), "estacao")
+
+
+# -- repeats, requests and stations ---------------------------------------------
+
+def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return D.dedup_readings(tables.readings(spark, folder))
+
+
+def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
+    return D.upsert_readings(tables.readings(spark, folder), batch)
+
+
+def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return RQ.request_validation(tables.requests(spark, folder))
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return RQ.fetch_outcomes(tables.requests(spark, folder), tables.payloads(spark, folder))
+
+
+def slice_refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    return RQ.slice_refetch_list(tables.payloads(spark, folder))
+
+
+def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.station_name_variants(tables.readings(spark, folder))

@@ -35,6 +35,11 @@ CASES = {
     "daily_consumption_by_station": jobs.daily_consumption_by_station,
     "series_gaps": jobs.series_gaps,
     "integration_daily_coverage": jobs.integration_daily_coverage,
+    "dedup_readings": jobs.dedup_readings,
+    "fetch_outcomes": jobs.fetch_outcomes,
+    "slice_refetch_list": jobs.slice_refetch_list,
+    "station_name_variants": jobs.station_name_variants,
+    "request_validation": jobs.request_validation,
 }
 
 
