@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from gaugeworks.session import ship_package
+
 
 def canonical_name(name: str | None) -> str | None:
     """NFC form, outer blanks removed, inner blank runs made one space, case-folded."""
@@ -30,6 +32,7 @@ def station_name_variants(readings: DataFrame) -> DataFrame:
     Rows are first reduced to one count per raw name (partial aggregation),
     so the Python normalisation only sees the distinct names.
     """
+    ship_package(readings.sparkSession)
     raw = (
         readings.where(F.col("estacao").isNotNull() & (F.regexp_replace("estacao", r"\s", "") != ""))
         .groupBy("estacao")

@@ -8,6 +8,7 @@ and returns the lazy result DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,14 @@ from gaugeworks.operators import requests as RQ
 from gaugeworks.operators import series as R
 from gaugeworks.operators import stations as ST
 from gaugeworks.operators import stats as S
+from gaugeworks.operators import reports as RP
 from gaugeworks.operators.landing import land_payloads
+from gaugeworks.plans import runs as RUNS
+from gaugeworks.schema import LANDING_SCHEMA
+from gaugeworks.session import fresh_dir
+from gaugeworks.sinks import catalog as C
+from gaugeworks.sinks import files as FS
+from gaugeworks.sources import csv_snapshots as CS
 from gaugeworks.sources import tables
 
 # Fixed run time used when a job is run without one, so reruns are repeatable.
@@ -265,3 +273,119 @@ def slice_refetch_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return ST.station_name_variants(tables.readings(spark, folder))
+
+
+# -- files, tables and reports --------------------------------------------------
+
+def parquet_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or fresh_dir(spark, "parquet-sink")
+    FS.write_parquet(tables.readings(spark, folder), path)
+    return FS.read_parquet(spark, path)
+
+
+def csv_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or fresh_dir(spark, "csv-sink")
+    readings = tables.readings(spark, folder)
+    FS.write_csv(readings, path)
+    return FS.read_csv(spark, path, LANDING_SCHEMA)
+
+
+def raw_json_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or fresh_dir(spark, "raw-json-sink")
+    FS.write_raw_bodies(P.ok_payloads(tables.payloads(spark, folder)), path)
+    return FS.read_raw_bodies(spark, path)
+
+
+def snapshot_export(spark: SparkSession, folder: str, base: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    base = base or fresh_dir(spark, "snapshots")
+    ok = FS.persisted(P.ok_payloads(tables.payloads(spark, folder)))
+    try:
+        strict, _rejected = N.normalize_strict(ok)
+        lenient = N.normalize_lenient(N.records_of_ok_payloads(ok))
+        return FS.export_snapshot(spark, strict, lenient, ok, base, run_ts)
+    finally:
+        ok.unpersist()
+
+
+def summary_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or fresh_dir(spark, "summary-report")
+    report = RP.summary_report(tables.readings(spark, folder))
+    report.write.mode("overwrite").json(path)
+    return spark.read.schema(report.schema).json(path)
+
+
+def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.exploration_report(tables.readings(spark, folder))
+
+
+def conform_schema(spark: SparkSession, folder: str, spec_id: int = 1) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    return C.conform_schema(tables.readings(spark, folder), spec.columns)
+
+
+def table_write_modes(
+    spark: SparkSession, folder: str, spec_id: int = 1, mode: str | None = None, table: str | None = None
+) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    name = table or f"{spec.table_name}_{uuid.uuid4().hex[:8]}"
+    qualified = C.write_table(spark, tables.readings(spark, folder), spec.catalog, name, mode or spec.write_mode)
+    return C.read_table(spark, qualified)
+
+
+def table_partitioned_write(spark: SparkSession, folder: str, spec_id: int = 7) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    name = f"{spec.table_name}_{uuid.uuid4().hex[:8]}"
+    batch = C.conform_schema(tables.readings(spark, folder), spec.columns)
+    qualified = C.write_table(spark, batch, spec.catalog, name, "append", spec.merge_schema, spec.partition_by)
+    return C.read_table(spark, qualified)
+
+
+def landing_receipt(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
+    receipt = C.land_with_receipt(spark, batch, spec, run_ts)
+    path = fresh_dir(spark, "landing-receipt")
+    receipt.write.mode("overwrite").json(path)
+    return spark.read.schema(C.RECEIPT_SCHEMA).json(path)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _rejected = CS.csv_scan(tables.csv_exports(spark, folder))
+    return rows
+
+
+def csv_exports_to_table(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, spec_id: int = 1) -> DataFrame:
+    rows, rejected = CS.csv_to_landing(tables.csv_exports(spark, folder), run_ts)
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    name = f"{spec.table_name}_csv_{uuid.uuid4().hex[:8]}"
+    qualified = C.write_table(spark, rows, spec.catalog, name, "append")
+    rejected.write.mode("overwrite").parquet(fresh_dir(spark, "csv-rejected"))
+    return C.read_table(spark, qualified)
+
+
+# -- whole runs -------------------------------------------------------------------
+
+def packaged_daily_run(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    batch, _outputs = RUNS.packaged_daily_run(spark, tables.payloads(spark, folder), spec, run_ts)
+    return batch
+
+
+def standalone_export_run(spark: SparkSession, folder: str, base: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    strict, _rejected = RUNS.standalone_export_run(
+        spark, tables.payloads(spark, folder), base or fresh_dir(spark, "export-run"), run_ts
+    )
+    return strict
+
+
+def land_and_verify(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    spec.table_name = f"{spec.table_name}_{uuid.uuid4().hex[:8]}"
+    return RUNS.land_and_verify(spark, tables.payloads(spark, folder), spec, run_ts)
+
+
+def load_or_ingest(spark: SparkSession, folder: str, name: str = "meter_readings", run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Reuse the stored readings (exposed under ``name``) when present."""
+    if not spark.catalog.tableExists(name):
+        tables.readings(spark, folder).createOrReplaceTempView(name)
+    return RUNS.load_or_ingest(spark, name, tables.payloads(spark, folder), run_ts)
