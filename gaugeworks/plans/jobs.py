@@ -30,6 +30,8 @@ from gaugeworks.sinks import catalog as C
 from gaugeworks.sinks import files as FS
 from gaugeworks.sources import csv_snapshots as CS
 from gaugeworks.sources import tables
+from gaugeworks.streaming import common as SC
+from gaugeworks.streaming import jobs as SJ
 
 # Fixed run time used when a job is run without one, so reruns are repeatable.
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -389,3 +391,33 @@ def load_or_ingest(spark: SparkSession, folder: str, name: str = "meter_readings
     if not spark.catalog.tableExists(name):
         tables.readings(spark, folder).createOrReplaceTempView(name)
     return RUNS.load_or_ingest(spark, name, tables.payloads(spark, folder), run_ts)
+
+
+# -- streams ------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, name: str):
+    return SC.read_stream(spark, tables.table_path(folder, name))
+
+
+def stream_station_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.station_stats_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-station-stats"))
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.quality_counts_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-quality"))
+
+
+def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.dedup_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-dedup"))
+
+
+def stream_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.fetch_monitor_stream(_stream(spark, folder, tables.PAYLOADS), fresh_dir(spark, "stream-fetch-monitor"))
+
+
+def stream_hourly_avg_watermark(spark: SparkSession, folder: str, lateness: str = "6 hours") -> DataFrame:
+    return SJ.hourly_avg_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-hourly"), lateness)
+
+
+def stream_land_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.land_payloads_stream(_stream(spark, folder, tables.PAYLOADS), fresh_dir(spark, "stream-landing"))
