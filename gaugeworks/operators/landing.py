@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import jsonfns as J
-from gaugeworks.operators.normalize import landing_columns, landing_frame, landing_reject_reason
+from gaugeworks.operators.normalize import landing_columns, landing_reject_reason
 from gaugeworks.operators.payloads import first_ok_per_slice, with_parsed_body
+from gaugeworks.schema import LANDING_COLUMNS
 
 
-def land_payloads(payloads: DataFrame, run_ts, dedupe_slices: bool = True) -> tuple[DataFrame, DataFrame]:
+def land_payloads(
+    payloads: DataFrame, run_ts, dedupe_slices: bool = True, extra_text_fields: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Turn raw responses into landing rows.
 
     * one successful response per slice ``(request_id, slice_from)`` when
@@ -19,7 +22,9 @@ def land_payloads(payloads: DataFrame, run_ts, dedupe_slices: bool = True) -> tu
       rejected whole and returned in the quarantine frame with its reason;
     * a record whose time lies outside ``[slice_from, slice_to)`` is dropped,
       so readings on a slice edge land exactly once;
-    * both audit times are ``run_ts``.
+    * both audit times are ``run_ts``;
+    * ``extra_text_fields`` are further record keys kept as text columns
+      after the landing columns (NULL when absent or null).
 
     Returns ``(rows, quarantine)``.  Everything is row-local after the slice
     choice, which only shuffles the narrow key columns.
@@ -35,9 +40,17 @@ def land_payloads(payloads: DataFrame, run_ts, dedupe_slices: bool = True) -> tu
     recs = accepted.select(
         "slice_from", "slice_to", F.posexplode("_recs").alias("pos", "rec")
     ).where(J.is_object(F.col("rec")))
-    typed = recs.select("slice_from", "slice_to", *landing_columns(F.col("rec"), "null"))
+    extras = [
+        F.when(J.is_json_null(J.field(F.col("rec"), k)), F.lit(None)).otherwise(J.text_of(J.field(F.col("rec"), k))).alias(k)
+        for k in extra_text_fields
+    ]
+    typed = recs.select("slice_from", "slice_to", *landing_columns(F.col("rec"), "null"), *extras)
     in_slice = typed.where(
         F.col("data").isNull()
         | ((F.col("data") >= F.col("slice_from")) & (F.col("data") < F.col("slice_to")))
     )
-    return landing_frame(in_slice, run_ts), quarantine
+    ts = F.lit(run_ts).cast("timestamp")
+    rows = in_slice.withColumns({"data_coleta": ts, "processamento_timestamp": ts}).select(
+        *LANDING_COLUMNS, *extra_text_fields
+    )
+    return rows, quarantine
