@@ -21,7 +21,9 @@ from gaugeworks.operators import requests as RQ
 from gaugeworks.operators import series as R
 from gaugeworks.operators import stations as ST
 from gaugeworks.operators import stats as S
+from gaugeworks.operators import patterns as PT
 from gaugeworks.operators import reports as RP
+from gaugeworks.operators import robust as RB
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.plans import runs as RUNS
 from gaugeworks.schema import LANDING_SCHEMA
@@ -421,3 +423,21 @@ def stream_hourly_avg_watermark(spark: SparkSession, folder: str, lateness: str
 
 def stream_land_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.land_payloads_stream(_stream(spark, folder, tables.PAYLOADS), fresh_dir(spark, "stream-landing"))
+
+
+# -- robust statistics and patterns -----------------------------------------------
+
+def sigma_clipped_station_stats(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+    return RB.sigma_clipped_stats(tables.readings(spark, folder), "estacao", "valorConv", k)
+
+
+def reading_anomaly_scores(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
+    return RB.anomaly_scores(tables.readings(spark, folder), threshold)
+
+
+def daily_profile_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return PT.daily_profile_clusters(tables.readings(spark, folder), k)
+
+
+def consumption_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
+    return PT.consumption_forecast(tables.readings(spark, folder), horizon_days)
