@@ -73,6 +73,14 @@ def field(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$['{key}']", "variant")
 
 
+def record_struct(v: Column, keys: list[str]) -> Column:
+    """The values under ``keys`` of a JSON object as one struct of VARIANT
+    fields, read in one pass; NULL when the value is not an object.  Inside
+    the struct an absent key is SQL NULL and an explicit null a variant null."""
+    spec = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    return F.try_variant_get(v, "$", spec)
+
+
 def text_of(v: Column) -> Column:
     """Text of a scalar: strings unchanged, numbers in shortest decimal form."""
     return F.try_variant_get(v, "$", "string")

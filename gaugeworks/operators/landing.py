@@ -32,19 +32,20 @@ def land_payloads(
     chosen = first_ok_per_slice(payloads) if dedupe_slices else payloads.where(
         F.col("http_status") == 200
     )
-    parsed = with_parsed_body(chosen).withColumn("_reason", landing_reject_reason())
+    parsed = with_parsed_body(chosen, extra_text_fields).withColumn("_reason", landing_reject_reason())
     quarantine = parsed.where(F.col("_reason").isNotNull()).select(
         "payload_id", "request_id", "slice_from", F.col("_reason").alias("reason")
     )
-    accepted = parsed.where(F.col("_reason").isNull())
-    recs = accepted.select(
-        "slice_from", "slice_to", F.posexplode("_recs").alias("pos", "rec")
-    ).where(J.is_object(F.col("rec")))
+    # Records of accepted payloads only; the choice sits inside the generator
+    # input so that the parsed body is not recomputed by a pushed-down filter.
+    recs = parsed.select(
+        "slice_from", "slice_to", F.explode(F.when(F.col("_reason").isNull(), F.col("_fs"))).alias("_f")
+    ).where(F.col("_f").isNotNull())
     extras = [
-        F.when(J.is_json_null(J.field(F.col("rec"), k)), F.lit(None)).otherwise(J.text_of(J.field(F.col("rec"), k))).alias(k)
+        F.when(J.is_json_null(F.col("_f")[k]), F.lit(None)).otherwise(J.text_of(F.col("_f")[k])).alias(k)
         for k in extra_text_fields
     ]
-    typed = recs.select("slice_from", "slice_to", *landing_columns(F.col("rec"), "null"), *extras)
+    typed = recs.select("slice_from", "slice_to", *landing_columns(F.col("_f"), "null"), *extras)
     in_slice = typed.where(
         F.col("data").isNull()
         | ((F.col("data") >= F.col("slice_from")) & (F.col("data") < F.col("slice_to")))

@@ -37,6 +37,10 @@ from gaugeworks.schema import (
 RECORD_KEYS = ["payload_id", "pos"]
 
 
+def _get(f: Column, name: str) -> Column:
+    return f[name]
+
+
 def _absent(v: Column) -> Column:
     return v.isNull()
 
@@ -59,7 +63,7 @@ def project_defaults(records: DataFrame) -> DataFrame:
     """
     cols = []
     for name in READING_FIELDS:
-        v = J.field(F.col("rec"), name)
+        v = _get(F.col("_f"), name)
         if name in TEXT_FIELDS:
             default = F.lit('""')
         elif name in NUMERIC_FIELDS:
@@ -77,7 +81,7 @@ def project_defaults(records: DataFrame) -> DataFrame:
 
 def coerce_timestamp(records: DataFrame) -> DataFrame:
     """``data_text`` (the reading time as text) and ``data`` parsed per row."""
-    v = J.field(F.col("rec"), "data")
+    v = _get(F.col("_f"), "data")
     text = F.when(J.is_json_null(v), F.lit(None)).otherwise(J.text_of(v))
     return records.select(
         *RECORD_KEYS, text.alias("data_text"), parse_time_text(text).alias("data")
@@ -91,14 +95,14 @@ def coerce_numeric(records: DataFrame) -> DataFrame:
     anything else, a JSON null or an absent key gives NULL (never NaN).
     """
     names = VALUE_FIELDS + [INTERVAL_FIELD] + CODE_FIELDS
-    cols = [J.number_of(J.field(F.col("rec"), n)).alias(n) for n in names]
+    cols = [J.number_of(_get(F.col("_f"), n)).alias(n) for n in names]
     return records.select(*RECORD_KEYS, *cols)
 
 
-def lenient_columns(rec: Column) -> list[Column]:
+def lenient_columns(f: Column) -> list[Column]:
     out = []
     for name in READING_FIELDS:
-        v = J.field(rec, name)
+        v = _get(f, name)
         if name in TEXT_FIELDS:
             c = _text_or(v, F.lit(""))
         elif name in NUMERIC_FIELDS:
@@ -113,16 +117,16 @@ def lenient_columns(rec: Column) -> list[Column]:
 
 def normalize_lenient(records: DataFrame) -> DataFrame:
     """Lenient cleaning: the twelve fields with defaults, numbers as DOUBLE."""
-    return records.select(*RECORD_KEYS, *lenient_columns(F.col("rec")))
+    return records.select(*RECORD_KEYS, *lenient_columns(F.col("_f")))
 
 
-def landing_columns(rec: Column, on_error: str = "null") -> list[Column]:
-    """Landing-typed columns of one record; ``on_error`` is ``null`` or ``fail``."""
+def landing_columns(f: Column, on_error: str = "null") -> list[Column]:
+    """Landing-typed columns of one record struct; ``on_error`` is ``null`` or ``fail``."""
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
     out = []
     for name in READING_FIELDS:
-        v = J.field(rec, name)
+        v = _get(f, name)
         if name in TEXT_FIELDS or name in CODE_FIELDS:
             c = _text_or(v, F.lit(""))
         elif name == "data":
@@ -145,19 +149,19 @@ def landing_columns(rec: Column, on_error: str = "null") -> list[Column]:
 
 def normalize_landing(records: DataFrame, on_error: str = "null") -> DataFrame:
     """Landing cleaning: codes as text, absent numbers NULL, interval as INT."""
-    return records.select(*RECORD_KEYS, *landing_columns(F.col("rec"), on_error))
+    return records.select(*RECORD_KEYS, *landing_columns(F.col("_f"), on_error))
 
 
 def _exists_record(pred: Callable[[Column], Column]) -> Column:
-    return F.coalesce(F.exists("_recs", lambda e: J.is_object(e) & pred(e)), F.lit(False))
+    return F.coalesce(F.exists("_fs", lambda f: f.isNotNull() & pred(f)), F.lit(False))
 
 
-def _bad_number_in(e: Column) -> Column:
-    return F.greatest(*[J.is_bad_number(J.field(e, n)) for n in NUMERIC_FIELDS])
+def _bad_number_in(f: Column) -> Column:
+    return F.greatest(*[J.is_bad_number(_get(f, n)) for n in NUMERIC_FIELDS])
 
 
-def _bad_time_in(e: Column) -> Column:
-    v = J.field(e, "data")
+def _bad_time_in(f: Column) -> Column:
+    v = _get(f, "data")
     text = J.text_of(v)
     present = v.isNotNull() & ~J.is_json_null(v)
     is_text_empty = J.is_string(v) & (text == "")
@@ -167,7 +171,7 @@ def _bad_time_in(e: Column) -> Column:
 def landing_reject_reason() -> Column:
     """First reason a parsed payload cannot be landed, or NULL.
 
-    Needs the ``_v`` and ``_recs`` columns of ``with_parsed_body``.
+    Needs the ``_v``, ``_recs`` and ``_fs`` columns of ``with_parsed_body``.
     """
     return (
         F.when(F.col("_v").isNull(), "malformed")
@@ -187,18 +191,18 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _strict_reason() -> Column:
-    def null_number(e: Column) -> Column:
-        return F.greatest(*[J.is_json_null(J.field(e, n)) for n in NUMERIC_FIELDS])
+    def null_number(f: Column) -> Column:
+        return F.greatest(*[J.is_json_null(_get(f, n)) for n in NUMERIC_FIELDS])
 
     return F.when(_exists_record(null_number), "null_number").when(
         _exists_record(_bad_number_in), "bad_number"
     )
 
 
-def strict_columns(rec: Column) -> list[Column]:
+def strict_columns(f: Column) -> list[Column]:
     out = []
     for name in READING_FIELDS:
-        v = J.field(rec, name)
+        v = _get(f, name)
         if name in NUMERIC_FIELDS:
             c = _number_or(v, F.lit(0.0))
         else:
@@ -220,12 +224,11 @@ def normalize_strict(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = flagged.where(F.col("_reason").isNotNull()).select(
         "payload_id", "request_id", F.col("_reason").alias("reason")
     )
-    accepted = flagged.where(F.col("_reason").isNull())
-    recs = accepted.select("payload_id", F.posexplode("_recs").alias("pos", "rec")).where(
-        J.is_object(F.col("rec"))
-    )
+    recs = flagged.select(
+        "payload_id", F.posexplode(F.when(F.col("_reason").isNull(), F.col("_fs"))).alias("pos", "_f")
+    ).where(F.col("_f").isNotNull())
     rows = recs.select(
-        "payload_id", F.col("pos").cast("int").alias("pos"), *strict_columns(F.col("rec"))
+        "payload_id", F.col("pos").cast("int").alias("pos"), *strict_columns(F.col("_f"))
     )
     return rows, rejected
 

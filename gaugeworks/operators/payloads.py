@@ -1,7 +1,9 @@
 """Raw history responses: classify bodies and explode them into records.
 
 All work is row-local (a body is parsed and exploded inside the task that
-reads it), so these operators add no shuffle.
+reads it), so these operators add no shuffle.  Each record object is read
+once into a struct of its known fields (``_f``); the cleaning policies then
+use plain struct field access.
 """
 
 from __future__ import annotations
@@ -10,10 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import jsonfns as J
+from gaugeworks.schema import READING_FIELDS
 
 OK_STATUS = 200
 
 
+def spread_bodies(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over at least as many tasks as there are cores.
+
+    Parsing JSON costs far more than reading the compressed bodies, and a
+    small table can arrive as a single split; large inputs already have
+    enough splits and are left as they are.
+    """
+    spark = payloads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores, "payload_id")
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per stored response with the shape of its body.
 
@@ -24,7 +41,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """
     J.prepare(payloads)
     v = J.parse_body("body")
-    parsed = payloads.select("payload_id", "request_id", "http_status", v.alias("_v"))
+    parsed = spread_bodies(payloads).select("payload_id", "request_id", "http_status", v.alias("_v"))
     arr = J.as_array(F.col("_v"))
     obj = J.is_object(F.col("_v"))
     n_el = F.size(arr)
@@ -46,30 +63,44 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def with_parsed_body(payloads: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``_recs`` (its elements as an array:
-    the array itself, or a one-element array for a lone object)."""
+def with_parsed_body(payloads: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``_v`` (the parsed body), ``_recs`` (its elements: the array
+    itself, or a one-element array for a lone object) and ``_fs`` (each
+    element's known fields as a struct, NULL for non-objects)."""
     J.prepare(payloads)
-    df = payloads.withColumn("_v", J.parse_body("body"))
+    keys = READING_FIELDS + [k for k in extra_fields if k not in READING_FIELDS]
+    df = spread_bodies(payloads).withColumn("_v", J.parse_body("body"))
     recs = F.coalesce(
         J.as_array(F.col("_v")), F.when(J.is_object(F.col("_v")), F.array(F.col("_v")))
     )
-    return df.withColumn("_recs", recs)
+    return df.withColumn("_recs", recs).withColumn(
+        "_fs", F.transform("_recs", lambda e: J.record_struct(e, keys))
+    )
 
 
-def explode_records(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_records(payloads: DataFrame, keep: list[str] | None = None, with_json: bool = False) -> DataFrame:
     """One row per JSON object element of each body, with its 0-based position.
 
     Non-object elements are skipped but still count for positions; a lone
-    object gives position 0.  ``rec`` holds the record as VARIANT.  Columns in
-    ``keep`` are carried along from the payload row.
+    object gives position 0.  ``_f`` holds the record's known fields as a
+    struct of VARIANT values (and ``rec`` the whole record with
+    ``with_json``).  Columns in ``keep`` are carried along from the payload.
     """
     keep = list(keep or [])
-    df = with_parsed_body(payloads)
-    exploded = df.select(*keep, F.posexplode("_recs").alias("pos", "rec"))
-    return exploded.where(J.is_object(F.col("rec"))).select(
-        *keep, F.col("pos").cast("int").alias("pos"), "rec"
+    J.prepare(payloads)
+    df = spread_bodies(payloads).withColumn("_v", J.parse_body("body"))
+    recs = F.coalesce(
+        J.as_array(F.col("_v")), F.when(J.is_object(F.col("_v")), F.array(F.col("_v")))
     )
+    # Pair each element with its struct of known fields inside the array, so
+    # the body is parsed once: filters on generator output are not pushed
+    # back into (and recomputed by) the parsing projection.
+    pairs = F.transform(recs, lambda e: F.struct(e.alias("rec"), J.record_struct(e, READING_FIELDS).alias("f")))
+    exploded = df.select(*keep, F.posexplode(pairs).alias("pos", "_p")).where(F.col("_p.f").isNotNull())
+    cols = [*keep, F.col("pos").cast("int").alias("pos"), F.col("_p.f").alias("_f")]
+    if with_json:
+        cols.append(F.col("_p.rec").alias("rec"))
+    return exploded.select(*cols)
 
 
 def ok_payloads(payloads: DataFrame) -> DataFrame:
@@ -78,7 +109,7 @@ def ok_payloads(payloads: DataFrame) -> DataFrame:
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """Record rows of successful responses: ``payload_id, pos, record`` (JSON text)."""
-    recs = explode_records(ok_payloads(payloads), keep=["payload_id"])
+    recs = explode_records(ok_payloads(payloads), keep=["payload_id"], with_json=True)
     return recs.select("payload_id", "pos", J.record_json(F.col("rec")).alias("record"))
 
 

@@ -93,13 +93,11 @@ def select_ranks(values: DataFrame, ranks: DataFrame, keys: list[str], max_exact
         state = small.unionByName(nxt).checkpoint()
 
     windows = state.groupBy(*keys, "lo", "hi", "below").agg(F.collect_set("k").alias("_ks"))
-    windows = windows.withColumn("_w", F.monotonically_increasing_id())
-    wkeys = keys + ["_w"]
-    win = _nsjoin(values, windows.select(*keys, "_w", "lo", "hi"), keys).where(_in_window(F.col("v")))
+    wkeys = keys + ["lo", "hi", "below"]
+    win = _nsjoin(values, windows.select(*wkeys), keys).where(_in_window(F.col("v")))
     distinct = win.groupBy(*wkeys, "v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*wkeys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = distinct.withColumn("_end", F.sum("_c").over(w))
-    ranked = _nsjoin(ranked, windows.select(*keys, "_w", "below", "_ks"), wkeys)
+    ranked = _nsjoin(distinct.withColumn("_end", F.sum("_c").over(w)), windows, wkeys)
     start = F.col("below") + F.col("_end") - F.col("_c")
     end = F.col("below") + F.col("_end")
     hits = ranked.select(
