@@ -59,7 +59,15 @@ def _coarse(x):
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), repr(_coarse(v))) for v in row)
+    key = []
+    for v in row:
+        if v is None:
+            key.append((1, "", 0))
+        elif isinstance(v, (int, float, str, dt.date, dt.datetime, bool)):
+            key.append((0, type(v).__name__, v))
+        else:
+            key.append((0, type(v).__name__, repr(v)))
+    return tuple(key)
 
 
 def _close(a, b) -> bool:
