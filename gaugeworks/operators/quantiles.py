@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.session import work_dir
+
 GRID = 1000
 ACCURACY = 20 * GRID
 MAX_ROUNDS = 12
@@ -48,15 +50,14 @@ def select_ranks(values: DataFrame, ranks: DataFrame, keys: list[str], max_exact
         F.lit(None).cast("double").alias("hi"),
         F.lit(0).cast("long").alias("below"),
         F.col("n").cast("long").alias("cnt"),
+        (F.col("n") <= max_exact).alias("done"),
     )
     for _ in range(MAX_ROUNDS):
-        big = state.where(F.col("cnt") > max_exact)
+        big = state.where(~F.col("done"))
         if big.isEmpty():
             break
-        from gaugeworks.session import work_dir
-
         work_dir(spark)
-        small = state.where(F.col("cnt") <= max_exact)
+        small = state.where(F.col("done"))
         win = _nsjoin(values, big, keys).where(_in_window(F.col("v")))
         grid = [i / GRID for i in range(GRID + 1)]
         cuts = win.groupBy(*keys, "k", "lo", "hi", "below", "cnt").agg(
@@ -82,6 +83,9 @@ def select_ranks(values: DataFrame, ranks: DataFrame, keys: list[str], max_exact
         ok = (F.col("below") + F.col("_lt") <= F.col("k")) & (
             F.col("k") < F.col("below") + F.col("_lt") + F.col("_in")
         ) & (F.col("_in") < F.col("cnt"))
+        # A window is final once it is small, holds a single value (ties cost
+        # nothing in the exact step, which ranks distinct values), or stops
+        # shrinking.
         nxt = nxt.select(
             *keys,
             "k",
@@ -89,6 +93,7 @@ def select_ranks(values: DataFrame, ranks: DataFrame, keys: list[str], max_exact
             F.when(ok, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
             F.when(ok, F.col("below") + F.col("_lt")).otherwise(F.col("below")).alias("below"),
             F.when(ok, F.col("_in")).otherwise(F.col("cnt")).cast("long").alias("cnt"),
+            (~ok | (F.col("_in") <= max_exact) | (F.col("nlo") == F.col("nhi"))).alias("done"),
         )
         state = small.unionByName(nxt).checkpoint()
 
@@ -166,7 +171,9 @@ def boxplot_stats(df: DataFrame, group_cols: list[str], value_col: str = "valorC
     """
     keys = list(group_cols) or ["_all"]
     base = df if group_cols else df.withColumn("_all", F.lit(0))
-    q = exact_quantiles(base, keys, value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = exact_quantiles(df, list(group_cols), value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    if not group_cols:
+        q = q.withColumn("_all", F.lit(0))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*keys, (F.col("q1") - whisker * iqr).alias("lo_f"), (F.col("q3") + whisker * iqr).alias("hi_f"))
     values = base.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).alias("v"))
