@@ -54,7 +54,9 @@ def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
     )
     best = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     kept = table.join(best.select(*MERGE_KEY), MERGE_KEY, "left_anti")
-    # Rows that would be appended again by a repeated merge of unkeyed rows
-    # are already in the table; keep each such row once per occurrence in the batch.
-    unkeyed_new = unkeyed.exceptAll(table.select(*LANDING_COLUMNS))
+    # Unkeyed batch rows already in the table (a repeated merge) are not
+    # appended again.  Only table rows with a NULL key part can equal them,
+    # so the multiset difference reads just those rows.
+    table_unkeyed = table.where(~has_key).select(*LANDING_COLUMNS)
+    unkeyed_new = unkeyed.exceptAll(table_unkeyed)
     return kept.select(*LANDING_COLUMNS).unionByName(best.select(*LANDING_COLUMNS)).unionByName(unkeyed_new)
