@@ -1,7 +1,8 @@
 """Exact and approximate quantiles that scale to very large groups.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one task's memory.  ``exact_quantiles`` instead selects the needed ranks:
+in one task's memory, so ``exact_quantiles`` uses it only for groups of at
+most ``max_exact`` values.  For larger groups it selects the needed ranks:
 
 1. count each group, and turn each probability into the two ranks that the
    linear interpolation needs (position ``p * (n - 1)``);
@@ -32,7 +33,8 @@ def _nsjoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     """Join on keys where NULL equals NULL; key columns are taken from the left."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def _in_window(v: Column) -> Column:
@@ -144,6 +146,22 @@ def exact_quantiles(
         F.least(F.floor("pos").cast("long") + 1, F.col("n") - 1).alias("k1"),
         (F.col("pos") - F.floor("pos")).alias("frac"),
     )
+    # Groups of at most ``max_exact`` values use Spark's exact percentile
+    # aggregate (its memory per group is bounded by that size); only larger
+    # groups go through rank selection.
+    direct = F.percentile("v", [float(p) for p in probs])
+    if sizes.where(F.col("n") > max_exact).isEmpty():
+        wide = values.groupBy(*keys).agg(direct.alias("_q")).select(
+            *keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
+        )
+        out = _nsjoin(sizes, wide, keys, "left").select(*keys, "n", *names)
+        return out.drop("_all") if not group_cols else out
+    small_keys = sizes.where(F.col("n") <= max_exact).select(*keys)
+    small = _nsjoin(values, small_keys, keys, "left_semi") if keys != ["_all"] else values.limit(0)
+    small_q = small.groupBy(*keys).agg(direct.alias("_q")).select(
+        *keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
+    )
+    targets = _nsjoin(targets, sizes.where(F.col("n") > max_exact).select(*keys), keys, "left_semi")
     ranks = (
         targets.select(*keys, "n", F.col("k0").alias("k"))
         .unionByName(targets.select(*keys, "n", F.col("k1").alias("k")))
@@ -156,7 +174,7 @@ def exact_quantiles(
     q = joined.select(*keys, "i", (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("q"))
     wide = q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name) for i, name in enumerate(names)]
-    )
+    ).unionByName(small_q)
     out = _nsjoin(sizes, wide, keys, "left")
     out = out.select(*keys, "n", *names)
     return out.drop("_all") if not group_cols else out
