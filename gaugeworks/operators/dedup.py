@@ -24,8 +24,10 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
         F.col("processamento_timestamp").isNull().alias("_pn"),
         F.col("processamento_timestamp").alias("processamento_timestamp"),
     )
+    # The hash of the reading leads the grouping keys: grouping is unchanged
+    # (it is a function of the fields) but sorts compare one long first.
     return (
-        readings.groupBy(*READING_FIELDS)
+        readings.groupBy(F.xxhash64(*READING_FIELDS).alias("_h"), *READING_FIELDS)
         .agg(F.min(order).alias("_first"))
         .select(
             *READING_FIELDS,

@@ -39,7 +39,7 @@ def resample_value(readings: DataFrame, grain: str = "h") -> DataFrame:
     largest value among readings at that time."""
     return (
         readings.where(F.col("data").isNotNull() & F.col(V).isNotNull())
-        .groupBy(*SERIES_KEY, bucket_start("data", grain).alias("bucket"))
+        .groupBy(F.xxhash64(*SERIES_KEY).alias("_h"), *SERIES_KEY, bucket_start("data", grain).alias("bucket"))
         .agg(F.max(F.struct("data", V)).alias("_last"))
         .select(
             *SERIES_KEY,
@@ -56,29 +56,47 @@ def consecutive_pairs(
     time_col: str,
     carry: list[str],
     bucket_micros: int = MICROS_PER_DAY,
+    point_aggs: list[Column] | None = None,
 ) -> DataFrame:
     """Pair each point with the previous point of its key in time order.
 
-    ``points`` must hold one row per ``(keys, time_col)``.  The result has
-    ``keys``, ``prev_<time_col>``, ``time_col`` and ``prev_<c>``, ``c`` for
-    each carried column; the first point of a key has no row.
+    ``points`` holds one row per ``(keys, time_col)``, or, with
+    ``point_aggs``, raw rows that are first reduced to one row per
+    ``(keys, time_col)`` by those aggregates (named as the ``carry``
+    columns).  The result has ``keys``, ``prev_<time_col>``, ``time_col`` and
+    ``prev_<c>``, ``c`` for each carried column; the first point of a key
+    has no row.
+
+    The rows are shuffled once, by key and day bucket; the point reduction,
+    the in-bucket window and the per-bucket summary all reuse that
+    partitioning.  A hash of the key leads every sort so that comparisons
+    rarely reach the key text.
     """
     t = F.col(time_col)
     bucket = F.floor(F.unix_micros(t) / F.lit(bucket_micros)).cast("long")
     cols = [time_col, *carry]
-    staged = points.select(*keys, *cols).withColumn("_b", bucket).repartition(*keys, "_b")
+    staged = (
+        points.withColumn("_b", bucket)
+        .withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
+        .repartition(*keys, "_b")
+    )
+    if point_aggs:
+        staged = staged.groupBy("_h", *keys, "_b", time_col).agg(*point_aggs)
+    elif point_aggs is not None:
+        staged = staged.select("_h", *keys, "_b", time_col).distinct()
+    staged = staged.select("_h", *keys, "_b", *cols)
 
-    w = Window.partitionBy(*keys, "_b").orderBy(t)
+    w = Window.partitionBy("_h", *keys, "_b").orderBy(t)
     inner = staged.select(
         *keys,
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
         *cols,
     ).where(F.col(f"prev_{time_col}").isNotNull())
 
-    ends = staged.groupBy(*keys, "_b").agg(
+    ends = staged.groupBy("_h", *keys, "_b").agg(
         F.min(F.struct(*cols)).alias("_first"), F.max(F.struct(*cols)).alias("_last")
     )
-    w2 = Window.partitionBy(*keys).orderBy("_b")
+    w2 = Window.partitionBy("_h", *keys).orderBy("_b")
     edges = (
         ends.select(*keys, F.lag("_last").over(w2).alias("_prev"), "_first")
         .where(F.col("_prev").isNotNull())
@@ -91,15 +109,23 @@ def consecutive_pairs(
     return inner.unionByName(edges)
 
 
-def _totalizer_points(readings: DataFrame) -> DataFrame:
-    """One point per (integration, variable, time): the largest value, and the
-    largest station name (NULL only when all are NULL)."""
-    return (
-        readings.where(
-            (F.col("tag") == TOTALIZER_TAG) & F.col("data").isNotNull() & F.col(V).isNotNull()
-        )
-        .groupBy("idIntegracao", "codVar", "data")
-        .agg(F.max(V).alias(V), F.max("estacao").alias("estacao"))
+def _totalizer_rows(readings: DataFrame) -> DataFrame:
+    return readings.where(
+        (F.col("tag") == TOTALIZER_TAG) & F.col("data").isNotNull() & F.col(V).isNotNull()
+    )
+
+
+def _totalizer_pairs(readings: DataFrame, with_station: bool = False) -> DataFrame:
+    """Consecutive totalizer readings per (integration, variable).  Readings
+    at one time are reduced to the largest value (and the largest station
+    name, NULL only when all are NULL)."""
+    aggs = [F.max(V).alias(V)]
+    carry = [V]
+    if with_station:
+        aggs.append(F.max("estacao").alias("estacao"))
+        carry.append("estacao")
+    return consecutive_pairs(
+        _totalizer_rows(readings), ["idIntegracao", "codVar"], "data", carry, point_aggs=aggs
     )
 
 
@@ -109,9 +135,7 @@ def hourly_consumption(readings: DataFrame) -> DataFrame:
     ``consumo`` is the later counter value minus the earlier one; negative
     values (counter resets or glitches) are kept and flagged in ``reset``.
     """
-    pairs = consecutive_pairs(
-        _totalizer_points(readings), ["idIntegracao", "codVar"], "data", [V]
-    )
+    pairs = _totalizer_pairs(readings)
     consumo = F.col(V) - F.col(f"prev_{V}")
     return pairs.select(
         "idIntegracao",
@@ -128,9 +152,7 @@ def daily_consumption_by_station(readings: DataFrame) -> DataFrame:
 
     Each pair belongs to the station and local day of its later reading.
     """
-    pairs = consecutive_pairs(
-        _totalizer_points(readings), ["idIntegracao", "codVar"], "data", [V, "estacao"]
-    )
+    pairs = _totalizer_pairs(readings, with_station=True)
     consumo = F.col(V) - F.col(f"prev_{V}")
     return (
         pairs.where(consumo >= 0)
@@ -169,8 +191,7 @@ def series_gaps(readings: DataFrame) -> DataFrame:
     least one.
     """
     valid = readings.where(F.col("data").isNotNull() & (F.col("intervaloLeituraMin") > 0))
-    points = valid.select(*SERIES_KEY, "data").distinct()
-    pairs = consecutive_pairs(points, SERIES_KEY, "data", [])
+    pairs = consecutive_pairs(valid.select(*SERIES_KEY, "data"), SERIES_KEY, "data", [], point_aggs=[])
     joined = _null_safe_join(pairs, series_intervals(readings), SERIES_KEY)
     missing = F.floor(minutes_between("data", "prev_data") / F.col("interval")).cast("long") - 1
     return (
