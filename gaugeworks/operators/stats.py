@@ -44,6 +44,26 @@ def _value_aggs(prefix_count: str = "total_medicoes") -> list[Column]:
     ]
 
 
+def earliest_n(df: DataFrame, order_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``order_col`` in ascending order
+    (planned as a top-k, so no full sort is materialised)."""
+    return df.orderBy(F.asc_nulls_last(order_col)).limit(n)
+
+
+def readings_per_station(readings: DataFrame) -> DataFrame:
+    """Rows per station, largest count first (ties by station, NULL first)."""
+    agg = readings.groupBy("estacao").agg(F.count(F.lit(1)).alias("total_registros"))
+    return order_by_count(agg, "total_registros", ["estacao"])
+
+
+def earliest_days(readings: DataFrame, n: int = 10) -> DataFrame:
+    """Rows per local day for the ``n`` earliest days with a reading time."""
+    agg = filter_not_null(readings, "data").groupBy(local_date("data").alias("dia")).agg(
+        F.count(F.lit(1)).alias("registros")
+    )
+    return earliest_n(agg, "dia", n)
+
+
 def station_stats(readings: DataFrame) -> DataFrame:
     """Per station over readings with a value: count, mean, min and max."""
     agg = filter_not_null(readings).groupBy("estacao").agg(*_value_aggs())

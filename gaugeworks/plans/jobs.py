@@ -45,6 +45,16 @@ def station_stats(spark: SparkSession, folder: str) -> DataFrame:
     return S.station_stats(tables.readings(spark, folder))
 
 
+def order_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per station, largest count first."""
+    return S.readings_per_station(tables.readings(spark, folder))
+
+
+def earliest_n(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Reading counts of the ``n`` earliest local days."""
+    return S.earliest_days(tables.readings(spark, folder), n)
+
+
 def global_stats(spark: SparkSession, folder: str) -> DataFrame:
     return S.global_stats(tables.readings(spark, folder))
 

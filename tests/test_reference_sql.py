@@ -40,6 +40,10 @@ CASES = {
     "slice_refetch_list": jobs.slice_refetch_list,
     "station_name_variants": jobs.station_name_variants,
     "request_validation": jobs.request_validation,
+    "resample_avg_daily": lambda spark, folder: jobs.resample_avg(spark, folder, "d"),
+    "resample_avg_monthly": lambda spark, folder: jobs.resample_avg(spark, folder, "m"),
+    "readings_per_station": jobs.order_by_count,
+    "earliest_days": jobs.earliest_n,
 }
 
 
