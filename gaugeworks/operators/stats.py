@@ -270,7 +270,9 @@ def value_histogram(readings: DataFrame, bins: int = 50) -> DataFrame:
     width = (hi - lo) / F.lit(float(bins))
     idx = F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins))
     counts = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = b.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi")
+    grid = b.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi"
+    )
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     grid = grid.select(
         "bin",

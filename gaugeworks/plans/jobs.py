@@ -268,9 +268,16 @@ def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     return D.dedup_readings(tables.readings(spark, folder))
 
 
-def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, table: str | None = None) -> DataFrame:
+    """Merge the landed payload batch into a landing table and return the
+    table after the merge.  Without ``table`` a new table holding the stored
+    readings is created first and merged into."""
     batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
-    return D.upsert_readings(tables.readings(spark, folder), batch)
+    if table is None:
+        table = C.write_table(spark, tables.readings(spark, folder), "landing", f"readings_{uuid.uuid4().hex[:8]}", "error")
+    merged = D.upsert_readings(spark.table(table), batch)
+    C.replace_table_contents(spark, table, merged)
+    return spark.table(table)
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -258,3 +258,17 @@ def land_with_receipt(
         row = dict(base, status="error", records_processed=None, total_records_in_table=None,
                    columns=None, error=f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}")
     return spark.createDataFrame([tuple(row[f.name] for f in RECEIPT_SCHEMA.fields)], RECEIPT_SCHEMA)
+
+
+def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame, location: str | None = None) -> None:
+    """Atomically replace what table ``name`` holds with ``rows``.
+
+    The rows are written to a new folder first; only then is the table
+    pointed at it with one metadata change, so readers see either the old
+    or the new contents and the source of ``rows`` may be the table itself.
+    The old folder is left in place.
+    """
+    path = location or fresh_dir(spark, "table-version")
+    rows.write.mode("error").parquet(path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name.replace("`", ""))

@@ -98,3 +98,20 @@ def test_plan_slices_cover_range_half_open(spark):
         for (a, b), (c, _d) in zip(spans, spans[1:]):
             assert b == c
     assert 3 not in by
+
+
+def test_data_source_one_partition_per_slice(spark):
+    import json
+
+    from gaugeworks.sources.rest_datasource import HistoryDataSource
+
+    spark.dataSource.register(HistoryDataSource)
+    request = {"request_id": 7, "idIntegracao": "UMG-X", "tagList": ["HistTotal"], "groupBy": "h", "calcBy": "val",
+               "from": "2025-01-01T00:00:00.000-03:00", "to": "2025-01-04T00:00:00.000-03:00"}
+    df = (spark.read.format("gauge_history").option("requests", json.dumps([request]))
+          .option("transport", "tests.transports:make_echo").option("backoffSeconds", "0").load())
+    assert df.rdd.getNumPartitions() == 3
+    log = df.withColumn("payload_id", F.xxhash64("request_id", "slice_from", "attempt"))
+    assert sorted(r.http_status for r in log.collect()) == [200, 200, 200, 429, 429, 429]
+    landed, _q = land_payloads(log, dt.datetime(2025, 2, 1))
+    assert landed.count() == 3

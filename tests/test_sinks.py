@@ -141,3 +141,22 @@ def test_snapshot_folder_holds_three_outputs(spark, small, scratch):
     rows = {r.item: r for r in out.collect()}
     assert set(rows) == {"measurements.parquet", "measurements.csv", "raw_data.json"}
     assert {r.folder for r in rows.values()} == {"measurements_20250701_120000"}
+
+
+def test_histogram_without_values_is_empty(spark):
+    from gaugeworks.operators import stats as S
+
+    empty = spark.createDataFrame([(None,)], "valorConv double")
+    assert S.value_histogram(empty).count() == 0
+
+
+def test_merge_replaces_table_atomically(spark, odd):
+    from gaugeworks.operators.dedup import upsert_readings
+    from gaugeworks.operators.landing import land_payloads
+
+    table = _readings(spark, odd)
+    name = C.write_table(spark, table, "lab_merge2", _name(), "error")
+    batch, _q = land_payloads(spark.read.parquet(f"{odd}/history_payloads.parquet"), dt.datetime(2025, 7, 1))
+    want = upsert_readings(table, batch).collect()
+    C.replace_table_contents(spark, name, upsert_readings(spark.table(name), batch))
+    assert_same_rows(spark.table(name).collect(), want)
