@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.operators.payloads import ok_payloads
-from gaugeworks.schema import LANDING_COLUMNS
+from gaugeworks.schema import LANDING_COLUMNS, LANDING_SCHEMA
 
 SLICE = ["request_id", "slice_from"]
 
@@ -39,17 +39,11 @@ def landed_rows(spark: SparkSession, root: str) -> DataFrame:
     progress = committed_slices(spark, root)
     data = _read_or_none(spark, f"{root}/data")
     if progress is None or data is None:
-        return spark.createDataFrame([], _landing_schema(spark))
+        return spark.createDataFrame([], LANDING_SCHEMA)
     units = progress.select("unit").distinct()
     return data.join(units, "unit", "left_semi").select(*LANDING_COLUMNS)
 
 
-def _landing_schema(spark: SparkSession):
-    from gaugeworks.schema import LANDING_SCHEMA
-
-    return LANDING_SCHEMA
-
-
 def pending_slices(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Slices with a successful response that no committed unit holds."""
     slices = ok_payloads(payloads).select(*SLICE).distinct()

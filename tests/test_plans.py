@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.plans import ingest, jobs

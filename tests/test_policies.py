@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeworks.operators import normalize as N
 from gaugeworks.operators import payloads as P
