@@ -132,6 +132,10 @@ def exact_quantiles(
     sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     if not group_cols:
         sizes = values.agg(F.count(F.lit(1)).alias("n")).withColumn("_all", F.lit(0))
+    # One row per group, read several times below: materialise it once in
+    # the shared checkpoint folder instead of recounting the input.
+    work_dir(df.sparkSession)
+    sizes = sizes.checkpoint()
     specs = F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
     ])

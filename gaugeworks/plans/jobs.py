@@ -141,8 +141,10 @@ def history_filter(
     return S.history_filter(tables.readings(spark, folder), integration_id, list(tags), start, end)
 
 
-def table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.readings(spark, folder)
+def table_scan(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """The landed readings as stored: the catalog table ``name`` when given
+    (blank partition values restored), else the folder's readings table."""
+    return C.read_table(spark, name) if name else tables.readings(spark, folder)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

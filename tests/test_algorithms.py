@@ -132,3 +132,15 @@ def test_profile_clusters_separate_shapes(spark):
     df = spark.createDataFrame(rows, "idIntegracao string, tag string, codVar string, data timestamp, valorConv double")
     got = {r.idIntegracao: r.cluster for r in PT.daily_profile_clusters(df, k=2).collect()}
     assert got["D1"] == got["D2"] and got["N1"] == got["N2"] and got["D1"] != got["N1"]
+
+
+def test_overall_summary_without_columns(spark):
+    from gaugeworks.operators import stats as S
+
+    made_up = spark.createDataFrame([("x", 1.0), ("y", None), ("z", 3.0)], "estacao string, valorConv double")
+    row = S.overall_summary(made_up.withColumn("_i", F.monotonically_increasing_id()), order_col="_i").collect()[0]
+    assert (row.estacao, row.total_medicoes, row.valor_medio, row.valor_minimo, row.valor_maximo) == ("x", 3, 2.0, 1.0, 3.0)
+    no_station = S.overall_summary(made_up.drop("estacao")).collect()[0]
+    assert no_station.estacao == "N/A" and no_station.total_medicoes == 3
+    no_value = S.overall_summary(made_up.drop("valorConv")).collect()[0]
+    assert (no_value.valor_medio, no_value.valor_minimo, no_value.valor_maximo) == (0.0, 0.0, 0.0)
