@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.timefns import parse_time_text
+from gaugeworks.operators.normalize import quarantine_payloads
+from gaugeworks.operators.payloads import ok_payloads
 
 GRAINS = ["h", "d", "m"]
 CALCS = ["val", "avg"]
@@ -83,3 +85,19 @@ def slice_refetch_list(payloads: DataFrame) -> DataFrame:
         F.col("attempts").cast("long").alias("attempts"),
         F.col("_last.http_status").alias("last_status"),
     )
+
+
+def payload_reason_counts(payloads: DataFrame) -> DataFrame:
+    """Per request and reason, the successful responses that cannot be
+    landed, next to the request's successful responses in all.
+
+    Both sides are per-request aggregates (map-side combined), so the join
+    runs over one row per request and reason, never over payload bodies.
+    """
+    ok = ok_payloads(payloads).groupBy("request_id").agg(F.count(F.lit(1)).alias("respostas_ok"))
+    bad = (
+        quarantine_payloads(payloads)
+        .groupBy("request_id", "reason")
+        .agg(F.count(F.lit(1)).alias("respostas"))
+    )
+    return bad.join(ok, "request_id").orderBy("request_id", "reason")

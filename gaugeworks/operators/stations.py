@@ -45,3 +45,28 @@ def station_name_variants(readings: DataFrame) -> DataFrame:
         .where(F.col("_spellings") >= 2)
         .select("canonical", "estacao", "n")
     )
+
+
+def station_variables_canonical(readings: DataFrame) -> DataFrame:
+    """``station_variables`` with spelling variants counted as one station.
+
+    Rows are first combined per (raw name, variable code), so the Python
+    normalisation sees only those pairs and a hot station is combined on the
+    map side.  The second grouping by canonical name runs over the pairs.
+    NULL names stay a group of their own; blank names share the group ``''``.
+    """
+    ship_package(readings.sparkSession)
+    v = F.col("valorConv")
+    pairs = readings.groupBy("estacao", "codVar").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(v).alias("s"),
+        F.count(v).alias("c"),
+    )
+    named = pairs.withColumn("estacao_canonica", _canonical("estacao"))
+    agg = named.groupBy("estacao_canonica").agg(
+        F.count_distinct("estacao").alias("grafias"),
+        F.sum("n").alias("total_registros"),
+        F.when(F.sum("c") > 0, F.sum("s") / F.sum("c")).alias("valor_medio"),
+        F.count_distinct("codVar").alias("variaveis_unicas"),
+    )
+    return agg.orderBy(F.desc("total_registros"), F.asc_nulls_first("estacao_canonica"))

@@ -342,3 +342,20 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def value_summary_by_unit(readings: DataFrame) -> DataFrame:
+    """Per unit spelling as sent: rows, values, mean, min and max.
+
+    Averages over all rows mix m³ counters with kPa and °C readings; this
+    keeps each unit apart.  Spellings (``m3``, ``M3 ``, ``''``) stay their own
+    groups so that a report can show which ones occur.
+    """
+    agg = readings.groupBy("unidade").agg(
+        F.count(F.lit(1)).alias("total_registros"),
+        F.count(_v()).alias("total_valores"),
+        F.avg(_v()).alias("valor_medio"),
+        F.min(_v()).alias("valor_minimo"),
+        F.max(_v()).alias("valor_maximo"),
+    )
+    return order_by_count(agg, "total_registros", ["unidade"])

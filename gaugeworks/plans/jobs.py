@@ -75,6 +75,10 @@ def daily_trend(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     return S.daily_trend(tables.readings(spark, folder), n)
 
 
+def value_summary_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return S.value_summary_by_unit(tables.readings(spark, folder))
+
+
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.quality_counts(tables.readings(spark, folder))
 
@@ -298,6 +302,14 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return ST.station_name_variants(tables.readings(spark, folder))
 
 
+def station_variables_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.station_variables_canonical(tables.readings(spark, folder))
+
+
+def payload_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return RQ.payload_reason_counts(tables.payloads(spark, folder))
+
+
 # -- files, tables and reports --------------------------------------------------
 
 def parquet_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 
 from gaugeworks.operators import normalize as N
 from gaugeworks.operators import payloads as P
+from gaugeworks.operators import requests as RQ
 from gaugeworks.operators.landing import land_payloads
 from tests import brute as B
 
@@ -124,3 +126,15 @@ def test_stored_payloads_match_plain_python(spark, data_root, folder_name):
     want_q = {r.payload_id: B.reject_reason(r.body) for r in ok}
     got_q = {r.payload_id: r.reason for r in N.quarantine_payloads(p).collect()}
     assert got_q == {k: v for k, v in want_q.items() if v}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_payload_reason_counts_match_plain_python(spark, data_root, folder_name):
+    folder = str(data_root / folder_name)
+    p = spark.read.parquet(f"{folder}/history_payloads.parquet")
+    ok = [r for r in p.collect() if r.http_status == 200]
+    per_request = Counter(r.request_id for r in ok)
+    reasons = Counter((r.request_id, B.reject_reason(r.body)) for r in ok)
+    want = sorted((req, why, n, per_request[req]) for (req, why), n in reasons.items() if why)
+    got = [tuple(r) for r in RQ.payload_reason_counts(p).collect()]
+    assert got == want

@@ -44,6 +44,8 @@ CASES = {
     "resample_avg_monthly": lambda spark, folder: jobs.resample_avg(spark, folder, "m"),
     "readings_per_station": jobs.order_by_count,
     "earliest_days": jobs.earliest_n,
+    "value_summary_by_unit": jobs.value_summary_by_unit,
+    "station_variables_canonical": jobs.station_variables_canonical,
 }
 
 
