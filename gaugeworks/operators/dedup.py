@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.schema import LANDING_COLUMNS, READING_FIELDS
@@ -51,10 +51,20 @@ def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
         has_key = has_key & F.col(k).isNotNull()
     keyed = batch.where(has_key)
     unkeyed = batch.where(~has_key).select(*LANDING_COLUMNS)
-    w = Window.partitionBy(*MERGE_KEY).orderBy(
-        F.desc_nulls_last("valorConv"), F.asc_nulls_last("data_coleta")
+    # One aggregate picks the batch row per key (largest value, then the
+    # earliest collection, then the row's own fields so that ties always
+    # resolve the same way); repeats of a key combine before the shuffle.
+    rest = [c for c in LANDING_COLUMNS if c not in MERGE_KEY]
+    pick = F.max(F.struct(
+        F.col("valorConv").isNotNull().alias("_has_v"),
+        F.col("valorConv").alias("_v"),
+        F.col("data_coleta").isNotNull().alias("_has_c"),
+        (-F.unix_micros("data_coleta")).alias("_c"),
+        *[F.col(c) for c in rest],
+    ))
+    best = keyed.groupBy(*MERGE_KEY).agg(pick.alias("_best")).select(
+        *MERGE_KEY, *[F.col(f"_best.{c}").alias(c) for c in rest]
     )
-    best = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     kept = table.join(best.select(*MERGE_KEY), MERGE_KEY, "left_anti")
     # Unkeyed batch rows already in the table (a repeated merge) are not
     # appended again.  Only table rows with a NULL key part can equal them,

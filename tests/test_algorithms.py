@@ -144,3 +144,65 @@ def test_overall_summary_without_columns(spark):
     assert no_station.estacao == "N/A" and no_station.total_medicoes == 3
     no_value = S.overall_summary(made_up.drop("valorConv")).collect()[0]
     assert (no_value.valor_medio, no_value.valor_minimo, no_value.valor_maximo) == (0.0, 0.0, 0.0)
+
+
+def _landing_row(**values):
+    from gaugeworks.schema import LANDING_COLUMNS
+
+    return tuple(values.get(c) for c in LANDING_COLUMNS)
+
+
+def test_upsert_matches_plain_python_rules(spark):
+    from gaugeworks.operators.dedup import MERGE_KEY, upsert_readings
+    from gaugeworks.schema import LANDING_COLUMNS, LANDING_SCHEMA
+
+    t0 = dt.datetime(2025, 1, 1, 12, 0)
+    later = t0 + dt.timedelta(days=2)
+
+    def row(i, tag, var, v, coleta=t0, desc="x"):
+        return _landing_row(codVar=var, tag=tag, idIntegracao=i, data=t0, valorConv=v,
+                            descricao=desc, data_coleta=coleta)
+
+    table = [
+        row("A", "HistTotal", "1", 1.0), row("A", "HistTotal", "1", 1.0),   # key A, repeated
+        row("B", "HistTotal", "1", 2.0), row("B", "HistTotal", "1", 2.0),   # key B, not in the batch
+        row("A", None, "1", 9.0),                                           # unkeyed table row
+        row("A", "histtotal", "1", 4.0),                                    # key text differs from A
+    ]
+    batch = [
+        row("A", "HistTotal", "1", None), row("A", "HistTotal", "1", 5.0),
+        row("C", "HistTotal", "1", 3.0, later, "late"), row("C", "HistTotal", "1", 3.0, t0, "early"),
+        row("C", "HistTotal", "1", 3.0, None, "none"),
+        row("A", "HistTotal", None, 7.0), row("A", "HistTotal", None, 7.0),   # unkeyed batch rows
+    ]
+
+    def key(r):
+        return tuple(r[LANDING_COLUMNS.index(k)] for k in MERGE_KEY)
+
+    def rank(r):
+        v, c = r[LANDING_COLUMNS.index("valorConv")], r[LANDING_COLUMNS.index("data_coleta")]
+        return (v is not None, v if v is not None else 0.0, c is not None, -(c.timestamp() if c else 0.0))
+
+    keyed = [r for r in batch if None not in key(r)]
+    best = {}
+    for r in keyed:
+        if key(r) not in best or rank(r) > rank(best[key(r)]):
+            best[key(r)] = r
+    want = [r for r in table if key(r) not in best] + list(best.values())
+    unkeyed = [r for r in batch if None in key(r)]
+    table_unkeyed = [r for r in table if None in key(r)]
+    for r in unkeyed:
+        if r in table_unkeyed:
+            table_unkeyed.remove(r)
+        else:
+            want.append(r)
+
+    t = spark.createDataFrame(table, LANDING_SCHEMA)
+    b = spark.createDataFrame(batch, LANDING_SCHEMA)
+    once = upsert_readings(t, b).persist()
+    assert sorted(map(repr, once.collect())) == sorted(
+        repr(spark.createDataFrame([r], LANDING_SCHEMA).first()) for r in want
+    )
+    chosen = {r.idIntegracao: r.descricao for r in once.where("idIntegracao = 'C'").collect()}
+    assert chosen == {"C": "early"}
+    assert sorted(map(repr, upsert_readings(once, b).collect())) == sorted(map(repr, once.collect()))
