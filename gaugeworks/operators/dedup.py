@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.schema import LANDING_COLUMNS, READING_FIELDS
+from gaugeworks.schema import AUDIT_FIELDS, LANDING_COLUMNS, READING_FIELDS
 
 MERGE_KEY = ["idIntegracao", "tag", "codVar", "data"]
 
@@ -72,3 +72,31 @@ def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
     table_unkeyed = table.where(~has_key).select(*LANDING_COLUMNS)
     unkeyed_new = unkeyed.exceptAll(table_unkeyed)
     return kept.select(*LANDING_COLUMNS).unionByName(best.select(*LANDING_COLUMNS)).unionByName(unkeyed_new)
+
+
+def ingest_batch_audit(readings: DataFrame, hours: float = 48.0) -> DataFrame:
+    """Per ingestion batch (``data_coleta``, ``processamento_timestamp``, both
+    constant within a batch): rows, distinct readings, repeated copies,
+    integrations, and readings collected more than ``hours`` after their time.
+
+    A batch appended twice shows as many repeated copies as distinct
+    readings.  Copies are first counted per (batch, reading), with the hash of
+    the reading leading the keys, so a batch holding a large share of the
+    table is spread over many tasks; the per-batch totals then combine on the
+    map side.
+    """
+    delay = (F.unix_micros("data_coleta") - F.unix_micros("data")) / F.lit(3_600_000_000.0)
+    per_reading = readings.groupBy(
+        *AUDIT_FIELDS, F.xxhash64(*READING_FIELDS).alias("_h"), *READING_FIELDS
+    ).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_if(delay > F.lit(float(hours))).alias("_late"),
+    )
+    audit = per_reading.groupBy(*AUDIT_FIELDS).agg(
+        F.sum("_copies").alias("total_registros"),
+        F.count(F.lit(1)).alias("leituras_distintas"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("copias_repetidas"),
+        F.count_distinct("idIntegracao").alias("integracoes"),
+        F.sum("_late").alias("registros_atrasados"),
+    )
+    return audit.orderBy(*[F.asc_nulls_first(c) for c in AUDIT_FIELDS])

@@ -274,6 +274,10 @@ def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     return D.dedup_readings(tables.readings(spark, folder))
 
 
+def ingest_batch_audit(spark: SparkSession, folder: str, hours: float = 48.0) -> DataFrame:
+    return D.ingest_batch_audit(tables.readings(spark, folder), hours)
+
+
 def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, table: str | None = None) -> DataFrame:
     """Merge the landed payload batch into a landing table and return the
     table after the merge.  Without ``table`` a new table holding the stored

@@ -36,6 +36,7 @@ CASES = {
     "series_gaps": jobs.series_gaps,
     "integration_daily_coverage": jobs.integration_daily_coverage,
     "dedup_readings": jobs.dedup_readings,
+    "ingest_batch_audit": jobs.ingest_batch_audit,
     "fetch_outcomes": jobs.fetch_outcomes,
     "slice_refetch_list": jobs.slice_refetch_list,
     "station_name_variants": jobs.station_name_variants,
