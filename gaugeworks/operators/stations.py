@@ -1,4 +1,4 @@
-"""Station names written several ways."""
+"""Station names, tags and units written several ways."""
 
 from __future__ import annotations
 
@@ -70,3 +70,33 @@ def station_variables_canonical(readings: DataFrame) -> DataFrame:
         F.count_distinct("codVar").alias("variaveis_unicas"),
     )
     return agg.orderBy(F.desc("total_registros"), F.asc_nulls_first("estacao_canonica"))
+
+
+def code_spelling_variants(readings: DataFrame, columns: tuple[str, ...] = ("tag", "unidade")) -> DataFrame:
+    """Spellings of tags and units that share a canonical form with another
+    spelling of the same column, with the rows under each spelling.
+
+    The canonical form is the text without outer blanks, lower-cased, with
+    ``³`` written ``3`` (so ``m³``, ``m3`` and ``M3 `` are one unit, while
+    ``Nm3/h`` stays apart from ``m³/h``).  One scan feeds all columns: each
+    row yields one (column, spelling) pair per column, combined on the map
+    side before the shuffle; the canonical grouping runs over the distinct
+    spellings only.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("coluna"), F.col(c).alias("grafia")) for c in columns
+    ]))
+    raw = (
+        readings.select(pairs.alias("_p"))
+        .select("_p.coluna", "_p.grafia")
+        .where(F.col("grafia").isNotNull() & (F.trim("grafia") != ""))
+        .groupBy("coluna", "grafia")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    named = raw.withColumn("canonica", F.lower(F.translate(F.trim("grafia"), "³", "3")))
+    w = Window.partitionBy("coluna", "canonica")
+    return (
+        named.withColumn("_spellings", F.count(F.lit(1)).over(w))
+        .where(F.col("_spellings") >= 2)
+        .select("coluna", "canonica", "grafia", "n")
+    )

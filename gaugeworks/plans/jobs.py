@@ -306,6 +306,10 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return ST.station_name_variants(tables.readings(spark, folder))
 
 
+def code_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.code_spelling_variants(tables.readings(spark, folder))
+
+
 def station_variables_canonical(spark: SparkSession, folder: str) -> DataFrame:
     return ST.station_variables_canonical(tables.readings(spark, folder))
 

@@ -47,6 +47,7 @@ CASES = {
     "earliest_days": jobs.earliest_n,
     "value_summary_by_unit": jobs.value_summary_by_unit,
     "station_variables_canonical": jobs.station_variables_canonical,
+    "code_spelling_variants": jobs.code_spelling_variants,
 }
 
 
