@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugeworks.operators import stats as S
 from gaugeworks.operators.landing import land_payloads
@@ -48,8 +49,17 @@ def quality_counts_stream(stream: DataFrame, root: str) -> DataFrame:
 def reading_key(df: DataFrame):
     """A 256-bit digest of the twelve reading fields (NULL kept apart from '').
 
-    Streaming state then holds 32-byte keys instead of whole readings."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in READING_FIELDS])), 256)
+    Streaming state then holds 32-byte keys instead of whole readings.
+    Numeric zeros are written as ``0.0`` first, so ``-0.0`` and ``0.0`` are
+    the same reading, as they are under SQL equality."""
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+
+    def field(c: str):
+        if isinstance(types.get(c), (T.DoubleType, T.FloatType)):
+            return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    return F.sha2(F.to_json(F.struct(*[field(c) for c in READING_FIELDS])), 256)
 
 
 def dedup_stream(stream: DataFrame, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams restarted from their checkpoints give the batch results."""
 
+import datetime as dt
+
 from gaugeworks.operators import dedup as D
 from gaugeworks.operators import stats as S
 from gaugeworks.operators.landing import land_payloads
@@ -41,3 +43,23 @@ def test_stream_landing_equals_batch(spark, odd, scratch):
     batch, _q = land_payloads(p, "2025-01-01")
     assert_same_rows(landed.select(*FIRST12).collect(), batch.select(*FIRST12).collect())
     assert again.count() == landed.count()
+
+
+def test_reading_key_follows_sql_equality(spark):
+    from gaugeworks.schema import LANDING_COLUMNS, LANDING_SCHEMA
+    from gaugeworks.streaming.jobs import reading_key
+
+    def row(**values):
+        return tuple(values.get(c) for c in LANDING_COLUMNS)
+
+    rows = [
+        row(tag="HistTotal", valorConv=0.0),
+        row(tag="HistTotal", valorConv=-0.0),
+        row(tag="HistTotal", valorConv=0.0, data_coleta=dt.datetime(2025, 1, 2)),
+        row(tag="", valorConv=0.0),
+        row(valorConv=0.0),
+    ]
+    df = spark.createDataFrame(rows, LANDING_SCHEMA)
+    keys = [r[0] for r in df.select(reading_key(df)).collect()]
+    assert keys[0] == keys[1] == keys[2]
+    assert len({keys[0], keys[3], keys[4]}) == 3
