@@ -214,6 +214,27 @@ def late_arrivals(readings: DataFrame, hours: float = 48.0) -> DataFrame:
     )
 
 
+def integration_staleness(readings: DataFrame, run_ts) -> DataFrame:
+    """Per integration: last reading time, last collection time, and hours
+    from the last reading to ``run_ts``, most silent first.
+
+    Readings dated after ``run_ts`` (clock errors) are left out, so a meter
+    with a broken clock cannot hide that it stopped reporting; integrations
+    with no reading time at all have NULL times and come last.
+    """
+    run = F.lit(run_ts).cast("timestamp")
+    valid = F.col("data").isNotNull() & (F.col("data") <= run)
+    agg = readings.groupBy("idIntegracao").agg(
+        F.max(F.when(valid, F.col("data"))).alias("ultima_leitura"),
+        F.max("data_coleta").alias("ultima_coleta"),
+        F.count(F.lit(1)).alias("total_registros"),
+    )
+    silent = (F.unix_micros(run) - F.unix_micros("ultima_leitura")) / F.lit(3_600_000_000.0)
+    return agg.withColumn("horas_sem_leitura", silent).orderBy(
+        F.desc_nulls_last("horas_sem_leitura"), F.asc_nulls_first("idIntegracao")
+    )
+
+
 def overall_summary(readings: DataFrame, order_col: str | None = None) -> DataFrame:
     """One row in the per-station shape over all rows, labelled with the
     station of the first stored row (``order_col`` gives the stored order).

@@ -107,6 +107,10 @@ def late_arrivals(spark: SparkSession, folder: str, hours: float = 48.0) -> Data
     return S.late_arrivals(tables.readings(spark, folder), hours)
 
 
+def integration_staleness(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return S.integration_staleness(tables.readings(spark, folder), run_ts)
+
+
 def overall_summary(spark: SparkSession, folder: str) -> DataFrame:
     df = tables.readings(spark, folder).select(
         "*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_stored_at")

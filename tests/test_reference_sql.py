@@ -19,6 +19,7 @@ CASES = {
     "station_daily_stats": jobs.station_daily_stats,
     "monthly_station_report": jobs.monthly_station_report,
     "late_arrivals": jobs.late_arrivals,
+    "integration_staleness": jobs.integration_staleness,
     "overall_summary": jobs.overall_summary,
     "value_agreement": jobs.value_agreement,
     "value_histogram": jobs.value_histogram,
