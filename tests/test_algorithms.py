@@ -206,3 +206,27 @@ def test_upsert_matches_plain_python_rules(spark):
     chosen = {r.idIntegracao: r.descricao for r in once.where("idIntegracao = 'C'").collect()}
     assert chosen == {"C": "early"}
     assert sorted(map(repr, upsert_readings(once, b).collect())) == sorted(map(repr, once.collect()))
+
+
+def test_batch_audit_counts_a_batch_appended_twice(spark):
+    from gaugeworks.operators.dedup import ingest_batch_audit
+    from gaugeworks.schema import LANDING_SCHEMA
+
+    day = dt.datetime(2025, 1, 1, 12, 0)
+    first, second = day + dt.timedelta(hours=1), day + dt.timedelta(days=5)
+    batch1 = [
+        _landing_row(idIntegracao="A", tag="HistTotal", data=day, valorConv=1.0,
+                     data_coleta=first, processamento_timestamp=first),
+        _landing_row(idIntegracao="B", tag="HistTotal", data=day, valorConv=2.0,
+                     data_coleta=first, processamento_timestamp=first),
+    ]
+    late = [_landing_row(idIntegracao="A", tag="HistTotal", data=day, valorConv=3.0,
+                         data_coleta=second, processamento_timestamp=second)]
+    unstamped = [_landing_row(idIntegracao=None, tag="HistTotal", data=None, valorConv=None)]
+    rows = batch1 + batch1 + late + unstamped
+    got = [tuple(r) for r in ingest_batch_audit(spark.createDataFrame(rows, LANDING_SCHEMA)).collect()]
+    assert got == [
+        (None, None, 1, 1, 0, 0, 0),
+        (first, first, 4, 2, 2, 2, 0),
+        (second, second, 1, 1, 0, 1, 1),
+    ]
