@@ -20,6 +20,7 @@ from gaugeworks.functions.timefns import (
     local_date,
     minutes_between,
 )
+from gaugeworks.operators.stations import canonical_code
 from gaugeworks.schema import SERIES_KEY, TOTALIZER_TAG
 
 V = "valorConv"
@@ -161,6 +162,20 @@ def daily_consumption_by_station(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_consumption_canonical_units(readings: DataFrame, unit: str = "m3") -> DataFrame:
+    """Daily consumption per station from the totalizer readings whose unit,
+    in canonical form, is ``unit``.
+
+    Meters send one unit written several ways (``m³``, ``m3``, ``M3 ``);
+    taken as one unit, those readings pair within their series as one time
+    line, while readings in any other unit are left out before pairing.
+    The unit test is a plain column expression, so the scan still pushes
+    the tag filter to Parquet and the pairing is the same single shuffle.
+    """
+    kept = readings.where(canonical_code(F.col("unidade")) == F.lit(unit))
+    return daily_consumption_by_station(kept)
+
+
 def series_intervals(readings: DataFrame) -> DataFrame:
     """Each series' reading interval: its most frequent positive
     ``intervaloLeituraMin`` (ties: the smallest)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -72,6 +72,12 @@ def station_variables_canonical(readings: DataFrame) -> DataFrame:
     return agg.orderBy(F.desc("total_registros"), F.asc_nulls_first("estacao_canonica"))
 
 
+def canonical_code(col: Column) -> Column:
+    """Canonical form of a tag or unit code: outer blanks removed, ``³``
+    written ``3``, lower case."""
+    return F.lower(F.translate(F.trim(col), "³", "3"))
+
+
 def code_spelling_variants(readings: DataFrame, columns: tuple[str, ...] = ("tag", "unidade")) -> DataFrame:
     """Spellings of tags and units that share a canonical form with another
     spelling of the same column, with the rows under each spelling.
@@ -93,7 +99,7 @@ def code_spelling_variants(readings: DataFrame, columns: tuple[str, ...] = ("tag
         .groupBy("coluna", "grafia")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    named = raw.withColumn("canonica", F.lower(F.translate(F.trim("grafia"), "³", "3")))
+    named = raw.withColumn("canonica", canonical_code(F.col("grafia")))
     w = Window.partitionBy("coluna", "canonica")
     return (
         named.withColumn("_spellings", F.count(F.lit(1)).over(w))

@@ -246,6 +246,10 @@ def daily_consumption_by_station(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_consumption_by_station(tables.readings(spark, folder))
 
 
+def daily_consumption_canonical_units(spark: SparkSession, folder: str) -> DataFrame:
+    return R.daily_consumption_canonical_units(tables.readings(spark, folder))
+
+
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return R.series_gaps(tables.readings(spark, folder))
 

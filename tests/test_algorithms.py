@@ -230,3 +230,28 @@ def test_batch_audit_counts_a_batch_appended_twice(spark):
         (first, first, 4, 2, 2, 2, 0),
         (second, second, 1, 1, 0, 1, 1),
     ]
+
+
+def test_canonical_unit_consumption_leaves_other_units_out(spark):
+    t0 = dt.datetime(2025, 1, 1, 12)
+    h = lambda n: t0 + dt.timedelta(hours=n)
+    rows = [
+        ("A", "1", "m³", h(0), 10.0),
+        ("A", "1", "M3 ", h(1), 12.0),
+        ("A", "1", "m3", h(1), 11.0),
+        ("A", "1", "kPa", h(2), 999.0),
+        ("A", "1", "m3", h(3), 15.0),
+        ("A", "1", None, h(4), 1.0),
+        ("A", "1", "Nm3/h", h(5), 5.0),
+        ("A", "1", "m³", h(6), 14.0),
+        ("A", "1", "m³", h(7), 20.0),
+        ("A", "1", "m³", h(16), 30.0),
+        ("B", "1", "kPa", h(0), 1.0),
+        ("B", "1", "kPa", h(1), 2.0),
+    ]
+    df = spark.createDataFrame(
+        [("HistTotal", i, c, u, t, v, "S") for i, c, u, t, v in rows],
+        "tag string, idIntegracao string, codVar string, unidade string, data timestamp, valorConv double, estacao string",
+    )
+    got = {(r.estacao, r.dia): (r.consumo_total, r.n_pairs) for r in R.daily_consumption_canonical_units(df).collect()}
+    assert got == {("S", dt.date(2025, 1, 1)): (11.0, 3), ("S", dt.date(2025, 1, 2)): (10.0, 1)}

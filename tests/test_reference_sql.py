@@ -34,6 +34,7 @@ CASES = {
     "resample_value_hourly": jobs.resample_value,
     "hourly_consumption": jobs.hourly_consumption,
     "daily_consumption_by_station": jobs.daily_consumption_by_station,
+    "daily_consumption_canonical_units": jobs.daily_consumption_canonical_units,
     "series_gaps": jobs.series_gaps,
     "integration_daily_coverage": jobs.integration_daily_coverage,
     "dedup_readings": jobs.dedup_readings,
