@@ -468,6 +468,12 @@ def stream_hourly_avg_watermark(spark: SparkSession, folder: str, lateness: str
     return SJ.hourly_avg_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-hourly"), lateness)
 
 
+def stream_late_arrivals(spark: SparkSession, folder: str, hours: float = 48.0,
+                         lateness: str = "6 hours") -> DataFrame:
+    return SJ.late_arrivals_stream(_stream(spark, folder, tables.READINGS), fresh_dir(spark, "stream-late"),
+                                   hours, lateness)
+
+
 def stream_land_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.land_payloads_stream(_stream(spark, folder, tables.PAYLOADS), fresh_dir(spark, "stream-landing"))
 

@@ -113,6 +113,35 @@ def hourly_avg_stream(stream: DataFrame, root: str, lateness: str = "6 hours") -
     return spark.read.parquet(f"{root}/result")
 
 
+def late_arrivals_stream(stream: DataFrame, root: str, hours: float = 48.0,
+                         lateness: str = "6 hours") -> DataFrame:
+    """Per integration and collection day: readings, readings collected more
+    than ``hours`` after their reading time, and the longest delay.
+
+    A collection day is closed, and its rows emitted once, when the watermark
+    on ``data_coleta`` (latest collection time minus ``lateness``) passes the
+    day's end; rows collected for an already closed day are dropped.
+    """
+    spark = stream.sparkSession
+    use_disk_backed_state(spark)
+    delay = (F.unix_micros("data_coleta") - F.unix_micros("data")) / F.lit(3_600_000_000.0)
+    agg = (
+        stream.where(F.col("data").isNotNull() & F.col("data_coleta").isNotNull())
+        .select("idIntegracao", "data_coleta", delay.alias("_delay"))
+        .withWatermark("data_coleta", lateness)
+        .groupBy("idIntegracao", F.window("data_coleta", "1 day").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count_if(F.col("_delay") > F.lit(float(hours))).alias("n_late"),
+            F.max("_delay").alias("max_delay_hours"),
+        )
+        .select("idIntegracao", F.col("w.start").alias("dia_coleta"), "n_readings", "n_late", "max_delay_hours")
+    )
+    writer = agg.writeStream.format("parquet").option("path", f"{root}/result").outputMode("append")
+    run_to_end(writer, f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
 def _land_batch(root: str):
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -63,3 +63,39 @@ def test_reading_key_follows_sql_equality(spark):
     keys = [r[0] for r in df.select(reading_key(df)).collect()]
     assert keys[0] == keys[1] == keys[2]
     assert len({keys[0], keys[3], keys[4]}) == 3
+
+
+def test_stream_late_arrivals_emits_closed_days(spark, odd, scratch):
+    df = spark.read.parquet(f"{odd}/meter_readings.parquet")
+    src = f"{scratch}/readings"
+    df.write.parquet(src)
+    root = f"{scratch}/late"
+    got = SJ.late_arrivals_stream(read_stream(spark, src), root, 48.0, "6 hours")
+    again = SJ.late_arrivals_stream(read_stream(spark, src), root, 48.0, "6 hours")
+
+    # Brute force over epoch microseconds: one batch, so nothing is dropped and
+    # a day is emitted once its end is at or before the watermark.
+    day_us, hour_us = 86_400_000_000, 3_600_000_000
+    rows = df.where("data IS NOT NULL AND data_coleta IS NOT NULL").selectExpr(
+        "idIntegracao", "unix_micros(data) AS d", "unix_micros(data_coleta) AS c").collect()
+    watermark = max(r.c for r in rows) - 6 * hour_us
+    groups = {}
+    for r in rows:
+        start = r.c - r.c % day_us
+        if start + day_us > watermark:
+            continue
+        delay = (r.c - r.d) / float(hour_us)
+        n, late, top = groups.get((r.idIntegracao, start), (0, 0, None))
+        groups[(r.idIntegracao, start)] = (n + 1, late + (delay > 48.0), delay if top is None else max(top, delay))
+    def order(t):
+        return (t[0] is None, t[0] or "", t[1])
+
+    want = sorted(((k[0], k[1], v[0], v[1], v[2]) for k, v in groups.items()), key=order)
+    have = sorted(
+        ((r.idIntegracao, r.s, r.n_readings, r.n_late, r.max_delay_hours)
+         for r in got.selectExpr("*", "unix_micros(dia_coleta) AS s").collect()),
+        key=order,
+    )
+    assert [h[:4] for h in have] == [w[:4] for w in want]
+    assert all(abs(h[4] - w[4]) < 1e-9 for h, w in zip(have, want))
+    assert again.count() == got.count()
