@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.mixing import mix_sources
 from gaugeworks.llm.near_duplicates import near_duplicate_groups
+from gaugeworks.llm.nearest import nearest_neighbours
 from gaugeworks.llm.passages import cut_repeated_passages
 from gaugeworks.llm.pii import KINDS, find_personal_data, span_text
 from gaugeworks.llm.quality import judge_quality
+from gaugeworks.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents; the one with the smallest id stays."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and read the archives back."""
+    records = read_archives(write_archives(table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
