@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.languages import fit_languages, held_out, identify_language
 from gaugeworks.llm.mixing import mix_sources
 from gaugeworks.llm.near_duplicates import near_duplicate_groups
 from gaugeworks.llm.nearest import nearest_neighbours
+from gaugeworks.llm.packing import default_vocabulary, pack_by_length, token_counter
 from gaugeworks.llm.passages import cut_repeated_passages
 from gaugeworks.llm.pii import KINDS, find_personal_data, span_text
 from gaugeworks.llm.quality import judge_quality
+from gaugeworks.llm.storage import stored
 from gaugeworks.llm.warc import read_archives, write_archives
 
 
@@ -60,3 +63,18 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, repeated payloads as revisits, and read the archives back."""
     records = read_archives(write_archives(table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the labelled ones outside a held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.where(~held_out(docs.doc_id)))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.rejected")
+
+
+def length_batches(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Batches of documents of like length in tokens, with the least padding."""
+    docs = table(spark, folder, "documents")
+    count = token_counter(spark, vocabulary or default_vocabulary())
+    return pack_by_length(stored(docs.select("doc_id", count("text").alias("n_tokens")), "token-counts"))

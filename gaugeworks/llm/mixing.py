@@ -102,3 +102,14 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     copies = F.filter(F.transform(passes, copy), lambda c: c.words > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c.words)
     return rows.withColumn("copies", copies).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def mixed_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The mix itself: the rows of ``docs``, one for each time they are taken, shard by shard.
+
+    A text is never cut: a copy taken in part counts if at least half of it is.
+    Ids must be unique.
+    """
+    copies = mix.select(F.col("doc_id").alias("mixed_id"), "size", F.explode("copies").alias("copy")).where(2 * F.col("copy.words") >= F.col("size"))
+    joined = docs.join(copies, docs[doc_id].eqNullSafe(copies.mixed_id))
+    return joined.repartition("copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(*(docs[c] for c in docs.columns))

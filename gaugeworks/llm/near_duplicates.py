@@ -168,3 +168,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     back = lambda c: F.nullif(c, F.lit(-(2**63)))
     component = F.coalesce("component", "node", "doc")
     return rows.select(back(F.col("doc")).alias("doc_id"), "n_shingles", back(component).alias("component_id"), (F.col("doc") == component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the row with the smallest id of each group; of rows that share an id, one."""
+    kept = near_duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs[doc_id].eqNullSafe(kept.kept_id), "left_semi").dropDuplicates([doc_id])
