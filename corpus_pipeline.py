@@ -12,13 +12,14 @@ from gaugeworks.llm.mixing import mix_sources, mixed_documents
 from gaugeworks.llm.near_duplicates import drop_near_duplicates
 from gaugeworks.llm.packing import default_vocabulary, pack_by_length, token_counter
 from gaugeworks.llm.pii import mask_personal_data
-from gaugeworks.llm.quality import judge_quality
+from gaugeworks.llm.quality import judge_quality, measure_texts
 from gaugeworks.llm.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop junk by thresholds that follow each language and source."""
-    return judge_quality(docs).where("quality.kept").drop("quality")
+    measured = stored(measure_texts(docs), "measured")
+    return judge_quality(measured).where("quality.kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

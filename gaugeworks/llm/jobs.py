@@ -12,7 +12,7 @@ from gaugeworks.llm.nearest import nearest_neighbours
 from gaugeworks.llm.packing import default_vocabulary, pack_by_length, token_counter
 from gaugeworks.llm.passages import cut_repeated_passages
 from gaugeworks.llm.pii import KINDS, find_personal_data, span_text
-from gaugeworks.llm.quality import judge_quality
+from gaugeworks.llm.quality import judge_quality, measure_texts
 from gaugeworks.llm.storage import stored
 from gaugeworks.llm.warc import read_archives, write_archives
 
@@ -37,9 +37,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the adaptive quality rules, per document."""
-    judged = judge_quality(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
-    return judged.select("doc_id", *(f"quality.{c}" for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))
+    measured = stored(measure_texts(table(spark, folder, "documents")).select("doc_id", "lang", "source", "measures"), "measures")
+    return judge_quality(measured).select("doc_id", *(f"measures.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "quality.base_failed", "quality.kept")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

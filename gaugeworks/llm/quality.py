@@ -26,42 +26,45 @@ MEASURES = {"word_length": 1.0, "symbol_share": 0.05, "dup_line_share": 0.4}
 LEAST_GROUP = 200
 
 
-def _repeat_words(w: Column, hits: Column) -> Column:
-    """Words in three-word windows that occur twice or more, from (hash, position) pairs in order."""
-    again = F.filter(hits, lambda x, i: (F.get(hits, i - 1).h.eqNullSafe(x.h)) | (F.get(hits, i + 1).h.eqNullSafe(x.h)))
+def _covered(hashes: Column) -> Column:
+    """Number of words in three-word windows that occur twice or more, from the windows' hashes."""
+    by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    same = lambda x, other: other.h.eqNullSafe(x.h)
+    again = lambda windows: F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
+    repeated = F.get(F.transform(F.array(by_hash), again), F.lit(0))  # sorts once, not once per window
     covered = F.aggregate(
-        F.sort_array(F.transform(again, lambda x: x.i)),
+        F.sort_array(F.transform(repeated, lambda x: x.i)),
         F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda a, i: F.struct((a.n + F.least(F.lit(3), i - a.last)).alias("n"), i.alias("last")),
         lambda a: a.n)
-    return F.when(F.size(w) < 4, 0).otherwise(covered).cast("long")
+    # Most texts repeat nothing, which a hash set tells without sorting.
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
 
-def text_measures(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
-    """Add a struct of exact counts over the whole text.
+def measure_texts(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
+    """Add a struct of exact counts over the whole text; NULL counts as empty.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
-    ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``, words in three-word windows found twice or more in the
-    text.  A NULL text counts as empty.  Other columns pass through.
+    ``n_lines``, lines with a word; ``n_dup_lines``, those that equal an earlier
+    one; ``n_repeat_words``, words in three-word windows found twice or more in
+    the text.  Other columns pass through.  Store the result before filtering on
+    it, or Spark works the counts out again for the filter.
     """
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    whole = F.coalesce(docs[text], F.lit(""))
+    row, whole = F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.coalesce(docs[text], F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    split = docs.select(row, words(docs[text]).alias("w"), lines.alias("lines"))
-    at = F.sequence(F.lit(0), F.greatest(F.size("w") - 3, F.lit(0)))
-    w = F.col("w")
-    hits = F.sort_array(F.transform(at, lambda i: F.struct(
-        F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i"))))
-    whole = F.coalesce(F.col("row")[text], F.lit(""))
-    measured = split.select("row", "w", "lines", hits.alias("hits")).select("row", F.struct(
-        F.size("w").cast("long").alias("n_words"),
-        F.char_length(F.concat_ws("", "w")).cast("long").alias("word_chars"),
-        (F.char_length(whole) - F.char_length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size("lines").cast("long").alias("n_lines"),
-        _repeat_words(w, F.col("hits")).alias("n_repeat_words")).alias(into))
-    return measured.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), into)
+    symbols = F.char_length(whole) - F.char_length(F.translate(whole, SYMBOLS, ""))
+    split = docs.select(row, words(docs[text]).alias("w"), lines.alias("lines"), symbols.alias("symbols"))
+    pairs = F.zip_with("w", F.slice("w", F.lit(2), F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))
+    windows = F.slice(F.zip_with(pairs, F.slice("w", F.lit(3), F.size("w")), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size("w") - 2)
+    hashed = split.select("row", "w", "lines", "symbols", F.when(F.size("w") > 3, windows).alias("windows"))
+    count = lambda c, name: c.cast("long").alias(name)
+    return hashed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), F.struct(
+        count(F.size("w"), "n_words"),
+        count(F.char_length(F.array_join("w", "")), "word_chars"),
+        count(F.col("symbols"), "n_symbols"),
+        count(F.size("lines"), "n_lines"),
+        count(F.size("lines") - F.size(F.array_distinct("lines")), "n_dup_lines"),
+        count(_covered(F.col("windows")), "n_repeat_words")).alias(into))
 
 
 def _shares(m: Column) -> dict[str, Column]:
@@ -88,23 +91,22 @@ def group_bounds(measured: DataFrame, lang: str, source: str, m: str) -> DataFra
     return both.select(F.col("lang").alias("bound_lang"), F.col("source").alias("bound_source"), F.struct(*bounds).alias("bounds"))
 
 
-def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+def judge_quality(measured: DataFrame, lang: str = "lang", source: str = "source", measures: str = "measures",
                   into: str = "quality") -> DataFrame:
-    """Add a struct of the text's measures, ``base_failed`` and ``kept`` to each row.
+    """Add a struct of ``base_failed`` and ``kept`` to rows measured by ``measure_texts``.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     windows.  ``kept``: not failed, and every measure within the bounds of the
     row's language and source.  NULL languages and sources are groups of their
     own; repeated rows are judged alike; no row is dropped.  Other columns pass
-    through.
+    through.  The measures are read twice, so they should be stored.
     """
-    measured = text_measures(docs, text, into)
-    bounds = group_bounds(measured, lang, source, into)
+    bounds = group_bounds(measured, lang, source, measures)
     joined = measured.join(bounds, measured[lang].eqNullSafe(bounds.bound_lang) & measured[source].eqNullSafe(bounds.bound_source), "left")
-    m = joined[into]
+    m = measured[measures]
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > REPEATED_PERCENT * m.n_words)
     usual = F.lit(True)
     for k, share in _shares(m).items():
         usual &= F.coalesce(share.between(joined.bounds[k].low, joined.bounds[k].high), F.lit(True))
-    judged = m.withField("base_failed", failed).withField("kept", ~failed & usual)
-    return joined.select(*(joined[c] for c in docs.columns if c != into), judged.alias(into))
+    verdict = F.struct(failed.alias("base_failed"), (~failed & usual).alias("kept"))
+    return joined.select(*(measured[c] for c in measured.columns if c != into), verdict.alias(into))
