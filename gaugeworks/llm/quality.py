@@ -50,21 +50,23 @@ def measure_texts(docs: DataFrame, text: str = "text", into: str = "measures") -
     the text.  Other columns pass through.  Store the result before filtering on
     it, or Spark works the counts out again for the filter.
     """
-    row, whole = F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.coalesce(docs[text], F.lit(""))
+    whole = F.coalesce(docs[text], F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     symbols = F.char_length(whole) - F.char_length(F.translate(whole, SYMBOLS, ""))
-    split = docs.select(row, words(docs[text]).alias("w"), lines.alias("lines"), symbols.alias("symbols"))
-    pairs = F.zip_with("w", F.slice("w", F.lit(2), F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))
-    windows = F.slice(F.zip_with(pairs, F.slice("w", F.lit(3), F.size("w")), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size("w") - 2)
-    hashed = split.select("row", "w", "lines", "symbols", F.when(F.size("w") > 3, windows).alias("windows"))
+    held = [docs[c] for c in docs.columns if c != into]
+    w, line, window = (F.col(f"{into} {name}") for name in ("words", "lines", "windows"))  # free of the table's own names
+    split = docs.select(*held, words(docs[text]).alias(f"{into} words"), lines.alias(f"{into} lines"), symbols.alias(f"{into} symbols"))
+    pairs = F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
+    windows = F.slice(F.zip_with(pairs, F.slice(w, F.lit(3), F.size(w)), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size(w) - 2)
+    hashed = split.select("*", F.when(F.size(w) > 3, windows).alias(f"{into} windows"))
     count = lambda c, name: c.cast("long").alias(name)
-    return hashed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), F.struct(
-        count(F.size("w"), "n_words"),
-        count(F.char_length(F.array_join("w", "")), "word_chars"),
-        count(F.col("symbols"), "n_symbols"),
-        count(F.size("lines"), "n_lines"),
-        count(F.size("lines") - F.size(F.array_distinct("lines")), "n_dup_lines"),
-        count(_covered(F.col("windows")), "n_repeat_words")).alias(into))
+    return hashed.select(*held, F.struct(
+        count(F.size(w), "n_words"),
+        count(F.char_length(F.array_join(w, "")), "word_chars"),
+        count(F.col(f"{into} symbols"), "n_symbols"),
+        count(F.size(line), "n_lines"),
+        count(F.size(line) - F.size(F.array_distinct(line)), "n_dup_lines"),
+        count(_covered(window), "n_repeat_words")).alias(into))
 
 
 def _shares(m: Column) -> dict[str, Column]:
