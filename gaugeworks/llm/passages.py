@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.llm.words import Vocabulary, mixed, order_key, text_chunks, window_hashes
 from gaugeworks.session import ship_package
 
-STRETCH_BYTES = 16_000_000
+STRETCH_BYTES = 28_000_000
 GRAM = 3
 
 
@@ -92,12 +92,23 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def _squeeze(data: bytes) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(out, "zstd") as packer:
+        packer.write(data)
+    return out.getvalue().to_pybytes()
+
+
+def _expand(data: pa.Scalar) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data.as_buffer()), "zstd").read()
+
+
 _PACKED = "bucket int, words binary, codes binary, runs binary"
 
 
 def _packed(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     def row(bucket: int, words: bytes | None, codes: bytes | None, runs: Runs) -> dict:
-        return {"bucket": bucket, "words": words, "codes": codes, "runs": np.stack(runs).astype("<i8").tobytes()}
+        return {"bucket": bucket, "words": words, "codes": codes, "runs": _squeeze(np.stack(runs).astype("<i8").tobytes())}
 
     schema = pa.schema([("bucket", pa.int32()), ("words", pa.binary()), ("codes", pa.binary()), ("runs", pa.binary())])
     gram = min(GRAM, window)
@@ -110,8 +121,11 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Ite
                 about.append((doc, key, 0, len(found) - window + 1))
         if not about:
             continue
-        runs, codes = Runs(*np.array(about, np.int64).T), np.concatenate(parts)
-        hashes, words = vocabulary.hashes(), vocabulary.words()
+        runs = Runs(*np.array(about, np.int64).T)
+        by = np.argsort(vocabulary.words())  # sorted words compress better
+        hashes, words, number = vocabulary.hashes()[by], vocabulary.words()[by], np.empty(len(by), np.uint32)
+        number[by] = np.arange(len(by))
+        codes = number[np.concatenate(parts)]
         repeated = _repeated(runs, codes, hashes, window)
         run, place, at = runs.windows(window)
         minimiser = _sliding_min(window_hashes(hashes[codes], gram), window - gram + 1)[at]
@@ -130,7 +144,7 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Ite
             used[own] = True
             own = (np.cumsum(used) - 1)[own].astype("<u4")
             planes = np.ascontiguousarray(own.view(np.uint8).reshape(-1, 4).T).tobytes()  # like bytes together compress better
-            rows.append(row(int(bucket[f[0]]), b" ".join(words[used]), pa.compress(planes, "zstd", asbytes=True), runs.pick(run[f], place[f], k)))
+            rows.append(row(int(bucket[f[0]]), _squeeze(b" ".join(words[used])), _squeeze(planes), runs.pick(run[f], place[f], k)))
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -138,14 +152,12 @@ def _counted(table: pa.Table, window: int) -> pa.Table:
     """Repeated windows of one bucket, as runs."""
     vocabulary, codes, open_runs, known = Vocabulary(), [], [], []
     for words, own, runs in zip(*(table[c] for c in ("words", "codes", "runs"))):
-        runs = np.frombuffer(runs.as_py(), "<i8").reshape(4, -1)
+        runs = np.frombuffer(_expand(runs), "<i8").reshape(4, -1)
         if not words.is_valid:
             known.append(runs)
             continue
-        size = int((runs[3] + window - 1).sum())
-        planes = pa.decompress(own.as_py(), size * 4, "zstd", asbytes=True)
-        own = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-        codes.append(vocabulary.encode(words.as_py().split(b" "))[own])
+        own = np.ascontiguousarray(np.frombuffer(_expand(own), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        codes.append(vocabulary.encode(_expand(words).split(b" "))[own])
         open_runs.append(runs)
     if open_runs:
         runs = Runs(*np.concatenate(open_runs, axis=1))
