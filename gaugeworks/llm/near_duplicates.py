@@ -146,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     nodes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("planes").alias("planes")), "distinct-texts")
 
-    bucket = Window.partitionBy("band").orderBy(F.xxhash64("band", "node"), "node").rowsBetween(Window.unboundedPreceding, 0)
+    # One order for all buckets: a group's buckets then mostly share their first document, which keeps the pairs few.
+    bucket = Window.partitionBy("band").orderBy(F.xxhash64("node"), "node").rowsBetween(Window.unboundedPreceding, 0)
     met = nodes.select("node", F.explode("bands").alias("band")).withColumn("pivot", F.first("node").over(bucket))
     pairs = met.where("node != pivot").select("node", "pivot").distinct()
     planes, others = nodes.select("node", "planes"), nodes.select(F.col("node").alias("pivot"), F.col("planes").alias("pivot_planes"))
