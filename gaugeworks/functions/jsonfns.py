@@ -31,9 +31,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Ends a text that is parsed as the first element of an array.
+END_OF_BODY = "end of body"
+
+
 def parse_body(body: Column | str) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_c(body))
+    """VARIANT of a JSON text; NULL when the text is not valid JSON.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the text is read as the first of two array elements: anything behind its
+    value then breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(f', "{END_OF_BODY}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == END_OF_BODY
+    return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def kind_of(v: Column) -> Column:
@@ -68,11 +79,6 @@ def as_array(v: Column) -> Column:
     return v.try_cast("array<variant>")
 
 
-def field(obj: Column, key: str) -> Column:
-    """The value under a key as VARIANT; SQL NULL when the key is absent."""
-    return F.try_variant_get(obj, f"$['{key}']", "variant")
-
-
 def record_struct(v: Column, keys: list[str]) -> Column:
     """The values under ``keys`` of a JSON object as one struct of VARIANT
     fields, read in one pass; NULL when the value is not an object.  Inside

@@ -17,7 +17,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Accepted reading-time text: date, 'T' or blank, time with optional
 # fraction, then optionally 'Z' or a +-HH:MM offset.
-TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -84,11 +84,6 @@ def bucket_start(ts: Column | str, grain: str, offset_minutes: int = LOCAL_OFFSE
     raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
 
 
-def hours_between(later: Column | str, earlier: Column | str) -> Column:
-    """Exact difference of two instants in hours, as a double."""
-    return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(MICROS_PER_HOUR))
-
-
 def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two instants in minutes, as a double."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(MICROS_PER_MINUTE))

@@ -35,9 +35,9 @@ def summary_report(readings: DataFrame, message: str = "per-station statistics c
     )
 
 
-def _rows_of(df: DataFrame, order: list[str]) -> DataFrame:
+def _rows_of(df: DataFrame, order: list[str], ascending: bool = True) -> DataFrame:
     keyed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in df.columns if c not in order])
-    return df.agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
+    return df.agg(F.sort_array(F.collect_list(keyed), ascending).alias("rows"))
 
 
 def exploration_report(readings: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def exploration_report(readings: DataFrame) -> DataFrame:
         "value_boxplot": Q.boxplot_stats(readings, []),
     }
     lists = {
-        "station_variables": (S.station_variables(readings), ["total_registros"]),
+        "station_variables": (S.station_variables(readings), ["total_registros"], False),
         "daily_summary": (S.daily_summary(readings), ["data_medicao"]),
         "daily_trend": (S.daily_trend(readings), ["dia"]),
         "value_bands": (S.value_bands(readings), ["faixa_valor"]),
         "value_histogram": (S.value_histogram(readings), ["bin"]),
     }
     cols = [df.select(F.struct(*df.columns)).scalar().alias(name) for name, df in parts.items()]
-    cols += [_rows_of(df, order).scalar().alias(name) for name, (df, order) in lists.items()]
+    cols += [_rows_of(*rows).scalar().alias(name) for name, rows in lists.items()]
     return readings.sparkSession.range(1).select(*cols)

@@ -45,7 +45,8 @@ def sigma_clipped_stats(
         F.lit(0).alias("rodadas"),
     ).checkpoint()
     limit = F.lit(k) * F.col("s")
-    removes = (F.col("n") >= 2) & F.col("s").isNotNull() & (
+    # Equal values have no spread, whatever rounding makes of their mean.
+    removes = (F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & F.col("s").isNotNull() & (
         (F.abs(F.col("hi") - F.col("m")) > limit) | (F.abs(F.col("lo") - F.col("m")) > limit)
     )
     for _ in range(max_rounds):

@@ -8,7 +8,6 @@ are groups of their own.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -361,10 +360,6 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def value_summary_by_unit(readings: DataFrame) -> DataFrame:
     """Per unit spelling as sent: rows, values, mean, min and max.
 

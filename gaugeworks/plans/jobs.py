@@ -396,8 +396,9 @@ def landing_receipt(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=D
     batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
     receipt = C.land_with_receipt(spark, batch, spec, run_ts)
     path = fresh_dir(spark, "landing-receipt")
-    receipt.write.mode("overwrite").json(path)
-    return spark.read.schema(C.RECEIPT_SCHEMA).json(path)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    receipt.write.json(path, **exact)
+    return spark.read.schema(C.RECEIPT_SCHEMA).json(path, **exact)
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gaugeworks-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -121,18 +121,23 @@ def _encode_partitions(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name.replace("`", "")) if c.isPartition]
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Rows of a table written here, with blank partition values restored."""
     df = spark.table(name)
-    parts = [c.name for c in spark.catalog.listColumns(name.replace("`", "")) if c.isPartition]
+    parts = partition_columns(spark, name)
     fixes = {c: F.when(F.col(c) == BLANK_PARTITION_VALUE, F.lit("")).otherwise(F.col(c))
              for c in parts if isinstance(df.schema[c].dataType, T.StringType)}
     return df.withColumns(fixes) if fixes else df
 
 
-def grow_schema(spark: SparkSession, name: str, batch: DataFrame) -> list[str]:
+def grow_schema(spark: SparkSession, name: str, batch: DataFrame, may_add: bool = True) -> list[str]:
     """Add the batch's new columns to a table; a column whose type differs
-    from the table's fails before anything is altered."""
+    from the table's, or a new one unless ``may_add``, fails before anything
+    is altered."""
     current = {f.name.lower(): f for f in spark.table(name).schema.fields}
     added, conflicts = [], []
     for f in batch.schema.fields:
@@ -143,6 +148,8 @@ def grow_schema(spark: SparkSession, name: str, batch: DataFrame) -> list[str]:
             conflicts.append(f"{f.name}: {f.dataType.simpleString()} against {have.dataType.simpleString()}")
     if conflicts:
         raise TypeError("type conflict with table " + name + ": " + "; ".join(conflicts))
+    if added and not may_add:
+        raise ValueError(f"batch adds columns {[f.name for f in added]} and schema merging is off")
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
@@ -175,21 +182,22 @@ def write_table(
     * ``error`` fails if the table exists;
     * ``ignore`` leaves an existing table unchanged.
 
-    With ``merge_schema`` an append may add columns to the table; without it
-    new columns fail the write.
+    With ``merge_schema`` a write may add columns to the table; without it new
+    columns fail the write.  A column whose type differs from the table's always
+    does.  An existing table keeps its own partitioning.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
     name = qualified_name(catalog, table)
-    parts = list(partition_by or [])
     ensure_namespace(spark, catalog)
     exists = table_exists(spark, name)
     if exists and mode == "error":
         raise RuntimeError(f"table {catalog}.{table} already exists")
     if exists and mode == "ignore":
         return name
-    data = _encode_partitions(batch, parts) if parts else batch
+    parts = partition_columns(spark, name) if exists else list(partition_by or [])
     if not exists:
+        data = _encode_partitions(batch, parts)
         path = location or fresh_dir(spark, f"table-{table}")
         if parts:
             # Cluster rows by partition value, salted by a hash of the row so
@@ -200,16 +208,8 @@ def write_table(
         else:
             data.write.format("parquet").option("path", path).saveAsTable(name)
         return name
-    if mode == "append":
-        table_cols = {c.lower() for c in spark.table(name).columns}
-        new_cols = [c for c in batch.columns if c.lower() not in table_cols]
-        if new_cols and not merge_schema:
-            raise ValueError(f"batch adds columns {new_cols} and schema merging is off")
-        if merge_schema:
-            grow_schema(spark, name, batch)
-        _aligned(spark, name, data).write.mode("append").saveAsTable(name)
-        return name
-    _aligned(spark, name, data).write.insertInto(name, overwrite=True)
+    grow_schema(spark, name, batch, merge_schema)
+    _encode_partitions(_aligned(spark, name, batch), parts).write.insertInto(name, overwrite=mode == "overwrite")
     return name
 
 
@@ -266,9 +266,15 @@ def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame, loca
     The rows are written to a new folder first; only then is the table
     pointed at it with one metadata change, so readers see either the old
     or the new contents and the source of ``rows`` may be the table itself.
-    The old folder is left in place.
+    The old folder is left in place.  A partitioned table is overwritten
+    partition by partition from that folder instead.
     """
     path = location or fresh_dir(spark, "table-version")
     rows.write.mode("error").parquet(path)
+    parts = partition_columns(spark, name)
+    if parts:  # each partition has a folder of its own, so the rows go in by an overwrite
+        staged = _aligned(spark, name, spark.read.schema(rows.schema).parquet(path))
+        _encode_partitions(staged, parts).write.insertInto(name, overwrite=True)
+        return
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name.replace("`", ""))

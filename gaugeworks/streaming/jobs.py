@@ -57,6 +57,8 @@ def reading_key(df: DataFrame):
     def field(c: str):
         if isinstance(types.get(c), (T.DoubleType, T.FloatType)):
             return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c)
+        if isinstance(types.get(c), T.TimestampType):
+            return F.unix_micros(c).alias(c)  # JSON text would keep milliseconds only
         return F.col(c)
 
     return F.sha2(F.to_json(F.struct(*[field(c) for c in READING_FIELDS])), 256)

@@ -120,6 +120,13 @@ def test_forecast_held_out_week(spark):
     assert len(errors) >= 6 and max(errors) < 0.1
 
 
+def test_meter_read_once_a_day_gets_a_forecast(spark):
+    # Made-up meter, read one minute later each day: 50 per day.
+    rows = [("I", "HistTotal", "9", dt.datetime(2025, 1, 1, 12, 0) + dt.timedelta(days=d, minutes=d), 1000.0 + 50 * d) for d in range(60)]
+    df = spark.createDataFrame(rows, "idIntegracao string, tag string, codVar string, data timestamp, valorConv double")
+    assert [round(r.consumo_previsto, 6) for r in PT.consumption_forecast(df).collect()] == [50.0] * 7
+
+
 def test_profile_clusters_separate_shapes(spark):
     # Made-up flows: two integrations busy by day, two busy by night.
     t0 = dt.datetime(2025, 1, 1, 3, 0)

@@ -138,3 +138,18 @@ def test_payload_reason_counts_match_plain_python(spark, data_root, folder_name)
     want = sorted((req, why, n, per_request[req]) for (req, why), n in reasons.items() if why)
     got = [tuple(r) for r in RQ.payload_reason_counts(p).collect()]
     assert got == want
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    from gaugeworks.functions.jsonfns import parse_body, prepare
+
+    bodies = ['[{"a": 1}]', " {} ", "null", '[{"a": 1}] trailing', "[{}][{}]", "{}}", "502 Bad Gateway", "1, 2", "", None]
+    df = prepare(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string"))
+    assert [r.i for r in df.where(parse_body("body").isNotNull()).orderBy("i").collect()] == [0, 1, 2]
+
+
+def test_time_text_with_a_line_break_is_refused(spark):
+    from gaugeworks.functions.timefns import TIME_TEXT_PATTERN
+
+    rows = spark.createDataFrame([("2025-01-01T00:00:00Z",), ("2025-01-01T00:00:00Z\n",)], "t string")
+    assert rows.where(rows.t.rlike(TIME_TEXT_PATTERN)).count() == 1

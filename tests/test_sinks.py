@@ -160,3 +160,22 @@ def test_merge_replaces_table_atomically(spark, odd):
     want = upsert_readings(table, batch).collect()
     C.replace_table_contents(spark, name, upsert_readings(spark.table(name), batch))
     assert_same_rows(spark.table(name).collect(), want)
+
+
+def test_partitioned_table_takes_a_second_batch_and_is_replaced(spark):
+    name = f"parts_{uuid.uuid4().hex[:8]}"
+    batch = spark.createDataFrame([("a", 1), ("", 2)], "k string, v int")
+    for _ in range(2):
+        table = C.write_table(spark, batch, "parts_ns", name, "append", True, ["k"])
+    assert sorted((r.k, r.v) for r in C.read_table(spark, table).collect()) == [("", 2), ("", 2), ("a", 1), ("a", 1)]
+    C.replace_table_contents(spark, table, batch.limit(1))
+    assert C.read_table(spark, table).count() == 1
+
+
+def test_overwrite_adds_columns_and_type_conflicts_always_fail(spark):
+    name = f"types_{uuid.uuid4().hex[:8]}"
+    table = C.write_table(spark, spark.createDataFrame([(1.5,)], "v double"), "parts_ns", name)
+    C.write_table(spark, spark.createDataFrame([(2.5, "x")], "v double, w string"), "parts_ns", name, "overwrite")
+    assert [tuple(r) for r in C.read_table(spark, table).collect()] == [(2.5, "x")]
+    with pytest.raises(TypeError):
+        C.write_table(spark, spark.createDataFrame([("x",)], "v string"), "parts_ns", name, "append", False)
