@@ -18,8 +18,10 @@ from gaugeworks.llm.storage import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop junk by thresholds that follow each language and source."""
-    measured = stored(measure_texts(docs), "measured")
-    return judge_quality(measured).where("quality.kept").select(docs.columns)
+    text_key = F.xxhash64("text").alias("text_key")  # tells rows apart that share an id
+    measured = stored(measure_texts(docs).select("doc_id", text_key, "lang", "source", "measures"), "measures")
+    kept = judge_quality(measured).where("quality.kept").select(F.col("doc_id").alias("kept_id"), "text_key")
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.text_key), "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Group documents of like length into batches; ``place`` tells copies of a document apart."""
+    """Group documents of like length into batches; ``place`` tells copies of a document apart.
+
+    Tokens are counted twice, which costs less than storing the texts again.
+    """
     count = token_counter(spark, default_vocabulary())
     counted = docs.select("*", count("text").alias("n_tokens"), F.monotonically_increasing_id().alias("place"))
-    return pack_by_length(stored(counted, "counted"), key="place")
+    return pack_by_length(counted, key="place")
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def pack_by_length(rows: DataFrame, length: str = "n_tokens", key: str = "doc_id
     add up to ``budget`` at most, except that a longer document is a batch by
     itself.  Nothing is cut or dropped: rows with a NULL or zero length belong to
     no batch and get NULLs.  Repeated rows are packed one by one.  ``length``
-    should be a stored column, as it is read twice.
+    is read twice, so it should be stored unless it is cheap.
     """
     # Lengths are grouped to within 1/32, which bounds the histogram whatever the corpus.
     n = rows[length]
