@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeworks.operators.requests import request_validation
-from gaugeworks.session import ship_package
+from gaugeworks.session import fresh_dir, ship_package
 
 # Slice length per grain: a day for hourly, a week for daily, 31 days for monthly.
 SLICE_DAYS = {"h": 1, "d": 7, "m": 31}
@@ -42,7 +42,10 @@ FETCH_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+
+def may_retry(status: int) -> bool:
+    """Whether the service may answer the same request later: rate limits and its own failures."""
+    return status == 429 or status >= 500
 
 
 class Transport(Protocol):
@@ -152,21 +155,15 @@ def make_fetcher(transport_factory: Callable[[], Transport], rate_per_minute: fl
                     "from": _iso(row["slice_from"]),
                     "to": _iso(row["slice_to"]),
                 })
-                relogged = False
                 for attempt in range(1, max_attempts + 1):
                     gate.wait()
                     status, body = transport.fetch(token, request)
                     out.append((row["request_id"], row["slice_from"], row["slice_to"], attempt, int(status),
                                 pd.Timestamp.now(tz="UTC").tz_localize(None), body))
-                    if status == 200 or status == 403:
-                        break
                     if status == 401:
-                        if relogged:
-                            break
                         token = transport.login()
-                        relogged = True
                         continue
-                    if status not in RETRY_STATUSES:
+                    if not may_retry(status):
                         break
                     if attempt < max_attempts and backoff_seconds:
                         sleep(backoff_seconds * (2 ** (attempt - 1)))
@@ -179,10 +176,17 @@ def fetch_slices(slices: DataFrame, transport_factory: Callable[[], Transport],
                  n_tasks: int | None = None, max_attempts: int = 5, backoff_seconds: float = 5.0,
                  clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Fetch every slice in parallel; the result is the fetch log (one row
-    per attempt) with a ``payload_id`` derived from slice and attempt."""
+    per attempt) with a ``payload_id`` derived from slice and attempt.
+
+    The log is written once to the shared folder and read from there, so however
+    often it is used, each attempt is one request and its answer stays the same.
+    Slices without a success after ``max_attempts`` are in the log too, for the
+    refetch list."""
     ship_package(slices.sparkSession)
     n = n_tasks or slices.sparkSession.sparkContext.defaultParallelism
     spread = slices.repartition(n, "request_id", "slice_from")
     fetcher = make_fetcher(transport_factory, rate_per_minute, n, max_attempts, backoff_seconds, clock, sleep)
-    log = spread.mapInPandas(fetcher, FETCH_SCHEMA)
+    path = fresh_dir(slices.sparkSession, "fetch-log")
+    spread.mapInPandas(fetcher, FETCH_SCHEMA).write.parquet(path)
+    log = slices.sparkSession.read.schema(FETCH_SCHEMA).parquet(path)
     return log.withColumn("payload_id", F.xxhash64("request_id", "slice_from", "attempt"))

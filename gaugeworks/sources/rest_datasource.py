@@ -27,7 +27,7 @@ import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from gaugeworks.sources.rest import FETCH_SCHEMA, RETRY_STATUSES, SLICE_DAYS
+from gaugeworks.sources.rest import FETCH_SCHEMA, SLICE_DAYS, may_retry
 
 LOCAL = dt.timezone(dt.timedelta(hours=-3))
 
@@ -95,7 +95,7 @@ class HistoryReader(DataSourceReader):
                     return
                 token, relogged = transport.login(), True
                 continue
-            if status not in RETRY_STATUSES:
+            if not may_retry(status):
                 return
             if attempt < self.max_attempts and self.backoff:
                 time.sleep(self.backoff * (2 ** (attempt - 1)))

@@ -66,6 +66,13 @@ def test_retries_relogin_and_give_up(spark):
     assert sorted(r.valorConv for r in landed.collect()) == [1.0, 4.0]
 
 
+def test_each_attempt_is_one_request_however_often_the_log_is_read(spark):
+    from tests.transports import ChangingTransport
+
+    log = rest.fetch_slices(_slices(spark), ChangingTransport, rate_per_minute=None, n_tasks=1)
+    assert sorted(log.collect()) == sorted(log.collect())
+
+
 def test_rate_is_shared_between_tasks():
     clock = Clock()
     fetch = rest.make_fetcher(Script, rate_per_minute=60, n_tasks=2, max_attempts=1, backoff_seconds=0,

@@ -25,3 +25,15 @@ class EchoTransport:
 
 def make_echo():
     return EchoTransport()
+
+
+class ChangingTransport:
+    """Never answers twice alike."""
+
+    def login(self):
+        return "token"
+
+    def fetch(self, token, request):
+        import uuid
+
+        return 200, uuid.uuid4().hex
