@@ -9,6 +9,7 @@ from gaugeworks.functions import jsonfns as J
 from gaugeworks.operators.normalize import landing_columns, landing_reject_reason
 from gaugeworks.operators.payloads import first_ok_per_slice, with_parsed_body
 from gaugeworks.schema import LANDING_COLUMNS
+from gaugeworks.session import written_once
 
 
 def land_payloads(
@@ -26,27 +27,27 @@ def land_payloads(
     * ``extra_text_fields`` are further record keys kept as text columns
       after the landing columns (NULL when absent or null).
 
-    Returns ``(rows, quarantine)``.  Everything is row-local after the slice
-    choice, which only shuffles the narrow key columns.
+    Returns ``(rows, quarantine)``.  Bodies are parsed once: records and
+    rejections are written together to the shared folder, and both frames read
+    that copy, however often they are used.
     """
     chosen = first_ok_per_slice(payloads) if dedupe_slices else payloads.where(
         F.col("http_status") == 200
     )
     parsed = with_parsed_body(chosen, extra_text_fields).withColumn("_reason", landing_reject_reason())
-    quarantine = parsed.where(F.col("_reason").isNotNull()).select(
-        "payload_id", "request_id", "slice_from", F.col("_reason").alias("reason")
-    )
-    # Records of accepted payloads only; the choice sits inside the generator
-    # input so that the parsed body is not recomputed by a pushed-down filter.
-    recs = parsed.select(
-        "slice_from", "slice_to", F.explode(F.when(F.col("_reason").isNull(), F.col("_fs"))).alias("_f")
-    ).where(F.col("_f").isNotNull())
+    # A rejected payload gives one row without a record.  The choice sits inside the
+    # generator input so that the parsed body is not recomputed by a pushed-down filter.
+    found = F.when(F.col("_reason").isNull(), F.filter("_fs", lambda r: r.isNotNull())).otherwise(F.array(F.lit(None)))
+    recs = parsed.select("payload_id", "request_id", "slice_from", "slice_to", F.col("_reason").alias("reason"),
+                         F.explode(found).alias("_f"))
     extras = [
         F.when(J.is_json_null(F.col("_f")[k]), F.lit(None)).otherwise(J.text_of(F.col("_f")[k])).alias(k)
         for k in extra_text_fields
     ]
-    typed = recs.select("slice_from", "slice_to", *landing_columns(F.col("_f"), "null"), *extras)
-    in_slice = typed.where(
+    source = ["payload_id", "request_id", "slice_from", "slice_to", "reason"]
+    parts = written_once(recs.select(*source, *landing_columns(F.col("_f"), "null"), *extras), "landed-payloads")
+    quarantine = parts.where("reason is not null").select("payload_id", "request_id", "slice_from", "reason")
+    in_slice = parts.where("reason is null").where(
         F.col("data").isNull()
         | ((F.col("data") >= F.col("slice_from")) & (F.col("data") < F.col("slice_to")))
     )

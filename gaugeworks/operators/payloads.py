@@ -8,7 +8,7 @@ use plain struct field access.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import jsonfns as J
@@ -17,20 +17,6 @@ from gaugeworks.schema import READING_FIELDS
 OK_STATUS = 200
 
 
-def spread_bodies(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over at least as many tasks as there are cores.
-
-    Parsing JSON costs far more than reading the compressed bodies, and a
-    small table can arrive as a single split; large inputs already have
-    enough splits and are left as they are.
-    """
-    spark = payloads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= cores:
-        return payloads
-    return payloads.repartition(cores, "payload_id")
-
-
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per stored response with the shape of its body.
 
@@ -41,7 +27,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """
     J.prepare(payloads)
     v = J.parse_body("body")
-    parsed = spread_bodies(payloads).select("payload_id", "request_id", "http_status", v.alias("_v"))
+    parsed = payloads.select("payload_id", "request_id", "http_status", v.alias("_v"))
     arr = J.as_array(F.col("_v"))
     obj = J.is_object(F.col("_v"))
     n_el = F.size(arr)
@@ -69,7 +55,7 @@ def with_parsed_body(payloads: DataFrame, extra_fields: tuple[str, ...] = ()) ->
     element's known fields as a struct, NULL for non-objects)."""
     J.prepare(payloads)
     keys = READING_FIELDS + [k for k in extra_fields if k not in READING_FIELDS]
-    df = spread_bodies(payloads).withColumn("_v", J.parse_body("body"))
+    df = payloads.withColumn("_v", J.parse_body("body"))
     recs = F.coalesce(
         J.as_array(F.col("_v")), F.when(J.is_object(F.col("_v")), F.array(F.col("_v")))
     )
@@ -88,7 +74,7 @@ def explode_records(payloads: DataFrame, keep: list[str] | None = None, with_jso
     """
     keep = list(keep or [])
     J.prepare(payloads)
-    df = spread_bodies(payloads).withColumn("_v", J.parse_body("body"))
+    df = payloads.withColumn("_v", J.parse_body("body"))
     recs = F.coalesce(
         J.as_array(F.col("_v")), F.when(J.is_object(F.col("_v")), F.array(F.col("_v")))
     )
@@ -117,14 +103,17 @@ def first_ok_per_slice(payloads: DataFrame) -> DataFrame:
     """The successful response chosen for each slice ``(request_id, slice_from)``:
     earliest ``fetched_at``, then smallest ``payload_id``.
 
-    The choice is made on the narrow key columns only; the bodies are then
-    picked by a semi join, so large bodies are not sorted or windowed.
+    The order within a slice needs the narrow key columns only.  Few slices are
+    answered twice, so the bodies are not sorted: an anti join leaves out the
+    later answers, whose ids Spark broadcasts while they are few.
     """
     ok = ok_payloads(payloads)
-    winners = (
+    answers = Window.partitionBy("request_id", "slice_from").orderBy("fetched_at", "payload_id")
+    first = F.first("payload_id").over(answers)
+    later = (
         ok.select("request_id", "slice_from", "fetched_at", "payload_id")
-        .groupBy("request_id", "slice_from")
-        .agg(F.min(F.struct("fetched_at", "payload_id")).alias("_w"))
-        .select(F.col("_w.payload_id").alias("payload_id"))
+        .select("payload_id", first.alias("_first"))
+        .where(F.col("payload_id") != F.col("_first"))
+        .select("payload_id")
     )
-    return ok.join(winners, "payload_id", "left_semi")
+    return ok.join(later, "payload_id", "left_anti")

@@ -15,7 +15,6 @@ def sigma_clipped_stats(
     group_col: str = "estacao",
     value_col: str = "valorConv",
     k: float = 3.0,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Per group, mean and sample deviation after repeatedly removing values
     more than ``k`` deviations from the mean.
@@ -49,7 +48,7 @@ def sigma_clipped_stats(
     removes = (F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & F.col("s").isNotNull() & (
         (F.abs(F.col("hi") - F.col("m")) > limit) | (F.abs(F.col("lo") - F.col("m")) > limit)
     )
-    for _ in range(max_rounds):
+    while True:  # every round removes a value at least
         flagged = state.withColumn("_removes", removes)
         active = flagged.where("_removes").drop("_removes")
         if active.isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,8 +199,10 @@ def normalize_landing(spark: SparkSession, folder: str) -> DataFrame:
     return N.normalize_landing(N.records_of_ok_payloads(tables.payloads(spark, folder)), "null")
 
 
-def normalize_strict(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _rejected = N.normalize_strict(tables.payloads(spark, folder))
+def normalize_strict(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:
+    """Readings of wholly valid responses; the others are listed at ``rejected_path``."""
+    rows, rejected = N.normalize_strict(tables.payloads(spark, folder))
+    rejected.write.parquet(rejected_path or fresh_dir(spark, "rejected-payloads"))
     return rows
 
 
@@ -218,9 +221,18 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return N.quarantine_payloads(tables.payloads(spark, folder))
 
 
-def land_history_payloads(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    rows, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
-    return rows
+def landing_spec(folder: str) -> C.TableSpec:
+    """The landing table of a data folder; each folder has its own."""
+    return C.TableSpec("landing", f"history_{zlib.crc32(folder.rstrip('/').encode()):08x}")
+
+
+def land_history_payloads(
+    spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, spec: C.TableSpec | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Append the stored responses' readings to the landing table and return
+    the rows appended; rejected payloads and the receipt are kept in ``out_dir``."""
+    rows, quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
+    return RUNS.append_batch(spark, rows, quarantine, spec or landing_spec(folder), run_ts, out_dir)
 
 
 def audit_stamp(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -396,23 +408,25 @@ def landing_receipt(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=D
     batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
     receipt = C.land_with_receipt(spark, batch, spec, run_ts)
     path = fresh_dir(spark, "landing-receipt")
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    exact = {"timestampFormat": C.RECEIPT_TIMES}
     receipt.write.json(path, **exact)
     return spark.read.schema(C.RECEIPT_SCHEMA).json(path, **exact)
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _rejected = CS.csv_scan(tables.csv_exports(spark, folder))
+def csv_scan(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:
+    """Typed records of the stored exports; rejected records are counted per file at ``rejected_path``."""
+    rows, rejected = CS.csv_scan(tables.csv_exports(spark, folder))
+    rejected.write.parquet(rejected_path or fresh_dir(spark, "csv-rejected"))
     return rows
 
 
-def csv_exports_to_table(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, spec_id: int = 1) -> DataFrame:
+def csv_exports_to_table(
+    spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, spec: C.TableSpec | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Append the stored exports' records to the landing table and return the rows
+    appended; the receipt and the rejected records per file are kept in ``out_dir``."""
     rows, rejected = CS.csv_to_landing(tables.csv_exports(spark, folder), run_ts)
-    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
-    name = f"{spec.table_name}_csv_{uuid.uuid4().hex[:8]}"
-    qualified = C.write_table(spark, rows, spec.catalog, name, "append")
-    rejected.write.mode("overwrite").parquet(fresh_dir(spark, "csv-rejected"))
-    return C.read_table(spark, qualified)
+    return RUNS.append_batch(spark, rows, rejected, spec or landing_spec(folder), run_ts, out_dir)
 
 
 # -- whole runs -------------------------------------------------------------------
@@ -436,10 +450,15 @@ def land_and_verify(spark: SparkSession, folder: str, spec_id: int = 1, run_ts=D
     return RUNS.land_and_verify(spark, tables.payloads(spark, folder), spec, run_ts)
 
 
-def load_or_ingest(spark: SparkSession, folder: str, name: str = "meter_readings", run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Reuse the stored readings (exposed under ``name``) when present."""
-    if not spark.catalog.tableExists(name):
-        tables.readings(spark, folder).createOrReplaceTempView(name)
+def load_or_ingest(spark: SparkSession, folder: str, name: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The landed readings: the catalog table ``name``, or without a name the
+    folder's readings table.  When that is missing or empty, the stored responses
+    are landed first, in ``name`` or in a table of the folder's own."""
+    if name is None:
+        stored = tables.stored_or_none(spark, folder, tables.READINGS)
+        if stored is not None and not stored.isEmpty():
+            return stored
+        name = f"default.readings_{landing_spec(folder).table_name}"
     return RUNS.load_or_ingest(spark, name, tables.payloads(spark, folder), run_ts)
 
 

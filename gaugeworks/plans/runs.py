@@ -18,6 +18,26 @@ from gaugeworks.sinks import files as FS
 from gaugeworks.session import fresh_dir
 
 
+def append_batch(
+    spark: SparkSession, batch: DataFrame, rejected: DataFrame, spec: C.TableSpec, run_ts: dt.datetime,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write a batch to its landing table and return the rows written.
+
+    What was rejected and the landing receipt are kept in ``out_dir`` under
+    ``quarantine`` and ``landing_receipt``.  The batch should be stored rows.  A
+    failed write leaves its receipt and then fails the run.
+    """
+    out = out_dir or fresh_dir(spark, "landing-run")
+    rejected.write.parquet(f"{out}/quarantine")
+    receipt = C.land_with_receipt(spark, batch, spec, run_ts)
+    receipt.write.json(f"{out}/landing_receipt", timestampFormat=C.RECEIPT_TIMES)
+    result = receipt.first()
+    if result.status != "success":
+        raise RuntimeError(f"nothing landed in {spec.full_name}: {result.error}")
+    return C.conform_schema(batch, spec.columns)
+
+
 def packaged_daily_run(
     spark: SparkSession, payloads: DataFrame, spec: C.TableSpec, run_ts: dt.datetime, out_dir: str | None = None
 ) -> tuple[DataFrame, dict]:
@@ -25,7 +45,7 @@ def packaged_daily_run(
     land the raw payloads by the spec with a receipt.  Landing starts from
     the raw bodies, not from the cleaned frame.
 
-    Returns the landed batch and the paths and receipt of the side outputs.
+    Returns the rows landed and the paths of the side outputs.
     """
     out = out_dir or fresh_dir(spark, "daily-run")
     ok = FS.persisted(ok_payloads(payloads))
@@ -35,12 +55,10 @@ def packaged_daily_run(
         FS.write_csv(lenient, f"{out}/lenient_csv")
         RP.summary_report(lenient).write.mode("overwrite").json(f"{out}/summary_report")
         batch, quarantine = land_payloads(ok, run_ts)
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-        receipt = C.land_with_receipt(spark, batch, spec, run_ts)
-        receipt.write.mode("overwrite").json(f"{out}/landing_receipt")
     finally:
         ok.unpersist()
-    return batch, {"folder": out, "receipt": f"{out}/landing_receipt"}
+    landed = append_batch(spark, batch, quarantine, spec, run_ts, out)
+    return landed, {"folder": out, "receipt": f"{out}/landing_receipt"}
 
 
 def standalone_export_run(

@@ -26,9 +26,6 @@ WRITE_MODES = ("append", "overwrite", "error", "ignore")
 # character, escaped as %1F in folder names) and restored on reading.
 BLANK_PARTITION_VALUE = "\u001f"
 
-# Number of write tasks that share the rows of one partition value.
-PARTITION_SALT = 8
-
 
 @dataclass
 class TableSpec:
@@ -200,10 +197,8 @@ def write_table(
         data = _encode_partitions(batch, parts)
         path = location or fresh_dir(spark, f"table-{table}")
         if parts:
-            # Cluster rows by partition value, salted by a hash of the row so
-            # that one large partition value is written by several tasks.
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns]), F.lit(PARTITION_SALT))
-            data = data.repartition(*[F.col(c) for c in parts], salt)
+            # Rows are clustered by partition value, and Spark splits a large value by size over several tasks.
+            data = data.hint("rebalance", *parts)
             data.write.format("parquet").option("path", path).partitionBy(*parts).saveAsTable(name)
         else:
             data.write.format("parquet").option("path", path).saveAsTable(name)
@@ -213,6 +208,7 @@ def write_table(
     return name
 
 
+RECEIPT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 RECEIPT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("full_table_name", T.StringType()),
@@ -235,20 +231,17 @@ def land_with_receipt(
 ) -> DataFrame:
     """Conform a batch to the spec, write it, and reconcile the write.
 
-    The batch is persisted so that it is computed once for the write and the
-    count.  On failure the receipt carries the error (or it is raised with
+    The batch is read twice, for the write and the count, so pass stored rows.
+    On failure the receipt carries the error (or it is raised with
     ``raise_errors``).
     """
     base = dict(full_table_name=spec.full_name, write_mode=spec.write_mode,
                 merge_schema=spec.merge_schema, timestamp=run_ts)
     try:
-        shaped = conform_schema(batch, spec.columns).persist()
-        try:
-            name = write_table(spark, shaped, spec.catalog, spec.table_name, spec.write_mode,
-                               spec.merge_schema, spec.partition_by)
-            processed = shaped.count()
-        finally:
-            shaped.unpersist()
+        shaped = conform_schema(batch, spec.columns)
+        name = write_table(spark, shaped, spec.catalog, spec.table_name, spec.write_mode,
+                           spec.merge_schema, spec.partition_by)
+        processed = shaped.count()
         table = spark.table(name)
         row = dict(base, status="success", records_processed=processed,
                    total_records_in_table=table.count(), columns=table.columns, error=None)

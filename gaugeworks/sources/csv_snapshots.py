@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,58 +21,61 @@ from pyspark.sql import types as T
 
 from gaugeworks.functions.numbers import decimal_code_text, parse_decimal_text, truncate_to_int
 from gaugeworks.functions.timefns import parse_time_text
-from gaugeworks.session import ship_package
+from gaugeworks.session import ship_package, written_once
 from gaugeworks.schema import CODE_FIELDS, LANDING_COLUMNS, NUMERIC_FIELDS, READING_FIELDS
 
 RAW_SCHEMA = T.StructType(
     [T.StructField("export_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-     T.StructField("status", T.StringType())]
+     T.StructField("complete", T.BooleanType())]
     + [T.StructField(f, T.StringType()) for f in READING_FIELDS]
 )
+FRAME_ROWS = 10_000
 
 
-def split_records(text: str, fields: list[str]) -> tuple[list[dict], int]:
-    """Records of one CSV text keyed by the header names, and the number of
-    rejected records (a cut-off final record: too few fields or an unclosed
-    quote).  A leading byte-order mark is ignored; LF and CRLF both end lines."""
-    if text.startswith("﻿"):
-        text = text[1:]
-    rows = list(csv.reader(io.StringIO(text, newline="")))
-    if not rows:
-        return [], 0
-    header = rows[0]
-    body = rows[1:]
+def split_records(text: str, fields: list[str]) -> Iterator[list[str | None] | None]:
+    """The records of one CSV text as values of ``fields``, in order; an empty field is None.
+
+    A broken record (another number of fields than the header, or an unclosed
+    quote at the end) is None itself.  A leading byte-order mark and blank lines
+    are ignored; LF and CRLF both end lines; a field may have any length."""
+    csv.field_size_limit(sys.maxsize)
+    lines = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+    header = next(lines, [])
+    at = [header.index(f) if f in header else None for f in fields]
     unclosed = text.count('"') % 2 == 1
-    out, rejected = [], 0
-    for i, rec in enumerate(body):
-        last = i == len(body) - 1
-        if not rec:
-            continue
-        if len(rec) != len(header) or (last and unclosed):
-            rejected += 1
-            continue
-        values = dict(zip(header, rec))
-        out.append({f: (values.get(f) if values.get(f) != "" else None) for f in fields})
-    return out, rejected
+    record = next(lines, None)
+    while record is not None:
+        following = next(lines, None)
+        broken = len(record) != len(header) or (following is None and unclosed)
+        yield None if broken else [None if i is None else record[i] or None for i in at]
+        record = following
 
 
 def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for export_id, content in zip(pdf["export_id"], pdf["content"]):
-            records, rejected = split_records(content or "", READING_FIELDS)
-            for n, rec in enumerate(records, start=1):
-                out.append({"export_id": export_id, "line_no": n, "status": "ok", **rec})
-            out.append({"export_id": export_id, "line_no": rejected, "status": "rejected",
-                        **{f: None for f in READING_FIELDS}})
-        yield pd.DataFrame(out, columns=[f.name for f in RAW_SCHEMA.fields])
+    nothing = [None] * len(READING_FIELDS)
+    rows = (
+        (export_id, n, record is not None, *(record or nothing))
+        for pdf in batches
+        for export_id, content in zip(pdf["export_id"], pdf["content"])
+        for n, record in enumerate(split_records(content or "", READING_FIELDS), start=1)
+    )
+    while frame := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(frame, columns=RAW_SCHEMA.names)
 
 
 def raw_records(exports: DataFrame) -> DataFrame:
-    """Text fields of every record, plus one ``rejected`` row per file whose
-    ``line_no`` holds the file's rejected-record count."""
+    """Every record with its number in the file and its fields as text; broken
+    records have ``complete`` false and no fields.  Files are split once, into the
+    shared folder, so rows and rejected counts come from one pass."""
     ship_package(exports.sparkSession)
-    return exports.select("export_id", "content").mapInPandas(_parse_partition, RAW_SCHEMA)
+    split = exports.select("export_id", "content").mapInPandas(_parse_partition, RAW_SCHEMA)
+    return written_once(split, "csv-records")
+
+
+def rejected_per_file(exports: DataFrame, raw: DataFrame) -> DataFrame:
+    """Broken records of every file, files without any included."""
+    broken = raw.where("not complete").groupBy("export_id").agg(F.count("*").alias("rejected"))
+    return exports.select("export_id").join(broken, "export_id", "left").fillna(0, "rejected")
 
 
 def csv_scan(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +86,7 @@ def csv_scan(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     field gives NULL.
     """
     raw = raw_records(exports)
-    ok = raw.where(F.col("status") == "ok")
+    ok = raw.where("complete")
     cols = []
     for f in READING_FIELDS:
         if f in CODE_FIELDS or f in NUMERIC_FIELDS:
@@ -91,10 +96,7 @@ def csv_scan(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         else:
             cols.append(F.col(f))
     rows = ok.select("export_id", "line_no", *cols)
-    rejected = raw.where(F.col("status") == "rejected").select(
-        "export_id", F.col("line_no").cast("long").alias("rejected")
-    )
-    return rows, rejected
+    return rows, rejected_per_file(exports, raw)
 
 
 def csv_to_landing(exports: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +104,7 @@ def csv_to_landing(exports: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
     codes back to text codes ('70000.0' to '70000'), the interval truncated
     to INT, and both audit times set to ``run_ts``."""
     raw = raw_records(exports)
-    ok = raw.where(F.col("status") == "ok")
+    ok = raw.where("complete")
     ts = F.lit(run_ts).cast("timestamp")
     cols = {}
     for f in READING_FIELDS:
@@ -119,7 +121,4 @@ def csv_to_landing(exports: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
     cols["data_coleta"] = ts
     cols["processamento_timestamp"] = ts
     rows = ok.select(*[cols[c].alias(c) for c in LANDING_COLUMNS])
-    rejected = raw.where(F.col("status") == "rejected").select(
-        "export_id", F.col("line_no").cast("long").alias("rejected")
-    )
-    return rows, rejected
+    return rows, rejected_per_file(exports, raw)

@@ -133,21 +133,43 @@ def _iso(ts) -> str:
     return t.tz_convert(dt.timezone(dt.timedelta(hours=-3))).isoformat(timespec="milliseconds")
 
 
+class ServiceSession:
+    """A login, and the rules for repeating a request: after a 401 log in again,
+    after 429 and 5xx wait twice as long each time, otherwise the answer stands."""
+
+    def __init__(self, transport: Transport, max_attempts: int, backoff_seconds: float,
+                 wait_turn: Callable[[], None] = lambda: None, sleep: Callable[[float], None] = time.sleep):
+        self.transport, self.max_attempts, self.backoff = transport, max_attempts, backoff_seconds
+        self.wait_turn, self.sleep = wait_turn, sleep
+        self.token = transport.login()
+
+    def attempts(self, request: dict) -> Iterator[tuple[int, int, str]]:
+        """Number, status and body of every attempt, the last one being the outcome."""
+        for attempt in range(1, self.max_attempts + 1):
+            self.wait_turn()
+            status, body = self.transport.fetch(self.token, request)
+            yield attempt, int(status), body
+            if status == 401:
+                self.token = self.transport.login()
+            elif not may_retry(status):
+                return
+            elif attempt < self.max_attempts and self.backoff:
+                self.sleep(self.backoff * 2 ** (attempt - 1))
+
+
 def make_fetcher(transport_factory: Callable[[], Transport], rate_per_minute: float | None, n_tasks: int,
                  max_attempts: int, backoff_seconds: float,
                  clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep):
     share = rate_per_minute / max(n_tasks, 1) if rate_per_minute else None
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = None
-        token = None
-        gate = _RateGate(share, clock, sleep)
+        session = None
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
-                if transport is None:
-                    transport = transport_factory()
-                    token = transport.login()
+                if session is None:
+                    gate = _RateGate(share, clock, sleep)
+                    session = ServiceSession(transport_factory(), max_attempts, backoff_seconds, gate.wait, sleep)
                 request = dict(row)
                 tags = row.get("tags")
                 request.update({
@@ -155,18 +177,9 @@ def make_fetcher(transport_factory: Callable[[], Transport], rate_per_minute: fl
                     "from": _iso(row["slice_from"]),
                     "to": _iso(row["slice_to"]),
                 })
-                for attempt in range(1, max_attempts + 1):
-                    gate.wait()
-                    status, body = transport.fetch(token, request)
-                    out.append((row["request_id"], row["slice_from"], row["slice_to"], attempt, int(status),
+                for attempt, status, body in session.attempts(request):
+                    out.append((row["request_id"], row["slice_from"], row["slice_to"], attempt, status,
                                 pd.Timestamp.now(tz="UTC").tz_localize(None), body))
-                    if status == 401:
-                        token = transport.login()
-                        continue
-                    if not may_retry(status):
-                        break
-                    if attempt < max_attempts and backoff_seconds:
-                        sleep(backoff_seconds * (2 ** (attempt - 1)))
             yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
 
     return fetch_partition

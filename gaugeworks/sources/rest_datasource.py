@@ -23,11 +23,10 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from gaugeworks.sources.rest import FETCH_SCHEMA, SLICE_DAYS, may_retry
+from gaugeworks.sources.rest import FETCH_SCHEMA, SLICE_DAYS, ServiceSession
 
 LOCAL = dt.timezone(dt.timedelta(hours=-3))
 
@@ -76,29 +75,14 @@ class HistoryReader(DataSourceReader):
         return parts
 
     def read(self, partition: SlicePartition):
-        transport = _load_factory(self.transport)()
-        token = transport.login()
+        session = ServiceSession(_load_factory(self.transport)(), self.max_attempts, self.backoff)
         req = dict(partition.request)
         start, end = dt.datetime.fromisoformat(partition.start), dt.datetime.fromisoformat(partition.end)
         req.update({"from": start.astimezone(LOCAL).isoformat(timespec="milliseconds"),
                     "to": end.astimezone(LOCAL).isoformat(timespec="milliseconds"),
                     "slice_from": start, "slice_to": end})
-        relogged = False
-        for attempt in range(1, self.max_attempts + 1):
-            status, body = transport.fetch(token, req)
-            yield (int(req.get("request_id", 0)), start, end, attempt, int(status),
-                   dt.datetime.now(dt.timezone.utc), body)
-            if status in (200, 403):
-                return
-            if status == 401:
-                if relogged:
-                    return
-                token, relogged = transport.login(), True
-                continue
-            if not may_retry(status):
-                return
-            if attempt < self.max_attempts and self.backoff:
-                time.sleep(self.backoff * (2 ** (attempt - 1)))
+        for attempt, status, body in session.attempts(req):
+            yield (int(req.get("request_id", 0)), start, end, attempt, status, dt.datetime.now(dt.timezone.utc), body)
 
 
 class HistoryDataSource(DataSource):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "meter_readings"
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stored_or_none(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A stored table, or None where the folder has none of that name."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, READINGS)
 

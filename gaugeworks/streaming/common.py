@@ -55,15 +55,12 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest complete version (below ``before`` when given)."""
+def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of the newest complete version."""
     data = _versions(spark, root)
     if data is None:
         return None
-    versions = data.select("v").distinct()
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    newest = versions.agg(F.max("v")).collect()[0][0]
+    newest = data.agg(F.max("v")).collect()[0][0]
     if newest is None:
         return None
     return data.where(F.col("v") == newest).drop("v")
@@ -75,8 +72,7 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 
 def replace_each_batch(root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for complete-mode results: each batch's result
-    becomes a new version of the result table."""
+    """foreachBatch function that writes each batch's result as a version of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, root, batch_id)
@@ -84,19 +80,17 @@ def replace_each_batch(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def upsert_each_batch(root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for update-mode results: updated keys replace
-    their rows of the previous version, other rows are carried over."""
+def newest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """Of each key, the row that the latest batch wrote.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, root, before=batch_id)
-        merged = batch if previous is None else previous.join(
-            batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti"
-        ).unionByName(batch)
-        write_version(merged, root, batch_id)
-
-    return write
+    For update-mode results written by ``replace_each_batch``: a batch holds only
+    the keys it changed."""
+    data = _versions(spark, root)
+    if data is None:
+        return None
+    values = [c for c in data.columns if c not in (*keys, "v")]
+    newest = F.max_by(F.struct(*values), "v").alias("_row")
+    return data.groupBy(*keys).agg(newest).select(*keys, "_row.*")
 
 
 def run_to_end(query_builder, checkpoint: str) -> None:

@@ -14,9 +14,9 @@ from gaugeworks.plans.ingest import SLICE, committed_slices, landed_rows
 from gaugeworks.schema import READING_FIELDS, SERIES_KEY
 from gaugeworks.streaming.common import (
     latest_version,
+    newest_rows,
     replace_each_batch,
     run_to_end,
-    upsert_each_batch,
     use_disk_backed_state,
 )
 
@@ -31,9 +31,9 @@ def station_stats_stream(stream: DataFrame, root: str) -> DataFrame:
         F.min("valorConv").alias("valor_minimo"),
         F.max("valorConv").alias("valor_maximo"),
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_each_batch(f"{root}/result", ["estacao"]))
+    writer = agg.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/result"))
     run_to_end(writer, f"{root}/checkpoint")
-    return latest_version(spark, f"{root}/result")
+    return newest_rows(spark, f"{root}/result", ["estacao"])
 
 
 def quality_counts_stream(stream: DataFrame, root: str) -> DataFrame:
@@ -85,9 +85,9 @@ def fetch_monitor_stream(stream: DataFrame, root: str) -> DataFrame:
         F.max((F.col("http_status") == 200).cast("int")).alias("ok"),
         F.max("fetched_at").alias("last_at"),
     )
-    writer = per_slice.writeStream.outputMode("update").foreachBatch(upsert_each_batch(f"{root}/slices", SLICE))
+    writer = per_slice.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/slices"))
     run_to_end(writer, f"{root}/checkpoint")
-    slices = latest_version(spark, f"{root}/slices")
+    slices = newest_rows(spark, f"{root}/slices", SLICE)
     return slices.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_slices"),
         F.sum("ok").cast("long").alias("n_ok"),
@@ -100,11 +100,14 @@ def fetch_monitor_stream(stream: DataFrame, root: str) -> DataFrame:
 def hourly_avg_stream(stream: DataFrame, root: str, lateness: str = "6 hours") -> DataFrame:
     """Hourly mean per series; an hour is closed once the event-time
     watermark (latest reading time minus ``lateness``) passes its end, and
-    readings arriving after that are dropped."""
+    readings arriving after that are dropped.  Readings dated after their own
+    collection (clock errors) are left out, as one of them would close all hours
+    before it."""
     spark = stream.sparkSession
     use_disk_backed_state(spark)
+    collected = F.coalesce("data_coleta", "processamento_timestamp", F.current_timestamp())
     agg = (
-        stream.where(F.col("data").isNotNull() & F.col("valorConv").isNotNull())
+        stream.where(F.col("valorConv").isNotNull() & (F.col("data") <= collected))
         .withWatermark("data", lateness)
         .groupBy(*SERIES_KEY, F.window("data", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"), F.avg("valorConv").alias("valor_medio"))

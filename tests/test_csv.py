@@ -17,38 +17,26 @@ def _line(**kw):
     return buf.getvalue()
 
 
-def test_split_records_edge_cases():
-    # Made up for the test: quoted commas, quotes, a line break and a cut-off last record.
-    text = "﻿" + HEADER + "\r\n" + _line(codVar="70000.0", descricao='a, "b"\nc') + "\r\n" + \
-        _line(codVar="1.0", estacao="Estação") + "\r\n" + '70000.0,HistTotal,"cut'
-    recs, rejected = CS.split_records(text, READING_FIELDS)
-    assert rejected == 1
-    assert [r["codVar"] for r in recs] == ["70000.0", "1.0"]
-    assert recs[0]["descricao"] == 'a, "b"\nc'
-    assert recs[0]["estacao"] is None and recs[1]["estacao"] == "Estação"
-
-
-def test_too_few_fields_rejected():
-    recs, rejected = CS.split_records(HEADER + "\n" + _line(codVar="1") + "\n1,2,3\n", READING_FIELDS)
-    assert len(recs) == 1 and rejected == 1
-
-
-def test_stored_exports_match_plain_python(spark, data_root):
-    for name in ("sf0.001", "odd"):
-        folder = str(data_root / name)
-        exports = spark.read.parquet(f"{folder}/csv_exports.parquet")
-        rows, rejected = CS.csv_scan(exports)
-        got = sorted((r.export_id, r.line_no, r.tag, r.valorConv) for r in rows.collect())
-        want = []
-        want_rej = {}
-        for e in exports.collect():
-            recs, rej = CS.split_records(e.content, READING_FIELDS)
-            want_rej[e.export_id] = rej
-            for i, r in enumerate(recs, start=1):
-                v = r["valorConv"]
-                want.append((e.export_id, i, r["tag"], None if v is None else float(v)))
-        assert got == sorted(want)
-        assert {r.export_id: r.rejected for r in rejected.collect()} == want_rej
+# Made up for the tests: quotes, line breaks, broken and very long records.
+FILES = [
+    (1, "\ufeff" + HEADER + "\r\n" + _line(codVar="70000.0", descricao='a, "b"\nc') + "\r\n"
+     + _line(valorConv="1.5", estacao="Estação") + "\r\n" + '70000.0,HistTotal,"cut'),
+    (2, HEADER + "\n" + _line(tag="first") + "\n1,2,3\n\n" + _line(tag="third", descricao="x" * 200_000) + "\n"),
+    (3, HEADER + "\n"),
+    (4, ""),
+    (5, None),
+]
+
+
+def test_records_keep_their_number_and_rejected_ones_are_counted(spark):
+    exports = spark.createDataFrame(FILES, "export_id long, content string")
+    rows, rejected = CS.csv_scan(exports)
+    got = {(r.export_id, r.line_no): r for r in rows.collect()}
+    assert set(got) == {(1, 1), (1, 2), (2, 1), (2, 3)}
+    assert got[1, 1].codVar == 70000.0 and got[1, 1].descricao == 'a, "b"\nc' and got[1, 1].estacao is None
+    assert got[1, 2].valorConv == 1.5 and got[1, 2].estacao == "Estação"
+    assert got[2, 1].tag == "first" and got[2, 3].tag == "third" and len(got[2, 3].descricao) == 200_000
+    assert {r.export_id: r.rejected for r in rejected.collect()} == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
 
 
 def test_codes_back_to_text(spark, small):

@@ -179,3 +179,9 @@ def test_overwrite_adds_columns_and_type_conflicts_always_fail(spark):
     assert [tuple(r) for r in C.read_table(spark, table).collect()] == [(2.5, "x")]
     with pytest.raises(TypeError):
         C.write_table(spark, spark.createDataFrame([("x",)], "v string"), "parts_ns", name, "append", False)
+
+
+def test_csv_keeps_texts_that_look_like_its_marks(spark, scratch):
+    rows = spark.createDataFrame([("\\N",), ("\\\\N",), ("\\",), ("",), (None,), ('"',), (" a ",)], "t string")
+    FS.write_csv(rows, f"{scratch}/csv")
+    assert_same_rows(FS.read_csv(spark, f"{scratch}/csv", rows.schema).collect(), rows.collect())

@@ -99,3 +99,26 @@ def test_stream_late_arrivals_emits_closed_days(spark, odd, scratch):
     assert [h[:4] for h in have] == [w[:4] for w in want]
     assert all(abs(h[4] - w[4]) < 1e-9 for h, w in zip(have, want))
     assert again.count() == got.count()
+
+
+def test_updates_store_changed_keys_only(spark, scratch):
+    src, root = f"{scratch}/in", f"{scratch}/stats"
+    for rows in ([("a", 1.0), ("b", 2.0)], [("a", 3.0)]):
+        spark.createDataFrame(rows, "estacao string, valorConv double").write.mode("append").parquet(src)
+        stats = SJ.station_stats_stream(read_stream(spark, src), root)
+    assert {r.estacao: (r.total_medicoes, r.valor_medio) for r in stats.collect()} == {"a": (2, 2.0), "b": (1, 2.0)}
+    assert spark.read.parquet(f"{root}/result").count() == 3
+
+
+def test_a_reading_from_the_future_closes_no_hour(spark, scratch):
+    from gaugeworks.schema import LANDING_COLUMNS, LANDING_SCHEMA
+
+    def reading(day, year=2025):
+        values = {"tag": "t", "valorConv": 1.0, "data": dt.datetime(year, 1, day), "data_coleta": dt.datetime(2025, 1, day, 1)}
+        return tuple(values.get(c) for c in LANDING_COLUMNS)
+
+    src, root = f"{scratch}/in", f"{scratch}/hours"
+    for rows in ([reading(1), reading(1, 2035)], [reading(2)], [reading(3)]):
+        spark.createDataFrame(rows, LANDING_SCHEMA).write.mode("append").parquet(src)
+        hours = SJ.hourly_avg_stream(read_stream(spark, src), root)
+    assert sorted(r.hora.day for r in hours.collect()) == [1, 2]
