@@ -38,6 +38,7 @@ BANDS = HASHES // BAND_ROWS  # a pair at 75 % shares no band once in a million
 # Far below the link threshold: the estimate's standard error is 0.03.
 FAMILY_SIMILARITY = 0.5
 BLOCK = 1024
+FILTER_WORDS = 2**18  # 64-bit words of the table that tells family members' texts from others
 CHUNK_BYTES = 8_000_000
 
 _seeds = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
@@ -129,6 +130,19 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a[a != b], b[a != b]], ["a", "b"])
 
 
+def _likely_members(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """The texts of all family members, and few others.
+
+    The members' hashed ids set bits in a table of fixed size, which every task
+    gets; texts whose bit is not set stay out of the shuffle that follows.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(64 * FILTER_WORDS))
+    at = {"word": F.shiftright(place, 6), "bit": place.bitwiseAND(63).cast("int")}
+    table = families.select(F.col("node").alias("doc")).withColumns(at).groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return texts.withColumns(at).join(F.broadcast(table), "word").where(F.getbit("bits", F.col("bit")) == 1).select("doc", "text")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by 75 % and more.
 
@@ -160,6 +174,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.transform(others, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own)))
     members = families.join(blocks, "component").select("component", "node", F.explode(groups).alias("pair"))
+    texts = _likely_members(texts, families)
     links = (members.join(texts, members.node == texts.doc).select("component", "pair", "node", "text").where("text is not null")
              .repartition("component", "pair").sortWithinPartitions("component", "pair")
              .mapInArrow(_confirmed, "a long, b long"))
