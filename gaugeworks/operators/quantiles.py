@@ -1,20 +1,16 @@
 """Exact and approximate quantiles that scale to very large groups.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one task's memory, so ``exact_quantiles`` uses it only for groups of at
-most ``max_exact`` values.  For larger groups it selects the needed ranks:
-
-1. count each group, and turn each probability into the two ranks that the
-   linear interpolation needs (position ``p * (n - 1)``);
-2. while a rank's candidate window holds more than ``max_exact`` values,
-   compute a grid of approximate quantiles of the window (one aggregate,
-   bounded memory) and narrow the window to the two grid points around the
-   rank, counting the values below it (a second aggregate);
-3. rank the values of each small window exactly: distinct values with their
-   counts, ordered by a window function whose partitions hold at most
-   ``max_exact`` values.
-
-On inputs whose groups are already small only step 3 runs.
+Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
+one task's memory.  ``exact_quantiles`` finds the needed ranks by counting
+instead, in three rounds that are the same at every size:
+
+1. values are counted in bins a thousandth apart on a logarithmic scale, and
+   running totals tell in which bin each rank lies;
+2. each of those few bins is counted again in ``FINE_BINS`` equal parts;
+3. a part holds few million different doubles at most, which are counted singly.
+
+All bins keep the order of the values, so the result is exact, and no task sorts
+more than a few million counts.  Everything is one lazy plan.
 """
 
 from __future__ import annotations
@@ -22,11 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.session import work_dir
-
-GRID = 1000
-ACCURACY = 20 * GRID
-MAX_ROUNDS = 12
+FINE_BINS = 2**22
 
 
 def _nsjoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -37,151 +29,70 @@ def _nsjoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _in_window(v: Column) -> Column:
-    return (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+def _log_bin(v: Column) -> Column:
+    """A whole number that never falls as ``v`` rises; zero, infinite values and NaN have their own."""
+    size = F.floor(F.least(F.ln(F.abs(v)) + 746, F.lit(1457.0)) * 1000).cast("int")  # ln of the least double is -744.4
+    return F.when(F.isnan(v), 2_000_000).when(v == 0, 0).when(v < 0, -size).otherwise(size)
 
 
-def select_ranks(values: DataFrame, ranks: DataFrame, keys: list[str], max_exact: int = 2_000_000) -> DataFrame:
-    """The value at each 0-based rank ``k`` of ``ranks(keys..., k, n)`` within
-    the group of ``values(keys..., v)`` (``v`` not NULL)."""
-    spark = values.sparkSession
-    state = ranks.select(
-        *keys,
-        "k",
-        F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"),
-        F.lit(0).cast("long").alias("below"),
-        F.col("n").cast("long").alias("cnt"),
-        (F.col("n") <= max_exact).alias("done"),
-    )
-    for _ in range(MAX_ROUNDS):
-        big = state.where(~F.col("done"))
-        if big.isEmpty():
-            break
-        work_dir(spark)
-        small = state.where(F.col("done"))
-        win = _nsjoin(values, big, keys).where(_in_window(F.col("v")))
-        grid = [i / GRID for i in range(GRID + 1)]
-        cuts = win.groupBy(*keys, "k", "lo", "hi", "below", "cnt").agg(
-            F.percentile_approx("v", grid, ACCURACY).alias("_cuts")
-        )
-        rel = (F.col("k") - F.col("below")) / F.col("cnt")
-        a = F.greatest(F.floor(rel * GRID).cast("int") - 1, F.lit(0)) + 1
-        b = F.least(F.ceil(rel * GRID).cast("int") + 1, F.lit(GRID)) + 1
-        cand = cuts.select(
-            *keys, "k", "lo", "hi", "below", "cnt",
-            F.element_at("_cuts", a).alias("nlo"),
-            F.element_at("_cuts", b).alias("nhi"),
-        )
-        counted = (
-            _nsjoin(win.select(*keys, "k", "v"), cand.select(*keys, "k", "nlo", "nhi"), keys + ["k"])
-            .groupBy(*keys, "k")
-            .agg(
-                F.count_if(F.col("v") < F.col("nlo")).alias("_lt"),
-                F.count_if((F.col("v") >= F.col("nlo")) & (F.col("v") <= F.col("nhi"))).alias("_in"),
-            )
-        )
-        nxt = _nsjoin(cand, counted, keys + ["k"])
-        ok = (F.col("below") + F.col("_lt") <= F.col("k")) & (
-            F.col("k") < F.col("below") + F.col("_lt") + F.col("_in")
-        ) & (F.col("_in") < F.col("cnt"))
-        # A window is final once it is small, holds a single value (ties cost
-        # nothing in the exact step, which ranks distinct values), or stops
-        # shrinking.
-        nxt = nxt.select(
-            *keys,
-            "k",
-            F.when(ok, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
-            F.when(ok, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
-            F.when(ok, F.col("below") + F.col("_lt")).otherwise(F.col("below")).alias("below"),
-            F.when(ok, F.col("_in")).otherwise(F.col("cnt")).cast("long").alias("cnt"),
-            (~ok | (F.col("_in") <= max_exact) | (F.col("nlo") == F.col("nhi"))).alias("done"),
-        )
-        state = small.unionByName(nxt).checkpoint()
-
-    windows = state.groupBy(*keys, "lo", "hi", "below").agg(F.collect_set("k").alias("_ks"))
-    wkeys = keys + ["lo", "hi", "below"]
-    win = _nsjoin(values, windows.select(*wkeys), keys).where(_in_window(F.col("v")))
-    distinct = win.groupBy(*wkeys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*wkeys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _nsjoin(distinct.withColumn("_end", F.sum("_c").over(w)), windows, wkeys)
-    start = F.col("below") + F.col("_end") - F.col("_c")
-    end = F.col("below") + F.col("_end")
-    hits = ranked.select(
-        *keys, "v", F.explode(F.filter("_ks", lambda k: (k >= start) & (k < end))).alias("k")
-    )
-    return hits.select(*keys, "k", "v")
+def _holding_ranks(counts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Rows of ``counts`` that hold one of their ``ranks``, which then count from the row's start."""
+    running = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("_end")
+    held = F.filter("ranks", lambda r: (r.k >= end - F.col("c")) & (r.k < end))
+    own = F.transform(held, lambda r: F.struct(r.id.alias("id"), (r.k - end + F.col("c")).alias("k")))
+    return counts.withColumn("_end", F.sum("c").over(running)).withColumn("ranks", own).where(F.size("ranks") > 0).drop("_end")
+
+
+def _value_counts(df: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+    return df.where(F.col(value_col).isNotNull()).groupBy(*keys, F.col(value_col).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    names: list[str],
-    max_exact: int = 2_000_000,
+    df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], names: list[str]
 ) -> DataFrame:
     """Linear-interpolation quantiles per group: ``group_cols..., n, names...``.
 
     Rows with a NULL value are ignored; groups keep NULL keys as a group.
     With no group columns the result has one row, also for empty input.
     """
-    keys = list(group_cols) or ["_all"]
-    base = df if group_cols else df.withColumn("_all", F.lit(0))
-    values = base.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).cast("double").alias("v"))
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    if not group_cols:
-        sizes = values.agg(F.count(F.lit(1)).alias("n")).withColumn("_all", F.lit(0))
-    # One row per group, read several times below: materialise it once in
-    # the shared checkpoint folder instead of recounting the input.
-    work_dir(df.sparkSession)
-    sizes = sizes.checkpoint()
-    specs = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
+    keys = list(group_cols)
+    values = _value_counts(df, keys, value_col).withColumn("bin", _log_bin(F.col("v")))
+    part = [F.sum("c").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")]
+
+    # Position p * (n - 1) lies between two ranks, numbered 2i and 2i + 1.
+    place = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array(*[
+        F.struct(F.lit(2 * i + up).alias("id"), F.least(F.floor(at) + up, F.col("n") - 1).alias("k"))
+        for i, at in enumerate(place) for up in (0, 1)
     ])
-    targets = sizes.where(F.col("n") > 0).select(*keys, "n", F.explode(specs).alias("_t")).select(
-        *keys, "n", F.col("_t.i").alias("i"), (F.col("_t.p") * (F.col("n") - 1)).alias("pos")
-    )
-    targets = targets.select(
-        *keys,
-        "n",
-        "i",
-        F.floor("pos").cast("long").alias("k0"),
-        F.least(F.floor("pos").cast("long") + 1, F.col("n") - 1).alias("k1"),
-        (F.col("pos") - F.floor("pos")).alias("frac"),
-    )
-    # Groups of at most ``max_exact`` values use Spark's exact percentile
-    # aggregate (its memory per group is bounded by that size); only larger
-    # groups go through rank selection.
-    direct = F.percentile("v", [float(p) for p in probs])
-    if sizes.where(F.col("n") > max_exact).isEmpty():
-        wide = values.groupBy(*keys).agg(direct.alias("_q")).select(
-            *keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
-        )
-        out = _nsjoin(sizes, wide, keys, "left").select(*keys, "n", *names)
-        return out.drop("_all") if not group_cols else out
-    small_keys = sizes.where(F.col("n") <= max_exact).select(*keys)
-    small = _nsjoin(values, small_keys, keys, "left_semi") if keys != ["_all"] else values.limit(0)
-    small_q = small.groupBy(*keys).agg(direct.alias("_q")).select(
-        *keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
-    )
-    targets = _nsjoin(targets, sizes.where(F.col("n") > max_exact).select(*keys), keys, "left_semi")
-    ranks = (
-        targets.select(*keys, "n", F.col("k0").alias("k"))
-        .unionByName(targets.select(*keys, "n", F.col("k1").alias("k")))
-        .distinct()
-    )
-    picked = select_ranks(values, ranks, keys, max_exact)
-    p0 = picked.select(*keys, F.col("k").alias("k0"), F.col("v").alias("v0"))
-    p1 = picked.select(*keys, F.col("k").alias("k1"), F.col("v").alias("v1"))
-    joined = _nsjoin(_nsjoin(targets, p0, keys + ["k0"]), p1, keys + ["k1"])
-    q = joined.select(*keys, "i", (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("q"))
-    wide = q.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name) for i, name in enumerate(names)]
-    ).unionByName(small_q)
-    out = _nsjoin(sizes, wide, keys, "left")
-    out = out.select(*keys, "n", *names)
-    return out.drop("_all") if not group_cols else out
+    coarse = values.groupBy(*keys, "bin").agg(*part)
+    coarse = coarse.withColumn("n", F.sum("c").over(Window.partitionBy(*keys))).withColumn("ranks", ranks)
+    coarse = _holding_ranks(coarse, keys, "bin").drop("c")
+
+    share = (F.col("v") - F.col("lo")) / F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))
+    fine = _nsjoin(values, coarse, [*keys, "bin"]).withColumn(
+        "part", F.when(F.col("lo") == F.col("hi"), 0).otherwise(F.floor(share * FINE_BINS)))
+    fine = fine.groupBy(*keys, "bin", "part").agg(*part, F.first("n").alias("n"), F.first("ranks").alias("ranks"))
+    fine = _holding_ranks(fine, [*keys, "bin"], "part").drop("c")
+
+    single = _nsjoin(values, fine, [*keys, "bin"]).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    single = _holding_ranks(single, [*keys, "bin", "part"], "v").select(*keys, "n", "v", F.explode("ranks.id").alias("id"))
+
+    value_at = [F.max(F.when(F.col("id") == i, F.col("v"))).alias(f"_{i}") for i in range(2 * len(probs))]
+    found = single.groupBy(*keys).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *value_at)
+    return found.select(*keys, "n", *[
+        (F.col(f"_{2 * i}") + (at - F.floor(at)) * (F.col(f"_{2 * i + 1}") - F.col(f"_{2 * i}"))).alias(name)
+        for i, (at, name) in enumerate(zip(place, names))
+    ])
+
+
+def _with_fences(df: DataFrame, group_cols: list[str], value_col: str, whisker: float) -> DataFrame:
+    """Quartiles per group, and the fences ``whisker`` interquartile ranges outside them."""
+    iqr = F.col("q3") - F.col("q1")
+    return exact_quantiles(df, group_cols, value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).select(
+        "*", (F.col("q1") - whisker * iqr).alias("lo_f"), (F.col("q3") + whisker * iqr).alias("hi_f"))
 
 
 def boxplot_stats(df: DataFrame, group_cols: list[str], value_col: str = "valorConv", whisker: float = 1.5) -> DataFrame:
@@ -191,24 +102,30 @@ def boxplot_stats(df: DataFrame, group_cols: list[str], value_col: str = "valorC
     (no value lies between that fence and the whisker), so whiskers and the
     outlier count come from one more aggregate.
     """
-    keys = list(group_cols) or ["_all"]
-    base = df if group_cols else df.withColumn("_all", F.lit(0))
-    q = exact_quantiles(df, list(group_cols), value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    if not group_cols:
-        q = q.withColumn("_all", F.lit(0))
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*keys, (F.col("q1") - whisker * iqr).alias("lo_f"), (F.col("q3") + whisker * iqr).alias("hi_f"))
-    values = base.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).alias("v"))
+    keys = list(group_cols)
+    q = _with_fences(df, keys, value_col, whisker)
+    values = _value_counts(df, keys, value_col)
+    if keys:
+        fenced = _nsjoin(values, q, keys)
+    else:
+        row = q.select(F.struct("*")).scalar()
+        fenced = values.select("*", *[row[c].alias(c) for c in q.columns])
     v = F.col("v")
-    wh = _nsjoin(values, fences, keys).groupBy(*keys).agg(
+    figures = ["n", "q1", "median", "q3"]
+    out = fenced.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in figures],
         F.min(F.when(v >= F.col("lo_f"), v)).alias("low_whisker"),
         F.max(F.when(v <= F.col("hi_f"), v)).alias("high_whisker"),
-        F.count_if((v < F.col("lo_f")) | (v > F.col("hi_f"))).alias("n_outliers"),
-    )
-    out = _nsjoin(q, wh, keys, "left").select(
-        *keys, "n", "q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers"
+        F.sum(F.when((v < F.col("lo_f")) | (v > F.col("hi_f")), F.col("c")).otherwise(0)).alias("n_outliers"),
     )
-    return out.drop("_all") if not group_cols else out
+    return out.withColumn("n", F.coalesce("n", F.lit(0)))
+
+
+def outlier_rows(df: DataFrame, value_col: str = "valorConv", whisker: float = 1.5) -> DataFrame:
+    """The rows whose value lies outside the whiskers of the box plot over all rows."""
+    fences = _with_fences(df, [], value_col, whisker).select(F.struct("lo_f", "hi_f")).scalar()
+    v = F.col(value_col)
+    return df.where((v < fences["lo_f"]) | (v > fences["hi_f"]))
 
 
 def approx_quartiles(df: DataFrame, value_col: str = "valorConv", accuracy: int = 10_000) -> DataFrame:

@@ -108,8 +108,9 @@ def daily_summary(readings: DataFrame, n: int = 10) -> DataFrame:
     return agg.orderBy("data_medicao").limit(n)
 
 
-def daily_trend(readings: DataFrame, n: int = 15) -> DataFrame:
-    """Per local day (as a start timestamp): mean, rows and sample deviation."""
+def daily_trend(readings: DataFrame, n: int | None = 15) -> DataFrame:
+    """Per local day (as a start timestamp): mean, rows and sample deviation,
+    for the ``n`` earliest days, or for all when ``n`` is None."""
     agg = (
         filter_not_null(readings, "data")
         .groupBy(local_day_start("data").alias("dia"))
@@ -119,7 +120,8 @@ def daily_trend(readings: DataFrame, n: int = 15) -> DataFrame:
             F.stddev_samp(_v()).alias("variabilidade"),
         )
     )
-    return agg.orderBy("dia").limit(n)
+    days = agg.orderBy("dia")
+    return days if n is None else days.limit(n)
 
 
 def _quality_aggs() -> list[Column]:

@@ -72,7 +72,7 @@ def daily_summary(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return S.daily_summary(tables.readings(spark, folder), n)
 
 
-def daily_trend(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+def daily_trend(spark: SparkSession, folder: str, n: int | None = 15) -> DataFrame:
     return S.daily_trend(tables.readings(spark, folder), n)
 
 
@@ -276,6 +276,11 @@ def value_boxplot(spark: SparkSession, folder: str) -> DataFrame:
     return Q.boxplot_stats(tables.readings(spark, folder), [])
 
 
+def value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the box plot shows as outliers."""
+    return Q.outlier_rows(tables.readings(spark, folder))
+
+
 def tag_boxplot(spark: SparkSession, folder: str) -> DataFrame:
     return Q.boxplot_stats(tables.readings(spark, folder), ["tag"])
 

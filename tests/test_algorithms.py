@@ -23,10 +23,12 @@ def _values(spark):
     return spark.createDataFrame(rows, "g string, v double"), rows
 
 
-@pytest.mark.parametrize("max_exact", [2_000_000, 60])
-def test_exact_quantiles_match_numpy(spark, max_exact):
+def test_exact_quantiles_match_numpy(spark):
     df, rows = _values(spark)
-    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], max_exact).collect()}
+    close = [("close", 1e6 + i * 1e-9) for i in range(0, 5000, 7)] + [("tiny", i * 5e-324) for i in range(-3, 9)]
+    rows += close
+    df = df.union(spark.createDataFrame(close, df.schema))
+    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         want = np.percentile(vals, [25, 50, 75], method="linear")
@@ -34,6 +36,16 @@ def test_exact_quantiles_match_numpy(spark, max_exact):
         assert [got[g].q1, got[g].q2, got[g].q3] == pytest.approx(list(want), rel=1e-12, abs=1e-9)
 
 
+def test_boxplot_plan_pairs_no_rows_and_runs_no_job(spark):
+    readings = spark.range(1000).select(F.col("id").cast("double").alias("valorConv"))
+    spark.sparkContext.setJobGroup("boxplot-plan", "plan only")
+    plot = Q.boxplot_stats(readings, [])
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("boxplot-plan")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    plan = plot._jdf.queryExecution().executedPlan().toString()
+    assert not started and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_boxplot_on_empty_input(spark):
     empty = spark.createDataFrame([], "valorConv double")
     r = Q.boxplot_stats(empty, []).collect()

@@ -24,6 +24,7 @@ CASES = {
     "value_agreement": jobs.value_agreement,
     "value_histogram": jobs.value_histogram,
     "value_boxplot": jobs.value_boxplot,
+    "value_outliers": jobs.value_outliers,
     "tag_boxplot": jobs.tag_boxplot,
     "time_series": jobs.time_series,
     "readings_with_value": jobs.filter_not_null,
