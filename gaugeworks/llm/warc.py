@@ -28,6 +28,7 @@ from gaugeworks.session import fresh_dir, ship_package
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 32 << 20
 READ_BYTES = 1 << 18
+MOST_TASKS = 100_000  # beyond, a task reads several ranges
 BATCH_BYTES = 8 << 20
 
 
@@ -172,5 +173,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                                 rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _PAGE)
 
-    return ranges.repartition("path", "start").mapInArrow(
+    # A set number of partitions, as Spark would otherwise merge these short rows into few tasks.
+    tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartition(tasks).mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
