@@ -6,12 +6,13 @@ that agree in a band are candidates.  Of every minimum only the two lowest bits
 are kept for comparing: packed into bit planes, the share of equal values is a
 count of bits, from which chance agreement is subtracted.
 
-Texts that are equal word for word are one node from the start.  Candidates with
-enough estimated similarity join into families, and within a family the links
-are confirmed on the full sets.  A family of thousands is split into blocks, and
-every pair of blocks is compared, so no link is lost and no task holds more than
-two blocks.  Pairs are never written out: each comparison returns one row per
-document.
+Texts that are equal word for word are one node from the start.  All documents
+of a band's bucket are compared with its first one, and those unlike it with the
+whole bucket.  Candidates with enough estimated similarity join into families,
+and within a family the links are confirmed on the full sets.  A family of
+thousands is split into blocks, and every pair of blocks is compared, so no link
+is lost and no task holds more than two blocks.  Pairs are never written out:
+each comparison returns one row per document.
 """
 
 from __future__ import annotations
@@ -35,9 +36,13 @@ SHINGLE = 5
 LINK_PERCENT = 75
 HASHES, BAND_ROWS = 256, 5
 BANDS = HASHES // BAND_ROWS  # a pair at 75 % shares no band once in a million
-# Far below the link threshold: the estimate's standard error is 0.03.
-FAMILY_SIMILARITY = 0.5
+# Two documents linked at 75 % differ by at most 25 % in their distance to a third.  So whoever is
+# linked to a document SETTLED close to the bucket's first one is itself FAMILY_SIMILARITY close to that,
+# with room for the estimate's standard error of 0.03 to 0.04, and both are in its family.
+FAMILY_SIMILARITY, SETTLED = 0.5, 0.9
+PAIR_SIMILARITY = 0.6  # enough for two documents compared directly
 BLOCK = 1024
+PART = 8192  # documents of a bucket on either side of one comparison
 FILTER_WORDS = 2**18  # 64-bit words of the table that tells family members' texts from others
 CHUNK_BYTES = 8_000_000
 
@@ -92,6 +97,70 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return ((1 - differ / HASHES) - 0.25) / 0.75
 
 
+def _alike(nodes: np.ndarray, planes: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join each document that stands apart with those like it; returns each node and one of its family."""
+    nodes, at = np.unique(nodes, return_inverse=True)
+    label = np.arange(len(nodes))
+    stock, stock_planes = at[~apart], planes[~apart]
+    half = planes.shape[1] // 2
+    most = HASHES * 0.75 * (1 - PAIR_SIMILARITY)  # hashes that may differ
+    for i in np.flatnonzero(apart):
+        own = label[at[i]]
+        if (label[stock] == own).all():
+            continue
+        differ = stock_planes ^ planes[i]
+        near = stock[np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) <= most]
+        others = np.unique(label[near])
+        if (others != own).any():
+            label[np.isin(label, others)] = own
+    return nodes, nodes[label]
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    for _, group in groupby(rows, itemgetter(0, 1, 2)):
+        _, _, _, nodes, planes, apart = zip(*group)
+        a, b = _alike(np.array(nodes, np.int64), np.array(planes, np.int64).view(np.uint64), np.array(apart))
+        yield pa.RecordBatch.from_arrays([a[a != b], b[a != b]], ["a", "b"])
+
+
+def _alike_in_buckets(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) that join the documents unlike their bucket's first one with others of the bucket.
+
+    ``met`` has the similarity to the first one.  Large buckets are split into
+    parts, and every part meets all documents that stand apart.
+    """
+    entries = met.where(F.col("similarity") < SETTLED).select(
+        "node", "planes", (F.col("similarity") < FAMILY_SIMILARITY).alias("apart"), F.explode("bands").alias("band"))
+    parts = lambda n: F.ceil(n / PART).cast("int")
+    sizes = entries.groupBy("band").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart")).where("n > 1 and n_apart > 0")
+    entries = entries.join(sizes.select("band", parts(F.col("n")).alias("parts"), parts(F.col("n_apart")).alias("apart_parts")), "band")
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    # A document that stands apart is on both sides.
+    sides = F.transform(every("apart_parts"), lambda i: F.struct(own("parts").alias("part"), i.alias("apart_part"), F.lit(False).alias("apart")))
+    asking = F.transform(every("parts"), lambda i: F.struct(i.alias("part"), own("apart_parts").alias("apart_part"), F.lit(True).alias("apart")))
+    placed = entries.select("band", "node", "planes", F.explode(F.when(F.col("apart"), F.concat(sides, asking)).otherwise(sides)).alias("at"))
+    keys = ("band", "part", "apart_part")
+    return (placed.select("band", "at.part", "at.apart_part", "node", "planes", "at.apart")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compared, "a long, b long"))
+
+
+def alike_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that join all candidates with enough estimated similarity into families."""
+    # One order for all buckets: a group's buckets then mostly share their first document, which keeps the pairs few.
+    bucket = Window.partitionBy("band").orderBy(F.xxhash64("node"), "node").rowsBetween(Window.unboundedPreceding, 0)
+    met = nodes.select("node", F.explode("bands").alias("band")).withColumn("pivot", F.first("node").over(bucket))
+    pairs = met.where("node != pivot").groupBy("node", "pivot").agg(F.collect_list("band").alias("bands"))
+    planes, others = nodes.select("node", "planes"), nodes.select(F.col("node").alias("pivot"), F.col("planes").alias("pivot_planes"))
+    similarity = estimated_similarity(F.col("planes"), F.col("pivot_planes"))
+    unsettled = lambda c: F.when(F.col("similarity") < SETTLED, F.col(c)).alias(c)
+    compared = stored(pairs.join(planes, "node").join(others, "pivot").withColumn("similarity", similarity)
+                      .select("node", "pivot", "similarity", unsettled("bands"), unsettled("planes")), "compared")
+    alike = compared.where(F.col("similarity") >= FAMILY_SIMILARITY).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    return alike.union(_alike_in_buckets(compared))
+
+
 def _linked(nodes: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
     """The smallest node that each node reaches by confirmed links within the group."""
     order = np.argsort(nodes, kind="stable")
@@ -160,13 +229,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     nodes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("planes").alias("planes")), "distinct-texts")
 
-    # One order for all buckets: a group's buckets then mostly share their first document, which keeps the pairs few.
-    bucket = Window.partitionBy("band").orderBy(F.xxhash64("node"), "node").rowsBetween(Window.unboundedPreceding, 0)
-    met = nodes.select("node", F.explode("bands").alias("band")).withColumn("pivot", F.first("node").over(bucket))
-    pairs = met.where("node != pivot").select("node", "pivot").distinct()
-    planes, others = nodes.select("node", "planes"), nodes.select(F.col("node").alias("pivot"), F.col("planes").alias("pivot_planes"))
-    alike = pairs.join(planes, "node").join(others, "pivot").where(estimated_similarity(F.col("planes"), F.col("pivot_planes")) >= FAMILY_SIMILARITY)
-    families = components(alike.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    families = components(alike_pairs(nodes))
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.llm import chat, mixing, near_duplicates, nearest, packing, passages, pii, quality, warc
+from gaugeworks.llm.graph import components
 from gaugeworks.llm.languages import UNKNOWN, fit_languages, identify_language
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +70,16 @@ def test_near_duplicate_groups(docs, texts, monkeypatch, block):
     assert got == {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
+@pytest.mark.parametrize("part", [near_duplicates.PART, 5])
+def test_near_copies_meet_in_a_bucket_of_unlike_documents(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    rng = np.random.default_rng(8)
+    planes = rng.integers(-2**63, 2**63 - 1, (20, near_duplicates.HASHES // 32))
+    rows = [(i, [7], [int(x) for x in planes[i % 20] ^ (i // 20)]) for i in range(40)]
+    pairs = near_duplicates.alike_pairs(spark.createDataFrame(rows, "node long, bands array<long>, planes array<long>"))
+    assert {(r.node, r.component) for r in components(pairs).collect()} == {(i, i % 20) for i in range(40)}
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(quality.measure_texts(docs)).collect()}
     for d, t, *_ in texts:
