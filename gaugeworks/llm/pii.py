@@ -165,14 +165,14 @@ class Normalised:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised copy shows, clear of plain ones of their kind."""
+    """Identifiers that the normalised copy shows and no plain one of their kind covers."""
     normal = Normalised(text)
     if normal.text == text:
         return []
     found = []
     for start, kind, end in plain_spans(normal.text):
         a, b = normal.source(start, end)
-        if text[a:b] != normal.text[start:end] and not any(k == kind and s < b and a < e for s, k, e in plain):
+        if text[a:b] != normal.text[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in plain):
             found.append((a, kind, b))
     return found
 

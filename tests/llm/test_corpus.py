@@ -125,6 +125,13 @@ def test_personal_data_spans(text, kind, span):
     assert [(pii.KINDS[k], text[a:b]) for a, k, b in spans] == [(kind, span)]
 
 
+@pytest.mark.parametrize("text", ["аnn@example.org", "joe dot smith@example.org", "joe@mail.example dot org"])
+def test_partly_disguised_identifiers_are_masked_whole(text):
+    plain, spans = pii.all_spans(f"to {text}, please")
+    assert len(plain) == 1 and set(plain) < set(spans)
+    assert pii.masked(f"to {text}, please", spans) == "to [EMAIL], please"
+
+
 def test_plain_text_has_no_personal_data(docs):
     assert docs.count() == pii.mask_personal_data(docs).join(docs.select("doc_id", F.col("text").alias("old")), "doc_id").where("text <=> old").count()
 
