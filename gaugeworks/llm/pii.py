@@ -108,17 +108,11 @@ _HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 _BRACKETED = re.compile(rf"[\[({{<] {{0,2}}(?:(at|@)|{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}}")
 _SPOKEN_AT = re.compile(rf" at (?=[a-z0-9-]+ {_DOT} [a-z0-9])")
 _SPOKEN_DOT = re.compile(rf" {_DOT} (?=[a-z0-9])")
-_SPOKEN_DIGITS = re.compile(rf"\b(?:plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b")
+_SPOKEN_DIGITS = re.compile(rf"\b(?:(?:plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b|plus (?=[0-9]))")
 _WORD = re.compile(r"[^ -]+")
-# A number is taken as spelled out from this many digit words in a row.
-SPELLED_RUN = 3
 
 
-def _has_spelled_run(text: str) -> bool:
-    return b"\1" * SPELLED_RUN in bytes(map(DIGIT_WORDS.__contains__, text.replace("-", " ").split()))
-
-
-def _rewrites(text: str) -> list[tuple[int, int, str]]:
+def _rewrites(text: str, digit_words: bool) -> list[tuple[int, int, str]]:
     """Disguised pieces (start, end, plain form) of a lower-case text, in order."""
     found = [] if text.isascii() else [(*m.span(), "") for m in _HIDDEN.finditer(text)]
     for m in _BRACKETED.finditer(text):
@@ -127,23 +121,22 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     if any(f" {dot} " in text for dot in ("dot", "punkt", "point", "punto")):
         found += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(text)]
         found += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(text)]
-    if _has_spelled_run(text):
-        for m in _SPOKEN_DIGITS.finditer(text):
-            found.append((*m.span(), "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in _WORD.findall(m[0]))))
+    for m in _SPOKEN_DIGITS.finditer(text) if digit_words else ():
+        found.append((*m.span(), "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in _WORD.findall(m[0]))))
     return sorted(found)
 
 
 class Normalised:
     """A text without disguises, with the way back to the source characters."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, digit_words: bool = True):
         folded = text if text.isascii() else text.translate(_FOLDING)
         lower = folded.lower()
         if len(lower) != len(folded):  # a few letters grow in lower case
             lower = "".join(c if len(c.lower()) > 1 else c.lower() for c in folded)
         pieces, self._at, self._from = [], [0], [(0, None)]  # (source start, source end of a rewritten piece)
         done = size = 0
-        for start, end, new in _rewrites(lower):
+        for start, end, new in _rewrites(lower, digit_words):
             if start < done:
                 continue
             pieces += (folded[done:start], new)
@@ -166,14 +159,16 @@ class Normalised:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that the normalised copy shows and no plain one of their kind covers."""
-    normal = Normalised(text)
-    if normal.text == text:
-        return []
-    found = []
-    for start, kind, end in plain_spans(normal.text):
-        a, b = normal.source(start, end)
-        if text[a:b] != normal.text[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in plain):
-            found.append((a, kind, b))
+    found, seen = [], {text}
+    for digit_words in (True, False):  # a word like "one" can also just stand before a number
+        normal = Normalised(text, digit_words)
+        if normal.text in seen:
+            continue
+        seen.add(normal.text)
+        for start, kind, end in plain_spans(normal.text):
+            a, b = normal.source(start, end)
+            if text[a:b] != normal.text[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in (*plain, *found)):
+                found.append((a, kind, b))
     return found
 
 

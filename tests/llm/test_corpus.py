@@ -119,6 +119,11 @@ def test_mix_reaches_targets(docs, texts):
     ("write to аnn@exаmple.org", "email", "аnn@exаmple.org"),
     ("call plus one five five five one two three four five six", "phone", "plus one five five five one two three four five six"),
     ("host one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("host eight dot eight dot eight dot eight", "ip", "eight dot eight dot eight dot eight"),
+    ("host one zero dot zero dot zero dot one", "ip", "one zero dot zero dot zero dot one"),
+    ("call +49 one seven 5551234", "phone", "+49 one seven 5551234"),
+    ("call plus 49 one seven 5551234", "phone", "plus 49 one seven 5551234"),
+    ("pay one ４１１１ 1111 1111 1111", "card", "４１１１ 1111 1111 1111"),
     ("card 4111 1111 1111 1111.", "card", "4111 1111 1111 1111")])
 def test_personal_data_spans(text, kind, span):
     _, spans = pii.all_spans(text)
