@@ -105,8 +105,11 @@ DIGIT_WORDS = {
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|point|punto)"
 _HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
+_LABEL = "[a-z0-9-]++"
+_HIDDEN_DOT = rf"(?: {_DOT} | {{0,2}}[\[({{<] {{0,2}}(?:{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}})"
 _BRACKETED = re.compile(rf"[\[({{<] {{0,2}}(?:(at|@)|{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}}")
-_SPOKEN_AT = re.compile(rf" at (?=[a-z0-9-]+ {_DOT} [a-z0-9])")
+# A domain with a disguised dot; without one, "look at example.org" would be an address.
+_SPOKEN_AT = re.compile(rf" at (?={_LABEL}(?:\.{_LABEL})*+{_HIDDEN_DOT}[a-z0-9])")
 _SPOKEN_DOT = re.compile(rf" {_DOT} (?=[a-z0-9])")
 _SPOKEN_DIGITS = re.compile(rf"\b(?:(?:plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b|plus (?=[0-9]))")
 _WORD = re.compile(r"[^ -]+")
@@ -118,9 +121,8 @@ def _rewrites(text: str, digit_words: bool) -> list[tuple[int, int, str]]:
     for m in _BRACKETED.finditer(text):
         before = text[max(0, m.start() - 2):m.start()]
         found.append((m.start() - len(before) + len(before.rstrip(" ")), m.end(), "@" if m[1] else "."))
-    if any(f" {dot} " in text for dot in ("dot", "punkt", "point", "punto")):
-        found += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(text)]
-        found += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(text)]
+    found += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(text)]
+    found += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(text)]
     for m in _SPOKEN_DIGITS.finditer(text) if digit_words else ():
         found.append((*m.span(), "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in _WORD.findall(m[0]))))
     return sorted(found)

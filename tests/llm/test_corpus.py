@@ -116,6 +116,9 @@ def test_mix_reaches_targets(docs, texts):
 @pytest.mark.parametrize("text, kind, span", [
     ("mail joe.d@mail.example.org now", "email", "joe.d@mail.example.org"),
     ("mail joe dot d [at] example [dot] org", "email", "joe dot d [at] example [dot] org"),
+    ("mail ann at example (dot) org", "email", "ann at example (dot) org"),
+    ("mail ann at mail.example dot org", "email", "ann at mail.example dot org"),
+    ("mail ann at mail [.] example.co dot uk", "email", "ann at mail [.] example.co dot uk"),
     ("write to аnn@exаmple.org", "email", "аnn@exаmple.org"),
     ("call plus one five five five one two three four five six", "phone", "plus one five five five one two three four five six"),
     ("host one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
