@@ -68,12 +68,12 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-_SIGNED = "doc long, digest binary, n_shingles long, bands array<long>, planes array<long>"
+_SIGNED = "doc long, row long, digest binary, n_shingles long, bands array<long>, planes array<long>"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_chunks(batches, CHUNK_BYTES):
-        texts = [text.lower().split() for _, text in docs]  # bytes: only A-Z change
+        texts = [text.lower().split() for *_, text in docs]  # bytes: only A-Z change
         sets = shingle_sets(texts)
         minima = np.stack([_minima(s) for s in sets])
         rows = mixed(minima[:, :BANDS * BAND_ROWS].astype(np.uint64) + _seeds[:BANDS * BAND_ROWS])
@@ -83,10 +83,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.concatenate([np.packbits((low >> np.uint64(b)).astype(np.uint8) & 1, axis=1) for b in (0, 1)], axis=1).view(np.int64)
         lists = lambda m: pa.ListArray.from_arrays(np.arange(0, m.size + 1, m.shape[1], dtype=np.int32), np.ascontiguousarray(m).ravel())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in docs], pa.int64()),
+            [pa.array([d for d, *_ in docs], pa.int64()), pa.array([r for _, r, _ in docs], pa.int64()),
              pa.array([hashlib.blake2b(b" ".join(t), digest_size=16).digest() for t in texts], pa.binary()),
              pa.array([len(s) for s in sets], pa.int64()), lists(bands), lists(planes)],
-            ["doc", "digest", "n_shingles", "bands", "planes"])
+            ["doc", "row", "digest", "n_shingles", "bands", "planes"])
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -202,32 +202,30 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely_members(texts: DataFrame, families: DataFrame) -> DataFrame:
     """The texts of all family members, and few others.
 
-    The members' hashed ids set bits in a table of fixed size, which every task
+    The members' hashes set bits in a table of fixed size, which every task
     gets; texts whose bit is not set stay out of the shuffle that follows.
     """
-    place = F.pmod(F.xxhash64("doc"), F.lit(64 * FILTER_WORDS))
+    place = F.pmod(F.xxhash64("row"), F.lit(64 * FILTER_WORDS))
     at = {"word": F.shiftright(place, 6), "bit": place.bitwiseAND(63).cast("int")}
-    table = families.select(F.col("node").alias("doc")).withColumns(at).groupBy("word").agg(
+    table = families.select(F.col("node").alias("row")).withColumns(at).groupBy("word").agg(
         F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    return texts.withColumns(at).join(F.broadcast(table), "word").where(F.getbit("bits", F.col("bit")) == 1).select("doc", "text")
+    return texts.withColumns(at).join(F.broadcast(table), "word").where(F.getbit("bits", F.col("bit")) == 1).select("row", "text")
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose shingle sets overlap by 75 % and more.
+def _row_key(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """Tells rows apart that share an id or have none."""
+    return F.xxhash64(order_key(docs[doc_id]), docs[text].cast("binary"))
 
-    Returns, per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    id reachable over links, its own included) and ``kept`` (whether it is that
-    one).  Letters A-Z compare as lower case.  A text of fewer than five words is
-    one shingle; NULL and blank texts have none and link with nothing.  Rows that
-    share an id count as one document that has the links of all its texts; a NULL
-    id counts as the smallest.
-    """
+
+def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``near_duplicate_groups`` with the key of each row."""
     ship_package(docs.sparkSession)
-    texts = docs.select(order_key(docs[doc_id]).alias("doc"), docs[text].cast("binary").alias("text"))
+    texts = docs.select(order_key(docs[doc_id]).alias("doc"), _row_key(docs, doc_id, text).alias("row"), docs[text].cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(_signatures, _SIGNED), "signatures")
-    # One node per distinct text; equal texts have equal signatures.
+    # One node per distinct text, named by the key of its first row; equal texts have equal signatures.
     nodes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc").alias("node"), F.first("bands").alias("bands"), F.first("planes").alias("planes")), "distinct-texts")
+        F.min(F.struct("doc", "row")).alias("first"), F.first("bands").alias("bands"), F.first("planes").alias("planes")).select(
+        "digest", F.col("first.row").alias("node"), "first", "bands", "planes"), "distinct-texts")
 
     families = components(alike_pairs(nodes))
 
@@ -238,18 +236,39 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.transform(others, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own)))
     members = families.join(blocks, "component").select("component", "node", F.explode(groups).alias("pair"))
     texts = _likely_members(texts, families)
-    links = (members.join(texts, members.node == texts.doc).select("component", "pair", "node", "text").where("text is not null")
+    links = (members.join(texts, members.node == texts.row).select("component", "pair", "node", "text").where("text is not null")
              .repartition("component", "pair").sortWithinPartitions("component", "pair")
              .mapInArrow(_confirmed, "a long, b long"))
     linked = components(links)
+    # A group is named by its smallest id, and its first row is the one to keep.
+    linked = linked.join(nodes.select("node", "first"), "node")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    linked = linked.join(heads, "component").select("node", "head")
 
-    rows = signed.select("doc", "digest", "n_shingles").join(nodes.select("digest", "node"), "digest", "left").join(linked, "node", "left")
+    rows = signed.select("doc", "row", "digest", "n_shingles").join(nodes.select("digest", "node", "first"), "digest", "left").join(linked, "node", "left")
     back = lambda c: F.nullif(c, F.lit(-(2**63)))
-    component = F.coalesce("component", "node", "doc")
-    return rows.select(back(F.col("doc")).alias("doc_id"), "n_shingles", back(component).alias("component_id"), (F.col("doc") == component).alias("kept"))
+    rows = rows.withColumn("head", F.coalesce("head", "first", F.struct("doc", "row")))
+    return rows.select(back(F.col("doc")).alias("doc_id"), "n_shingles", back(F.col("head.doc")).alias("component_id"),
+                       (F.col("row") == F.col("head.row")).alias("kept"), "row")
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents whose shingle sets overlap by 75 % and more.
+
+    Returns, per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
+    id reachable over links, its own included) and ``kept`` (whether it is the
+    group's first row, by id).  Letters A-Z compare as lower case.  A text of fewer
+    than five words is one shingle; NULL and blank texts have none and link with
+    nothing.  Rows are told apart by id and text, so different texts that share an
+    id, or have none, are documents of their own.  A NULL id counts as the smallest.
+    """
+    return _grouped(docs, doc_id, text).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the row with the smallest id of each group; of rows that share an id, one."""
-    kept = near_duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept.kept_id), "left_semi").dropDuplicates([doc_id])
+    """Keep the first row of each group; of rows that repeat both id and text, one."""
+    key = "row of near duplicates"  # free of the table's own names
+    kept = _grouped(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("row").alias("kept_row"))
+    keyed = docs.withColumn(key, _row_key(docs, doc_id, text))
+    same = keyed[doc_id].eqNullSafe(kept.kept_id) & (keyed[key] == kept.kept_row)
+    return keyed.join(kept, same, "left_semi").dropDuplicates([doc_id, key]).drop(key)

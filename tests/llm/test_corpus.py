@@ -80,6 +80,13 @@ def test_near_copies_meet_in_a_bucket_of_unlike_documents(spark, monkeypatch, pa
     assert {(r.node, r.component) for r in components(pairs).collect()} == {(i, i % 20) for i in range(40)}
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    text = lambda i: " ".join(f"t{i}w{j}" for j in range(30))
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (5, text(3)), (5, text(4)), (6, text(4)), (7, text(4) + " end"), (8, text(5)), (8, text(5))]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, text(1)), (0, text(2)), (5, text(3)), (5, text(4)), (8, text(5))]
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(quality.measure_texts(docs)).collect()}
     for d, t, *_ in texts:
