@@ -3,8 +3,8 @@
 What is usual differs between languages and sources: a forum has shorter words
 and more symbols than a book.  So each (language, source) group gets its own
 bounds, read from mergeable quantile sketches of its texts, and the texts are
-then joined with the bounds of their group.  Groups too small to tell use the
-merged sketch of their language.  Everything is made of built-in functions.
+then joined with the bounds of their group.  The fewer texts a group has, the more
+the merged sketch of its language counts.  Everything is made of built-in functions.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ REPEATED_PERCENT = 50
 # group than SPREADS times that half's width plus the slack given here.
 SPREADS = 4.0
 MEASURES = {"word_length": 1.0, "symbol_share": 0.05, "dup_line_share": 0.4}
-# Groups of fewer texts use the bounds of their language.
-LEAST_GROUP = 200
+# The language counts as much as this many texts of the group, so bounds move steadily as a group grows.
+LANGUAGE_WEIGHT = 20
 
 
 def _covered(hashes: Column) -> Column:
@@ -84,10 +84,11 @@ def group_bounds(measured: DataFrame, lang: str, source: str, m: str) -> DataFra
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(shares[k]).alias(k) for k in MEASURES))
     by_lang = sketches.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(k).alias(f"all_{k}") for k in MEASURES))
     both = sketches.join(by_lang, sketches.lang.eqNullSafe(by_lang.of))
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    quantile = F.kll_sketch_get_quantile_double
     bounds = []
     for k, slack in MEASURES.items():
-        sketch = F.when(F.col("n") < LEAST_GROUP, F.col(f"all_{k}")).otherwise(F.col(k))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (own * quantile(k, F.lit(q)) + (1 - own) * quantile(f"all_{k}", F.lit(q)) for q in (0.25, 0.75))
         room = SPREADS * (high - low) + slack
         bounds.append(F.struct((low - room).alias("low"), (high + room).alias("high")).alias(k))
     return both.select(F.col("lang").alias("bound_lang"), F.col("source").alias("bound_source"), F.struct(*bounds).alias("bounds"))

@@ -107,6 +107,15 @@ def test_symbol_junk_is_rejected_and_clean_text_kept(spark):
     assert all(r.quality.kept == bool(r.doc_id % 10) for r in judged.collect())
 
 
+@pytest.mark.parametrize("size", [100, 199, 200])
+def test_small_source_unlike_its_language_is_kept(spark, size):
+    rng = random.Random(4)
+    text = lambda marks: " ".join("".join(rng.choices("abcde", k=6)) + "#" * (i < marks) for i in range(80))
+    rows = [(i, text(0), "en", "prose") for i in range(1000)] + [(i, text(rng.randint(50, 58)), "en", "code") for i in range(size)]
+    judged = quality.judge_quality(quality.measure_texts(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")))
+    assert judged.where("not quality.kept").count() == 0
+
+
 def test_mix_reaches_targets(docs, texts):
     rows = mixing.mix_sources(docs, shards=4, blocks_per_shard=8).collect()
     assert sorted(rows) == sorted(mixing.mix_sources(docs, shards=4, blocks_per_shard=8).collect())
