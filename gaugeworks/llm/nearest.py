@@ -6,7 +6,8 @@ its own nearest pivots and ranks what it meets by the footrule distance between
 the two orders.  What is close by that measure is ranked again by true distance.
 
 How close is close enough is set per query: the footrule distance within which
-``RERANK`` of a fixed sample of vectors lies.  So nothing is cut by number, equal
+``RERANK`` of a fixed sample of vectors lies, and at least k of them besides the
+query.  So nothing is cut by number, equal
 vectors always stay together, and large files are split into parts that separate
 tasks search.
 """
@@ -64,7 +65,8 @@ def _closest(queries: pa.Table, vectors: pa.Table, file: int, pivots: np.ndarray
     found = []
     for lo in range(0, len(q), CHUNK):
         own = q_place[lo:lo + CHUNK]
-        radius = np.quantile(_footrule(own, s_place), RERANK, axis=1)
+        apart = np.sort(_footrule(own, s_place), axis=1)
+        radius = np.maximum(np.quantile(apart, RERANK, axis=1), apart[:, k] if k < len(sample) else np.inf)
         # A pair that meets in several files is compared in the query's nearest of them.
         nearer = (own < own[:, file, None]).astype(np.float32) @ posted.T
         close = (_footrule(own, v_place) <= radius[:, None]) & (nearer == 0) & (q_id[lo:lo + CHUNK, None] != v_id)

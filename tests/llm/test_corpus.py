@@ -177,6 +177,14 @@ def test_nearest_neighbours(spark):
     assert got[0] == list(range(100, 110)) and hits >= 0.9 * 300 and len(got) == 30
 
 
+@pytest.mark.parametrize("size", [5, 12, 24])
+def test_small_tables_fill_all_ranks(spark, size):
+    x = np.random.default_rng(size).normal(size=(size, 8))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in nearest.nearest_neighbours(df, F.lit(True)).collect())
+    assert found == {i: min(10, size - 1) for i in range(size)}
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://example.org/{i}", "<p>" + "x" * (i % 7) * 50) for i in range(200)] + [(200, None, None), (201, "u", "")]
     files = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2))
