@@ -110,9 +110,9 @@ def _alike(nodes: np.ndarray, planes: np.ndarray, apart: np.ndarray) -> tuple[np
             continue
         differ = stock_planes ^ planes[i]
         near = stock[np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) <= most]
-        others = np.unique(label[near])
-        if (others != own).any():
-            label[np.isin(label, others)] = own
+        joined = np.unique(np.append(label[near], own))
+        # The smallest stands for the family, so most of a family's buckets return the same pairs.
+        label[np.isin(label, joined)] = joined[0]
     return nodes, nodes[label]
 
 
