@@ -9,12 +9,14 @@ from gaugeworks.llm.languages import fit_languages, held_out, identify_language
 from gaugeworks.llm.mixing import mix_sources
 from gaugeworks.llm.near_duplicates import near_duplicate_groups
 from gaugeworks.llm.nearest import nearest_neighbours
+from gaugeworks.llm.ngram_join import joined_documents
 from gaugeworks.llm.packing import default_vocabulary, pack_by_length, token_counter
 from gaugeworks.llm.passages import cut_repeated_passages
 from gaugeworks.llm.pii import KINDS, find_personal_data, span_text
 from gaugeworks.llm.quality import judge_quality, measure_texts
 from gaugeworks.llm.storage import stored
 from gaugeworks.llm.warc import read_archives, write_archives
+from gaugeworks.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,13 @@ def length_batches(spark: SparkSession, folder: str, vocabulary: str | None = No
     docs = table(spark, folder, "documents")
     count = token_counter(spark, vocabulary or default_vocabulary())
     return pack_by_length(stored(docs.select("doc_id", count("text").alias("n_tokens")), "token-counts"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the four directions of largest variance."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share nearly all of their four-word n-grams."""
+    return joined_documents(table(spark, folder, "documents"))
