@@ -104,14 +104,22 @@ DIGIT_WORDS = {
 }
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|point|punto)"
+# Endings that make "at ... dot ..." an address without any brackets.
+SPOKEN_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "dev", "app", "ai", "eu", "uk", "de", "fr", "es", "pt", "br",
+                  "ch", "nl", "pl", "ru", "jp", "cn", "ca", "au", "mx", "ar")
 _HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 _LABEL = "[a-z0-9-]++"
-_HIDDEN_DOT = rf"(?: {_DOT} | {{0,2}}[\[({{<] {{0,2}}(?:{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}})"
+_HIDDEN_DOT = rf"(?: {{0,2}}[\[({{<] {{0,2}}(?:{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}})"
 _BRACKETED = re.compile(rf"[\[({{<] {{0,2}}(?:(at|@)|{_DOT}|\.) {{0,2}}[\])}}>] {{0,2}}")
 # A domain with a disguised dot; without one, "look at example.org" would be an address.
-_SPOKEN_AT = re.compile(rf" at (?={_LABEL}(?:\.{_LABEL})*+{_HIDDEN_DOT}[a-z0-9])")
-_SPOKEN_DOT = re.compile(rf" {_DOT} (?=[a-z0-9])")
-_SPOKEN_DIGITS = re.compile(rf"\b(?:(?:plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b|plus (?=[0-9]))")
+# A spoken dot needs a known ending behind it, as in "at the red dot on the wall" it is a dot.
+_SPOKEN_AT = re.compile(rf" at (?={_LABEL}(?:(?:\.| dot ){_LABEL})*?(?:{_HIDDEN_DOT}[a-z0-9]| dot (?:{'|'.join(SPOKEN_ENDINGS)})\b))")
+_SPOKEN_DOT = re.compile(r" dot (?=[a-z0-9])")
+# "Point" and its like are common words, so they count between digits alone.
+_SPOKEN_POINT = re.compile(rf" (?:punkt|point|punto) (?=[0-9]|{_DIGIT}\b)")
+_ENDS_IN_DIGIT = re.compile(rf"(?:[0-9]|\b{_DIGIT})$")
+# After a digit, "plus" adds.
+_SPOKEN_DIGITS = re.compile(rf"\b(?:(?:(?<![0-9] )plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b|(?<![0-9] )plus (?=[0-9]))")
 _WORD = re.compile(r"[^ -]+")
 
 
@@ -123,6 +131,7 @@ def _rewrites(text: str, digit_words: bool) -> list[tuple[int, int, str]]:
         found.append((m.start() - len(before) + len(before.rstrip(" ")), m.end(), "@" if m[1] else "."))
     found += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(text)]
     found += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(text)]
+    found += [(*m.span(), ".") for m in _SPOKEN_POINT.finditer(text) if _ENDS_IN_DIGIT.search(text, max(0, m.start() - 8), m.start())]
     for m in _SPOKEN_DIGITS.finditer(text) if digit_words else ():
         found.append((*m.span(), "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in _WORD.findall(m[0]))))
     return sorted(found)
