@@ -28,7 +28,7 @@ WIDTH = 16
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]+")  # and number signs such as ½
 _SPACED = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 _DROPPED = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
@@ -49,6 +49,10 @@ def subwords(text: str) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(32 - BITS)
 
 
+def has_letter(text: str) -> bool:
+    return any(any(map(str.isalpha, m[0])) for m in _LETTERS.finditer(text))
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -99,15 +103,18 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
 
 def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
-    """Train on at most ``per_language`` labelled texts of each language, drawn by a hash of the id.
+    """Train on at most ``per_language`` labelled texts of each language, drawn by a hash of id and text.
 
     Only subword counts of these texts come to the driver.  Without any labelled
     text that has a letter there is no model.
     """
     ship_package(docs.sparkSession)
     labelled = docs.where(docs[lang].isNotNull() & docs[text].rlike(r"\p{L}"))
-    draw = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id))
-    chosen = labelled.select(labelled[lang].alias("lang"), labelled[text].alias("text"), draw.alias("draw")).where(F.col("draw") <= per_language)
+    labelled = labelled.select(labelled[lang].alias("lang"), labelled[text].alias("text"), F.xxhash64(doc_id, text).alias("key"))
+    # Only keys are ranked; the texts of those drawn are read afterwards.
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    drawn = labelled.select("lang", "key").withColumn("draw", draw).where(F.col("draw") <= per_language).select("lang", "key")
+    chosen = labelled.join(F.broadcast(drawn.distinct()), ["lang", "key"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -137,10 +144,12 @@ def identify_language(docs: DataFrame, model: Model | None, text: str = "text",
         for batch in texts:
             rows = []
             for t in batch:
-                if m is None or t is None or not _LETTER.search(t):
+                if m is None or t is None or not has_letter(t):
                     rows.append((UNKNOWN, 0.0, True))
                     continue
-                sure = _softmax(m.scale * (m.scores[subwords(t)].mean(axis=0) + m.bias))
+                counts = np.bincount(subwords(t))
+                bins = np.flatnonzero(counts)
+                sure = _softmax(m.scale * (counts[bins] @ m.scores[bins] / counts.sum() + m.bias))
                 best = int(sure.argmax())
                 rows.append((m.languages[best], float(sure[best]), bool(sure[best] < m.least)))
             yield pd.DataFrame(rows, columns=["lang", "score", "rejected"])
