@@ -91,7 +91,7 @@ def group_bounds(measured: DataFrame, lang: str, source: str, m: str) -> DataFra
         low, high = (own * quantile(k, F.lit(q)) + (1 - own) * quantile(f"all_{k}", F.lit(q)) for q in (0.25, 0.75))
         room = SPREADS * (high - low) + slack
         bounds.append(F.struct((low - room).alias("low"), (high + room).alias("high")).alias(k))
-    return both.select(F.col("lang").alias("bound_lang"), F.col("source").alias("bound_source"), F.struct(*bounds).alias("bounds"))
+    return both.select(F.col("lang").alias("bounds of lang"), F.col("source").alias("bounds of source"), F.struct(*bounds).alias("bounds of measures"))
 
 
 def judge_quality(measured: DataFrame, lang: str = "lang", source: str = "source", measures: str = "measures",
@@ -105,11 +105,11 @@ def judge_quality(measured: DataFrame, lang: str = "lang", source: str = "source
     through.  The measures are read twice, so they should be stored.
     """
     bounds = group_bounds(measured, lang, source, measures)
-    joined = measured.join(bounds, measured[lang].eqNullSafe(bounds.bound_lang) & measured[source].eqNullSafe(bounds.bound_source), "left")
+    joined = measured.join(bounds, measured[lang].eqNullSafe(bounds["bounds of lang"]) & measured[source].eqNullSafe(bounds["bounds of source"]), "left")
     m = measured[measures]
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > REPEATED_PERCENT * m.n_words)
     usual = F.lit(True)
     for k, share in _shares(m).items():
-        usual &= F.coalesce(share.between(joined.bounds[k].low, joined.bounds[k].high), F.lit(True))
+        usual &= F.coalesce(share.between(bounds["bounds of measures"][k].low, bounds["bounds of measures"][k].high), F.lit(True))
     verdict = F.struct(failed.alias("base_failed"), (~failed & usual).alias("kept"))
     return joined.select(*(measured[c] for c in measured.columns if c != into), verdict.alias(into))
