@@ -11,6 +11,8 @@ Everything is made of built-in functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from gaugeworks.llm.words import word_count
 WEIGHTS = (5, 2, 1)
 # Documents of one source are numbered in this many slices, so that no task sorts a whole source.
 SLICES = 4096
+# A shard holds about so many words, or fewer in a mix of less than SHARDS of them.
+SHARD_WORDS, SHARDS = 2**26, 64
 
 
 def source_targets(sizes: DataFrame, share: float, most: float, weights=WEIGHTS) -> DataFrame:
@@ -60,7 +64,8 @@ def deal_blocks(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                share: float = 1.5, most: float = 2.0, shards: int = 64, blocks_per_shard: int = 64, seed: int = 7) -> DataFrame:
+                share: float = 1.5, most: float = 2.0, shards: int | None = None, blocks_per_shard: int = 64, seed: int = 7,
+                carry: str | None = None) -> DataFrame:
     """Say how much of each document the mix takes, and where its copies go.
 
     Returns, per row of ``docs``: ``doc_id``, ``source``, ``size`` in words,
@@ -68,11 +73,17 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     repeats counted, and ``copies``: an array of (shard, place, words), one entry
     for each time the document is taken, where ``place`` orders a shard's
     documents.  Only the last document of a source's last pass may be taken in
-    part.  The same rows and seed give the same mix.  A NULL text has size 0 and
+    part.  With ``carry``, a column of that name holds the whole row.  Without
+    ``shards``, their number follows the size of the mix.  The same rows and seed give
+    the same mix.  A NULL text has size 0 and
     is not taken; NULL is a source of its own; repeated rows are taken one by one.
     """
-    sizes = stored(docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
-                               F.xxhash64(F.lit(seed), docs[doc_id], docs[text]).alias("draw")), "mix-sizes")
+    measured = [docs[doc_id].alias("doc_id"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
+                F.xxhash64(F.lit(seed), docs[doc_id], docs[text]).alias("draw")]
+    sizes = stored(docs.select(*measured), "mix-sizes")
+    if shards is None:
+        words = share * (sizes.agg(F.sum("size")).first()[0] or 0)
+        shards = max(SHARDS, 2 ** math.ceil(math.log2(words / SHARD_WORDS + 1)))
     targets = source_targets(sizes, share, most)
     words_per_block = F.greatest(F.ceil(F.sum("target").over(Window.partitionBy()) / (shards * blocks_per_shard)), F.lit(1))
     targets = stored(targets.withColumn("block_words", words_per_block), "mix-targets")
@@ -82,7 +93,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
         F.transform(F.array_sort(F.collect_list(F.struct("block", "shard"))), lambda b: b.shard).alias("shard_of"))
 
     # Where each document lies in its source: slices add up first, then documents within a slice.
-    sliced = sizes.withColumn("slice", F.pmod("draw", F.lit(SLICES)))
+    held = docs.select(*measured, F.struct(*(docs[c] for c in docs.columns)).alias(carry)) if carry else sizes
+    sliced = held.withColumn("slice", F.pmod("draw", F.lit(SLICES)))
     slices = sliced.groupBy(F.col("source").alias("of"), F.col("slice").alias("slice_no")).agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("of").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("slice_from", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
@@ -101,15 +113,14 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     passes = F.sequence(F.lit(0), F.ceil(F.lit(most)).cast("int") - 1)
     copies = F.filter(F.transform(passes, copy), lambda c: c.words > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c.words)
-    return rows.withColumn("copies", copies).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "copies")
+    return rows.withColumn("copies", copies).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "copies", *([carry] if carry else []))
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, one for each time they are taken, shard by shard.
 
-    A text is never cut: a copy taken in part counts if at least half of it is.
-    Ids must be unique.
+    Takes the options of ``mix_sources``.  A text is never cut: a copy taken in part
+    counts if at least half of it is.  Rows travel whole, so ids needn't be unique or set.
     """
-    copies = mix.select(F.col("doc_id").alias("mixed_id"), "size", F.explode("copies").alias("copy")).where(2 * F.col("copy.words") >= F.col("size"))
-    joined = docs.join(copies, docs[doc_id].eqNullSafe(copies.mixed_id))
-    return joined.repartition("copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(*(docs[c] for c in docs.columns))
+    taken = mix_sources(docs, carry="row", **options).select("size", "row", F.explode("copies").alias("copy")).where(2 * F.col("copy.words") >= F.col("size"))
+    return taken.repartition("copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(*(F.col("row")[c].alias(c) for c in docs.columns))
