@@ -9,10 +9,9 @@ count of bits, from which chance agreement is subtracted.
 Texts that are equal word for word are one node from the start.  All documents
 of a band's bucket are compared with its first one, and those unlike it with the
 whole bucket.  Candidates with enough estimated similarity join into families,
-and within a family the links are confirmed on the full sets.  A family of
-thousands is split into blocks, and every pair of blocks is compared, so no link
-is lost and no task holds more than two blocks.  Pairs are never written out:
-each comparison returns one row per document.
+and within a family the links are confirmed on the full sets, in blocks if it has
+thousands of members.  Pairs are never written out: each comparison returns one row
+per document at most.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.families import join_groups, linked_groups
 from gaugeworks.llm.graph import components
 from gaugeworks.llm.storage import stored
 from gaugeworks.llm.words import Vocabulary, mixed, order_key, text_chunks, window_hashes
@@ -41,10 +41,8 @@ BANDS = HASHES // BAND_ROWS  # a pair at 75 % shares no band once in a million
 # with room for the estimate's standard error of 0.03 to 0.04, and both are in its family.
 FAMILY_SIMILARITY, SETTLED = 0.5, 0.9
 PAIR_SIMILARITY = 0.6  # enough for two documents compared directly
-BLOCK = 1024
 PART = 8192  # documents of a bucket on either side of one comparison
-FILTER_WORDS = 2**18  # 64-bit words of the table that tells family members' texts from others
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 
 _seeds = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 _FACTOR = (_seeds[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -161,10 +159,9 @@ def alike_pairs(nodes: DataFrame) -> DataFrame:
     return alike.union(_alike_in_buckets(compared))
 
 
-def _linked(nodes: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
-    """The smallest node that each node reaches by confirmed links within the group."""
-    order = np.argsort(nodes, kind="stable")
-    nodes, sets = nodes[order], shingle_sets([texts[i] for i in order])
+def join_by_overlap(texts: list[bytes], groups: np.ndarray, asks: np.ndarray) -> None:
+    """Join the groups of texts whose full sets overlap enough; all pairs are compared at once."""
+    sets = shingle_sets([t.lower().split() for t in texts])
     sizes = np.array([len(s) for s in sets])
     of = np.repeat(np.arange(len(sets)), sizes)
     _, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -180,36 +177,9 @@ def _linked(nodes: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
         has = np.zeros((len(sets), min(width, int(which[-1]) + 1 - lo)), np.float32)
         has[of[a:b], which[a:b] - lo] = 1
         common += has @ has.T
-    links = (100 + LINK_PERCENT) * common.astype(np.float64) >= LINK_PERCENT * (sizes[:, None] + sizes)
-    np.fill_diagonal(links, True)
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(links, label, len(label)).min(axis=1)
-        new = new[new]
-        if (new == label).all():
-            return np.stack([nodes, nodes[label]])
-        label = new
-
-
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((f, p, n, t.as_py()) for b in batches for f, p, n, t in zip(*(c.to_pylist() for c in b.columns[:3]), b.column(3)))
-    for _, group in groupby(rows, itemgetter(0, 1)):
-        _, _, nodes, texts = zip(*group)
-        a, b = _linked(np.array(nodes, np.int64), [t.lower().split() for t in texts])
-        yield pa.RecordBatch.from_arrays([a[a != b], b[a != b]], ["a", "b"])
-
-
-def _likely_members(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """The texts of all family members, and few others.
-
-    The members' hashes set bits in a table of fixed size, which every task
-    gets; texts whose bit is not set stay out of the shuffle that follows.
-    """
-    place = F.pmod(F.xxhash64("row"), F.lit(64 * FILTER_WORDS))
-    at = {"word": F.shiftright(place, 6), "bit": place.bitwiseAND(63).cast("int")}
-    table = families.select(F.col("node").alias("row")).withColumns(at).groupBy("word").agg(
-        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    return texts.withColumns(at).join(F.broadcast(table), "word").where(F.getbit("bits", F.col("bit")) == 1).select("row", "text")
+    links = (100 + LINK_PERCENT) * common >= LINK_PERCENT * (sizes[:, None] + sizes)
+    for row in links:
+        join_groups(groups, row)
 
 
 def _row_key(docs: DataFrame, doc_id: str, text: str) -> Column:
@@ -229,17 +199,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     families = components(alike_pairs(nodes))
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != own)
-    groups = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.transform(others, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own)))
-    members = families.join(blocks, "component").select("component", "node", F.explode(groups).alias("pair"))
-    texts = _likely_members(texts, families)
-    links = (members.join(texts, members.node == texts.row).select("component", "pair", "node", "text").where("text is not null")
-             .repartition("component", "pair").sortWithinPartitions("component", "pair")
-             .mapInArrow(_confirmed, "a long, b long"))
-    linked = components(links)
+    sizes = signed.groupBy("row").agg(F.first("n_shingles").alias("n_shingles"))
+    members = families.select("node", F.col("node").alias("row"), F.col("component").alias("family")).join(sizes, "row")
+    linked = linked_groups(members, texts.select("row", "text"), join_by_overlap)
     # A group is named by its smallest id, and its first row is the one to keep.
     linked = linked.join(nodes.select("node", "first"), "node")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))

@@ -29,7 +29,7 @@ from gaugeworks.session import ship_package
 
 NGRAM = 4
 LINK_PERCENT = 85
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 LARGEST_SET = 2**31
 
 

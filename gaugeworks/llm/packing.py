@@ -28,7 +28,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _SPACE = "\t-\r \x85\xa0  -     　"
 # No piece crosses these parts, so a part's tokens do not depend on its surroundings.
 _PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 ROWS_PER_SLICE = 100_000
 
 

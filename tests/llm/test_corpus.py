@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import chat, mixing, near_duplicates, nearest, packing, passages, pii, quality, warc
+from gaugeworks.llm import chat, families, mixing, near_duplicates, nearest, packing, passages, pii, quality, warc
 from gaugeworks.llm.graph import components
 from gaugeworks.llm.languages import UNKNOWN, fit_languages, identify_language
 
@@ -57,9 +57,9 @@ def test_repeated_passages(docs, texts):
         assert tuple(got[d]) == (" ".join(x for i, x in enumerate(w) if i not in gone), len(w), len(gone))
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+@pytest.mark.parametrize("block", [families.BLOCK, 3])
 def test_near_duplicate_groups(docs, texts, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(families, "BLOCK", block)
     sets, group = {d: shingles(t) for d, t, *_ in texts}, {d: d for d, *_ in texts}
     for a in sets:
         for b in range(a):
@@ -248,3 +248,64 @@ def test_empty_tables(spark, docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest.nearest_neighbours(vectors, F.lit(True)).count() == 0
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "He arrived at some point in June", "bought at the point of sale", "She looked at the red dot on the wall", "it stood at one dot in the map",
+    "5 plus 20 000 000 000 is more", "meet at noon. Dot is my cat", "im Punkt der Sache", "un punto de vista"])
+def test_ordinary_prose_stays(text):
+    assert pii.all_spans(text) == ([], [])
+
+
+@pytest.mark.parametrize("text", ["ann at example dot com", "ann at mail dot example dot org", "eins null punkt null punkt null punkt eins"])
+def test_spoken_identifiers_are_whole(text):
+    assert [(a, b) for a, _, b in pii.all_spans(text)[1]] == [(0, len(text))]
+
+
+def test_plain_spans_follow_the_patterns():
+    """Random made-up texts, against the patterns as they are read."""
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def right(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        return (kind == 0 or kind == 1 and all(int(p) <= 255 for p in found.split("."))
+                or kind == 2 and 12 <= len(digits) <= 19 and pii.passes_luhn(digits) or kind == 3 and 9 <= len(digits) <= 15)
+
+    rng = random.Random(9)
+    for letters in ("a@.-1", "0123.", "41 -", "+1 ().2-") * 500:
+        text = "".join(rng.choices(letters + "b ", k=60))
+        want = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if right(k, m[0]))
+        assert pii.plain_spans(text) == want
+
+
+def test_signs_for_numbers_are_no_letters(spark):
+    model = fit_languages(spark.createDataFrame([(i, "some words", "en") for i in range(9)], "doc_id long, text string, lang string"))
+    found = identify_language(spark.createDataFrame([("½ ² Ⅷ",), ("½ a",)], "text string"), model).collect()
+    assert [r.language.lang for r in found] == [UNKNOWN, "en"]
+
+
+def test_mix_holds_rows_without_an_id_and_repeated_ones(spark):
+    rows = [(None, f"text {i} of ten", "s", 1) for i in range(10)] + [(5, "again and again", "s", 2)] * 10
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
+    mixed = mixing.mixed_documents(docs)
+    times = Counter(map(tuple, mixed.collect()))
+    assert mixed.columns == docs.columns and max(times[r] for r in rows[:10]) <= 2 and times[rows[-1]] <= 20
+    assert 28 <= sum(times.values()) <= 32  # one and a half times 20 texts
+
+
+def test_columns_with_clashing_names(spark, docs):
+    clash = docs.withColumns({"bounds": F.lit(1), "copy": F.lit(2), "n_tokens": F.lit(3)})
+    assert quality.judge_quality(quality.measure_texts(clash)).where("bounds = 1").count() == docs.count()
+    assert set(mixing.mixed_documents(clash).columns) == set(clash.columns)
+
+
+def test_pipeline(spark, odd):
+    import corpus_pipeline
+
+    packed = corpus_pipeline.run(spark, odd)
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    rows = packed.collect()
+    assert set(docs.columns) < set(packed.columns) and {r.doc_id for r in rows} <= {r.doc_id for r in docs.select("doc_id").collect()}
+    assert max(Counter((r.doc_id, r.text) for r in rows).values()) <= 2
+    assert all((r.batch is None) == (not r.n_tokens) for r in rows)
+    assert not any("@example" in (r.text or "") and pii.plain_spans(r.text) for r in rows)

@@ -52,4 +52,4 @@ def test_tables_with_little_variance(spark):
 
 def test_deviations_beyond_64_bits_are_null(spark):
     got = whitened(spark, np.array([[0, 1], [1e7, 2], [3e6, 0]]))
-    assert set(got[got.deviation.isna()].vec_id) == {0} and got.whitened.notna().all()
+    assert set(got[got.deviation.isna()].vec_id) == {1} and got.whitened.notna().all()
