@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.mixing import mix_sources, mixed_documents
+from gaugeworks.llm.mixing import mixed_documents
 from gaugeworks.llm.near_duplicates import drop_near_duplicates
 from gaugeworks.llm.packing import default_vocabulary, pack_by_length, token_counter
 from gaugeworks.llm.pii import mask_personal_data
@@ -36,17 +36,14 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out sources to their target weights and shuffle them over shards."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Group documents of like length into batches; ``place`` tells copies of a document apart.
-
-    Tokens are counted twice, which costs less than storing the texts again.
-    """
+    """Group documents of like length into batches; ``place`` tells copies of a document apart."""
     count = token_counter(spark, default_vocabulary())
-    counted = docs.select("*", count("text").alias("n_tokens"), F.monotonically_increasing_id().alias("place"))
-    return pack_by_length(counted, key="place")
+    counted = docs.withColumns({"n_tokens": count("text"), "place": F.monotonically_increasing_id()})
+    return pack_by_length(stored(counted, "token-counts"), key="place")
 
 
 STAGES = [
