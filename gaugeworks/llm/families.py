@@ -91,7 +91,8 @@ def linked_groups(members: DataFrame, texts: DataFrame, compare: Compare) -> Dat
     """
     pivots = F.array_distinct(F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).node for i in range(PIVOTS))))
     families = members.groupBy("family").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parts"), pivots.alias("pivots"))
-    members = stored(members.join(likely_members(texts, members), "row").join(families, "family"), "family-texts")
+    members = members.join(families, "family")  # before the texts, as one family may hold most of them
+    members = stored(members.join(likely_members(texts, members), "row"), "family-texts")
     blocks = F.when(F.array_contains("pivots", F.col("node")), _every("parts")).otherwise(F.array(_own("parts")))
     near = stored(_links(members.select("family", F.explode(blocks).alias("part"), F.lit(0).alias("asking_part"), "node",
                                         F.col("node").alias("grouped"), F.lit(True).alias("asks"), "text"), compare), "block-links")
@@ -106,7 +107,7 @@ def linked_groups(members: DataFrame, texts: DataFrame, compare: Compare) -> Dat
     split = stored(split.select("family", "main", F.least("most_parts", F.greatest(F.lit(1), F.col("apart"))).cast("int").alias("asking_parts")), "split-families")
     if split.isEmpty():
         return first
-    grouped = grouped.select("node", "grouped").join(members, "node").join(split, "family")
+    grouped = grouped.select("family", "node", "grouped").join(split, "family").join(members.select("node", "parts", "text"), "node")
     asked = F.transform(_every("asking_parts"), lambda i: F.struct(_own("parts").alias("part"), i.alias("asking_part"), F.lit(False).alias("asks")))
     asking = F.transform(_every("parts"), lambda i: F.struct(i.alias("part"), _own("asking_parts").alias("asking_part"), F.lit(True).alias("asks")))
     sides = F.when(F.col("grouped") == F.col("main"), asked).otherwise(F.concat(asked, asking))

@@ -26,3 +26,16 @@ def components(edges: DataFrame) -> DataFrame:
         labels = stored(hooked.join(ahead, hooked.next == ahead.via).select(
             "node", "component", (F.col("component") != F.col("old")).alias("changed")), "labels")
     return labels.select("node", "component")
+
+
+def thinned(pairs: DataFrame) -> DataFrame:
+    """Fewer edges (a, b) that connect the same nodes.
+
+    Each ``a`` keeps its smallest ``b``, with which its others are joined in its stead.
+    So members of a group that know the same few nodes add one edge each.  An ``a``
+    should have few partners; a ``b`` may have any number.
+    """
+    known = pairs.groupBy("a").agg(F.collect_set("b").alias("known"))
+    first = F.array_min("known")
+    edges = F.transform("known", lambda b: F.struct(F.when(b == first, F.col("a")).otherwise(b).alias("a"), first.alias("b")))
+    return known.select(F.explode(edges).alias("edge")).select("edge.a", "edge.b").distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.families import join_groups, linked_groups
-from gaugeworks.llm.graph import components
+from gaugeworks.llm.graph import components, thinned
 from gaugeworks.llm.storage import stored
 from gaugeworks.llm.words import Vocabulary, mixed, order_key, text_chunks, window_hashes
 from gaugeworks.session import ship_package
@@ -197,7 +197,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.min(F.struct("doc", "row")).alias("first"), F.first("bands").alias("bands"), F.first("planes").alias("planes")).select(
         "digest", F.col("first.row").alias("node"), "first", "bands", "planes"), "distinct-texts")
 
-    families = components(alike_pairs(nodes))
+    families = components(thinned(alike_pairs(nodes)))
 
     sizes = signed.groupBy("row").agg(F.first("n_shingles").alias("n_shingles"))
     members = families.select("node", F.col("node").alias("row"), F.col("component").alias("family")).join(sizes, "row")

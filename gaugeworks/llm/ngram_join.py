@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.families import join_groups, linked_groups
-from gaugeworks.llm.graph import components
+from gaugeworks.llm.graph import components, thinned
 from gaugeworks.llm.storage import stored
 from gaugeworks.llm.words import Vocabulary, mixed, order_key, text_chunks, window_hashes
 from gaugeworks.session import ship_package
@@ -206,7 +206,7 @@ def joined_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     entries = posted.where("node is not null").select("node", F.explode("postings").alias("posting"))
     shared = entries.groupBy("posting").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     candidates = entries.join(shared.select("posting", "first"), "posting").where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    families = components(candidates.distinct())
+    families = components(thinned(candidates))
     members = posted.join(families, "node").groupBy("node", F.col("component").alias("family")).agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
     groups = linked_groups(members, texts.select("row", "text"), join_by_tree)
