@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.schema import AUDIT_FIELDS, LANDING_COLUMNS, READING_FIELDS
+from gaugeworks.schema import AUDIT_FIELDS, LANDING_COLUMNS, LANDING_SCHEMA, READING_FIELDS
+from gaugeworks.sinks.days import day_of, read_days, write_days
 
 MERGE_KEY = ["idIntegracao", "tag", "codVar", "data"]
 
@@ -74,6 +77,16 @@ def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*LANDING_COLUMNS).unionByName(best.select(*LANDING_COLUMNS)).unionByName(unkeyed_new)
 
 
+def merge_into_days(batch: DataFrame, root: str) -> None:
+    """Merge a batch into readings stored by day in ``root``, writing only the days it touches.
+
+    A reading's time is part of its key, so all that a batch can replace lies in the batch's own days.
+    """
+    days = batch.select(day_of("data").alias("dia")).distinct()
+    touched = read_days(batch.sparkSession, root, LANDING_SCHEMA, days).drop("dia")
+    write_days(upsert_readings(touched, batch).withColumn("dia", day_of("data")), root, f"merge-{uuid.uuid4().hex}")
+
+
 def ingest_batch_audit(readings: DataFrame, hours: float = 48.0) -> DataFrame:
     """Per ingestion batch (``data_coleta``, ``processamento_timestamp``, both
     constant within a batch): rows, distinct readings, repeated copies,

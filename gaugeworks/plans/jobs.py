@@ -14,6 +14,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.operators import answers as AN
+from gaugeworks.operators import history as H
+from gaugeworks.operators import metering as M
 from gaugeworks.operators import payloads as P
 from gaugeworks.operators import normalize as N
 from gaugeworks.operators import dedup as D
@@ -25,11 +28,15 @@ from gaugeworks.operators import stats as S
 from gaugeworks.operators import patterns as PT
 from gaugeworks.operators import reports as RP
 from gaugeworks.operators import robust as RB
-from gaugeworks.operators.landing import land_payloads
+from gaugeworks.operators.landing import land_payloads, parsed_records
+from gaugeworks.operators.landing import landing_audit as audit_landing
+from gaugeworks.plans import daily_stats as DS
+from gaugeworks.plans import ingest as IN
 from gaugeworks.plans import runs as RUNS
 from gaugeworks.schema import LANDING_SCHEMA
 from gaugeworks.session import fresh_dir
 from gaugeworks.sinks import catalog as C
+from gaugeworks.sinks import days as DAYS
 from gaugeworks.sinks import files as FS
 from gaugeworks.sources import csv_snapshots as CS
 from gaugeworks.sources import tables
@@ -235,6 +242,25 @@ def land_history_payloads(
     return RUNS.append_batch(spark, rows, quarantine, spec or landing_spec(folder), run_ts, out_dir)
 
 
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every stored response and its records."""
+    return audit_landing(tables.payloads(spark, folder))
+
+
+def monthly_landing_backfill(spark: SparkSession, folder: str, spec_id: int = 7, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    """Land the stored responses in monthly runs, into one table with the specification's
+    partitions; returns the receipts.  Rejected responses are kept below ``root``."""
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    return IN.monthly_backfill(spark, tables.payloads(spark, folder), root or fresh_dir(spark, "backfill"), run_ts, tuple(spec.partition_by))
+
+
+def validated_landing(spark: SparkSession, folder: str, spec_id: int = 6, out_dir: str | None = None) -> DataFrame:
+    """Land the readings that have all values their table requires, in a new table, and return the others."""
+    spec = C.load_spec(tables.table_specs(spark, folder), spec_id)
+    spec.table_name = f"{spec.table_name}_{uuid.uuid4().hex[:8]}"
+    return RUNS.land_complete(spark, tables.readings(spark, folder), spec, out_dir)
+
+
 def audit_stamp(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     readings = tables.readings(spark, folder)
     return N.landing_frame(readings, run_ts)
@@ -270,6 +296,16 @@ def integration_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return R.integration_daily_coverage(tables.readings(spark, folder))
 
 
+def flow_counter_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and day, the volume counted beside the volume its flow implies."""
+    return M.flow_counter_check(tables.corrector_readings(spark, folder))
+
+
+def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume of each meter, without holes."""
+    return M.hourly_load_profile(tables.corrector_readings(spark, folder))
+
+
 # -- distributions --------------------------------------------------------------
 
 def value_boxplot(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,16 +339,42 @@ def ingest_batch_audit(spark: SparkSession, folder: str, hours: float = 48.0) ->
     return D.ingest_batch_audit(tables.readings(spark, folder), hours)
 
 
-def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, table: str | None = None) -> DataFrame:
-    """Merge the landed payload batch into a landing table and return the
-    table after the merge.  Without ``table`` a new table holding the stored
-    readings is created first and merged into."""
+def upsert_readings(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    """Merge the stored responses' readings into a table kept by day at ``root`` and
+    return the table afterwards.  Without ``root`` a new table of the stored readings
+    is merged into.  Days without a response's reading aren't written."""
+    if root is None:
+        root = fresh_dir(spark, "readings-by-day")
+        DAYS.write_days(tables.readings(spark, folder).withColumn("dia", DAYS.day_of("data")), root, "stored")
+    batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
+    D.merge_into_days(batch, root)
+    return DAYS.read_days(spark, root, LANDING_SCHEMA).drop("dia")
+
+
+def refresh_daily_stats(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, root: str | None = None, name: str = "responses") -> DataFrame:
+    """Bring the daily station statistics kept at ``root`` up to date with the stored
+    responses' readings.  Without ``root`` they are first built from the stored readings."""
+    if root is None:
+        root = fresh_dir(spark, "daily-stats")
+        DS.create(tables.readings(spark, folder), root)
     batch, _quarantine = land_payloads(tables.payloads(spark, folder), run_ts)
-    if table is None:
-        table = C.write_table(spark, tables.readings(spark, folder), "landing", f"readings_{uuid.uuid4().hex[:8]}", "error")
-    merged = D.upsert_readings(spark.table(table), batch)
-    C.replace_table_contents(spark, table, merged)
-    return spark.table(table)
+    DS.refresh(batch, root, name)
+    return DS.read(spark, root)
+
+
+def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every stored request from the landed readings instead of the service."""
+    return AN.answer_requests(tables.requests(spark, folder), tables.readings(spark, folder))
+
+
+def consolidated_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One history from the landed table, the stored responses and the old exports."""
+    readings = tables.readings(spark, folder).withColumn("coletado_em", F.col("data_coleta"))
+    answers = parsed_records(P.first_ok_per_slice(tables.payloads(spark, folder))).where("in_slice").withColumn("coletado_em", F.col("fetched_at"))
+    exports = tables.csv_exports(spark, folder)
+    exported, _rejected = CS.csv_to_landing(exports, None, keep=("export_id",))
+    exported = exported.join(exports.select("export_id", F.col("exported_at").alias("coletado_em")), "export_id")
+    return H.consolidated_history({"tabela": readings, "resposta": answers, "exportacao": exported})
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:

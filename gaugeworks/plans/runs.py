@@ -38,6 +38,23 @@ def append_batch(
     return C.conform_schema(batch, spec.columns)
 
 
+def land_complete(
+    spark: SparkSession, batch: DataFrame, spec: C.TableSpec, out_dir: str | None = None
+) -> DataFrame:
+    """Write the rows that have all required values to their table, and return the others.
+
+    These are kept in ``out_dir`` under ``incomplete``, unchanged, with the names of the
+    values they lack as ``faltando``.  One bad row never stops the rest.  The batch is read
+    once for either part, so it should be stored rows.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'incomplete-rows')}/incomplete"
+    judged = batch.withColumn("faltando", C.missing_required(spec.columns))
+    judged.where(F.size("faltando") > 0).write.parquet(path)
+    C.write_table(spark, judged.where(F.size("faltando") == 0).drop("faltando"), spec.catalog, spec.table_name,
+                  spec.write_mode, spec.merge_schema, spec.partition_by)
+    return spark.read.schema(judged.schema).parquet(path)
+
+
 def packaged_daily_run(
     spark: SparkSession, payloads: DataFrame, spec: C.TableSpec, run_ts: dt.datetime, out_dir: str | None = None
 ) -> tuple[DataFrame, dict]:

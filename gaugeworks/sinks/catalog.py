@@ -103,6 +103,13 @@ def conform_schema(df: DataFrame, spec_cols: list[dict]) -> DataFrame:
     return df.select(*cols)
 
 
+def missing_required(spec_cols: list[dict]) -> Column:
+    """Names of the required columns that a row lacks a value for, in the specification's order."""
+    required = [name for name, _type, nullable in spec_columns(spec_cols) if not nullable]
+    lacking = [F.when(F.col(name).isNull(), F.lit(name)) for name in required]
+    return F.filter(F.array(*lacking).cast("array<string>"), lambda name: name.isNotNull())
+
+
 def ensure_namespace(spark: SparkSession, catalog: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`")
 
@@ -111,11 +118,17 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
 
-def _encode_partitions(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns(
-        {c: F.when(F.col(c) == "", F.lit(BLANK_PARTITION_VALUE)).otherwise(F.col(c)) for c in cols
-         if isinstance(df.schema[c].dataType, T.StringType)}
-    )
+def _text_columns(df: DataFrame, cols) -> list[str]:
+    return [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+
+
+def blanks_as_marker(df: DataFrame, cols) -> DataFrame:
+    """Rows ready to be partitioned by ``cols``."""
+    return df.withColumns({c: F.when(F.col(c) == "", F.lit(BLANK_PARTITION_VALUE)).otherwise(F.col(c)) for c in _text_columns(df, cols)})
+
+
+def blanks_restored(df: DataFrame, cols) -> DataFrame:
+    return df.withColumns({c: F.when(F.col(c) == BLANK_PARTITION_VALUE, F.lit("")).otherwise(F.col(c)) for c in _text_columns(df, cols)})
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -124,11 +137,7 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Rows of a table written here, with blank partition values restored."""
-    df = spark.table(name)
-    parts = partition_columns(spark, name)
-    fixes = {c: F.when(F.col(c) == BLANK_PARTITION_VALUE, F.lit("")).otherwise(F.col(c))
-             for c in parts if isinstance(df.schema[c].dataType, T.StringType)}
-    return df.withColumns(fixes) if fixes else df
+    return blanks_restored(spark.table(name), partition_columns(spark, name))
 
 
 def grow_schema(spark: SparkSession, name: str, batch: DataFrame, may_add: bool = True) -> list[str]:
@@ -172,7 +181,8 @@ def write_table(
     location: str | None = None,
 ) -> str:
     """Write a batch to ``catalog.table``, creating the namespace and the
-    table when missing.  Returns the quoted table name.
+    table when missing.  Returns the quoted table name.  Rows are clustered by
+    partition value; Spark splits a large value by size over several tasks.
 
     * ``append`` adds the batch (appending a batch twice keeps both copies);
     * ``overwrite`` leaves exactly the batch;
@@ -194,17 +204,19 @@ def write_table(
         return name
     parts = partition_columns(spark, name) if exists else list(partition_by or [])
     if not exists:
-        data = _encode_partitions(batch, parts)
+        data = blanks_as_marker(batch, parts)
         path = location or fresh_dir(spark, f"table-{table}")
         if parts:
-            # Rows are clustered by partition value, and Spark splits a large value by size over several tasks.
             data = data.hint("rebalance", *parts)
             data.write.format("parquet").option("path", path).partitionBy(*parts).saveAsTable(name)
         else:
             data.write.format("parquet").option("path", path).saveAsTable(name)
         return name
     grow_schema(spark, name, batch, merge_schema)
-    _encode_partitions(_aligned(spark, name, batch), parts).write.insertInto(name, overwrite=mode == "overwrite")
+    data = blanks_as_marker(_aligned(spark, name, batch), parts)
+    if parts:
+        data = data.hint("rebalance", *parts)
+    data.write.insertInto(name, overwrite=mode == "overwrite")
     return name
 
 
@@ -267,7 +279,7 @@ def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame, loca
     parts = partition_columns(spark, name)
     if parts:  # each partition has a folder of its own, so the rows go in by an overwrite
         staged = _aligned(spark, name, spark.read.schema(rows.schema).parquet(path))
-        _encode_partitions(staged, parts).write.insertInto(name, overwrite=True)
+        blanks_as_marker(staged, parts).write.insertInto(name, overwrite=True)
         return
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name.replace("`", ""))

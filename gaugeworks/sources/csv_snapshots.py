@@ -99,10 +99,11 @@ def csv_scan(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected_per_file(exports, raw)
 
 
-def csv_to_landing(exports: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+def csv_to_landing(exports: DataFrame, run_ts, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Records of stored CSV exports in the landing schema: decimal-written
     codes back to text codes ('70000.0' to '70000'), the interval truncated
-    to INT, and both audit times set to ``run_ts``."""
+    to INT, and both audit times set to ``run_ts``.  ``keep`` names further columns to
+    carry: ``export_id`` or ``line_no``."""
     raw = raw_records(exports)
     ok = raw.where("complete")
     ts = F.lit(run_ts).cast("timestamp")
@@ -120,5 +121,5 @@ def csv_to_landing(exports: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
             cols[f] = F.col(f)
     cols["data_coleta"] = ts
     cols["processamento_timestamp"] = ts
-    rows = ok.select(*[cols[c].alias(c) for c in LANDING_COLUMNS])
+    rows = ok.select(*[cols[c].alias(c) for c in LANDING_COLUMNS], *keep)
     return rows, rejected_per_file(exports, raw)

@@ -10,6 +10,7 @@ REQUESTS = "history_requests"
 PAYLOADS = "history_payloads"
 CSV_EXPORTS = "csv_exports"
 TABLE_SPECS = "table_specs"
+CORRECTORS = "corrector_readings"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -49,3 +50,7 @@ def csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_specs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE_SPECS)
+
+
+def corrector_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, CORRECTORS)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeworks.operators import stats as S
-from gaugeworks.operators.landing import land_payloads
-from gaugeworks.plans.ingest import SLICE, committed_slices, landed_rows
+from gaugeworks.plans.ingest import SLICE, land_unit, landed_rows
 from gaugeworks.schema import READING_FIELDS, SERIES_KEY
 from gaugeworks.streaming.common import (
     latest_version,
@@ -149,22 +148,8 @@ def late_arrivals_stream(stream: DataFrame, root: str, hours: float = 48.0,
 
 def _land_batch(root: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        done = committed_slices(spark, root)
-        fresh = batch if done is None else batch.join(done.select(*SLICE), SLICE, "left_anti")
-        fresh = fresh.persist()
-        try:
-            rows, quarantine = land_payloads(fresh, run_ts)
-            unit = f"b{batch_id:08d}"
-            rows.write.mode("overwrite").parquet(f"{root}/data/unit={unit}")
-            quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/unit={unit}")
-            chosen = fresh.where(F.col("http_status") == 200).select(*SLICE).distinct()
-            chosen.withColumn("unit", F.lit(unit)).write.mode("overwrite").parquet(
-                f"{root}/progress/unit={unit}"
-            )
-        finally:
-            fresh.unpersist()
+        land_unit(batch.sparkSession, batch, root, f"b{batch_id:08d}", run_ts)
 
     return land
 
