@@ -55,7 +55,7 @@ def exploration_report(readings: DataFrame) -> DataFrame:
         "station_variables": (S.station_variables(readings), ["total_registros"], False),
         "daily_summary": (S.daily_summary(readings), ["data_medicao"]),
         "daily_trend": (S.daily_trend(readings), ["dia"]),
-        "value_bands": (S.value_bands(readings), ["faixa_valor"]),
+        "value_bands": (S.value_bands(readings), ["quantidade"], False),
         "value_histogram": (S.value_histogram(readings), ["bin"]),
     }
     cols = [df.select(F.struct(*df.columns)).scalar().alias(name) for name, df in parts.items()]
