@@ -8,6 +8,9 @@ all.  Equal windows have equal minimisers, so they meet in one bucket, where
 sorting finds the repeats.  Repeats within one stretch of input are settled
 before the shuffle: a passage that every document has reaches its bucket once
 per stretch and not once per document.
+
+The number of buckets follows the size of the texts, so that a task's memory
+does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ from gaugeworks.llm.words import Vocabulary, mixed, order_key, text_chunks, wind
 from gaugeworks.session import ship_package
 
 STRETCH_BYTES = 28_000_000
+BUCKET_BYTES = 32_000_000  # text per bucket, before windows are repeated at the edges of runs
 GRAM = 3
+BLOCK = 1 << 20  # windows hashed at once
 
 
 class Runs(NamedTuple):
@@ -40,15 +45,23 @@ class Runs(NamedTuple):
 
     def windows(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each window its run, its place in the run, and where its words begin among all runs' words."""
-        run = np.repeat(np.arange(len(self.n)), self.n)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(self.n) - self.n, self.n)
+        run = np.repeat(np.arange(len(self.n), dtype=np.int32), self.n)
+        place = np.arange(len(run), dtype=np.int32) - (np.cumsum(self.n) - self.n).astype(np.int32)[run]
         words = self.n + window - 1
-        return run, place, place + (np.cumsum(words) - words)[run]
+        return run, place, place + (np.cumsum(words) - words).astype(np.int32)[run]
 
     def pick(self, run: np.ndarray, first: np.ndarray, n: np.ndarray) -> Runs:
         return Runs(self.doc[run], self.text[run], self.start[run] + first, n)
 
 
+def _hashed(codes: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words, worked out block by block to save memory."""
+    out = np.empty(max(len(codes) - width + 1, 0), np.uint64)
+    for lo in range(0, len(out), BLOCK):
+        out[lo:lo + BLOCK] = window_hashes(hashes[codes[lo:lo + BLOCK + width - 1]], width)
+    return out
+
+
 def _repeated(runs: Runs, codes: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window, whether the same words also start earlier."""
     run, place, at = runs.windows(window)
@@ -56,8 +69,10 @@ def _repeated(runs: Runs, codes: np.ndarray, hashes: np.ndarray, window: int) ->
     new = (np.diff(runs.doc[by], prepend=0) != 0) | (np.diff(runs.text[by], prepend=0) != 0)
     rank = np.empty(len(by), np.int64)
     rank[by] = np.cumsum(new)
-    when = (rank[run] << 32) + runs.start[run] + place
-    h = window_hashes(hashes[codes], window)[at]
+    when = ((rank << 32) + runs.start)[run]
+    when += place
+    del run, place
+    h = _hashed(codes, hashes, window)[at]
     out = np.zeros(len(at), bool)
     while True:
         order = np.argsort(h)
@@ -126,13 +141,15 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Ite
         hashes, words, number = vocabulary.hashes()[by], vocabulary.words()[by], np.empty(len(by), np.uint32)
         number[by] = np.arange(len(by))
         codes = number[np.concatenate(parts)]
+        del parts, docs
         repeated = _repeated(runs, codes, hashes, window)
         run, place, at = runs.windows(window)
-        minimiser = _sliding_min(window_hashes(hashes[codes], gram), window - gram + 1)[at]
+        minimiser = _sliding_min(_hashed(codes, hashes, gram), window - gram + 1)[at]
         bucket = (minimiser % np.uint64(buckets)).astype(np.int64)
+        del minimiser
         first, n = _stretches(repeated, run)
         rows = [row(int(bucket[0]), None, None, runs.pick(run[first], place[first], n))] if len(first) else []
-        first, n = _stretches(~repeated, run * buckets + bucket)
+        first, n = _stretches(~repeated, run.astype(np.int64) * buckets + bucket)
         by = np.argsort(bucket[first], kind="stable")
         first, n = first[by], n[by]
         edges = np.flatnonzero(np.diff(bucket[first], prepend=-1, append=-1))
@@ -187,7 +204,8 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     """Runs of windows (doc, text_hash, start, n) whose words also start earlier in the corpus."""
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES + 1)
 
     def counted(table: pa.Table) -> pa.Table:
         return _counted(table, window)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeworks.llm import chat, families, mixing, near_duplicates, nearest, packing, passages, pii, quality, warc
 from gaugeworks.llm.graph import components
 from gaugeworks.llm.languages import UNKNOWN, fit_languages, identify_language
+from gaugeworks.llm.words import window_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,7 +45,9 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("bucket", [passages.BUCKET_BYTES, 200])
+def test_repeated_passages(docs, texts, monkeypatch, bucket):
+    monkeypatch.setattr(passages, "BUCKET_BYTES", bucket)
     first, window = {}, 6
     for d, t, *_ in texts:
         w = WORD.findall(t or "")
@@ -57,6 +60,14 @@ def test_repeated_passages(docs, texts):
         assert tuple(got[d]) == (" ".join(x for i, x in enumerate(w) if i not in gone), len(w), len(gone))
 
 
+def test_windows_hash_alike_in_blocks(monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 4)
+    hashes = np.arange(1, 8, dtype=np.uint64) * np.uint64(2**61 + 7)
+    for n in (0, 2, 3, 4, 7, 23):
+        codes = np.arange(n, dtype=np.uint32) % 7
+        assert (passages._hashed(codes, hashes, 3) == window_hashes(hashes[codes], 3)).all()
+
+
 @pytest.mark.parametrize("block", [families.BLOCK, 3])
 def test_near_duplicate_groups(docs, texts, monkeypatch, block):
     monkeypatch.setattr(families, "BLOCK", block)
