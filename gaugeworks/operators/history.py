@@ -1,4 +1,4 @@
-"""One history of readings from several sources."""
+"""One history of readings from several sources, and readings that changed between responses."""
 
 from __future__ import annotations
 
@@ -27,3 +27,22 @@ def consolidated_history(sources: dict[str, DataFrame]) -> DataFrame:
     # A hash leads the key, so sorts rarely compare its texts.
     found = rows.groupBy(F.xxhash64(*READING).alias("_h"), *READING).agg(best.alias("best"))
     return found.select(*READING, "best.valorConv", *(f"best.{c}" for c in _DETAILS), "best.origem", "best.coletado_em")
+
+
+def revised_readings(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Readings for which different responses gave different values.
+
+    ``records`` are the records of responses with ``request_id``, ``payload_id`` and
+    ``fetched_at``.  Only values of one grain and calculation are compared; records of an
+    unknown request are compared with each other.  Of several values at one fetch time the
+    largest counts as first or last.  Records without a complete key or a value are left out.
+    """
+    asked = requests.select("request_id", "groupBy", "calcBy").distinct()
+    known = records.dropna(subset=[*READING, "valorConv"]).select("request_id", "payload_id", "fetched_at", *READING, "valorConv").join(asked, "request_id", "left")
+    v = F.col("valorConv")
+    reading = [*READING, "groupBy", "calcBy"]
+    found = known.groupBy(*reading).agg(
+        F.count_distinct("payload_id").alias("n_respostas"), F.min(v).alias("least"), F.max(v).alias("most"),
+        F.min(F.struct("fetched_at", (-v).alias("value"))).alias("first"), F.max(F.struct("fetched_at", v.alias("value"))).alias("last"))
+    return found.where("least < most").select(
+        *reading, "n_respostas", (-F.col("first.value")).alias("primeiro_valor"), F.col("last.value").alias("ultimo_valor"), F.col("last.fetched_at").alias("ultimo_em"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.timefns import parse_time_text
+from gaugeworks.functions.timefns import MICROS_PER_HOUR, MICROS_PER_MINUTE, local_date, local_micros, parse_time_text
 from gaugeworks.operators.normalize import quarantine_payloads
 from gaugeworks.operators.payloads import ok_payloads
+from gaugeworks.operators.series import consecutive_pairs, series_intervals
+from gaugeworks.schema import FLOW_TAG, LOCAL_OFFSET_TEXT, TOTALIZER_TAG
 
 GRAINS = ["h", "d", "m"]
 CALCS = ["val", "avg"]
@@ -101,3 +103,36 @@ def payload_reason_counts(payloads: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("respostas"))
     )
     return bad.join(ok, "request_id").orderBy("request_id", "reason")
+
+
+def _range_text(hour: Column) -> Column:
+    """Request text of a clock hour, given in hours since the epoch."""
+    at = F.timestamp_micros(hour * MICROS_PER_HOUR)
+    local_hour = F.pmod(F.floor(local_micros(at) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("string")
+    return F.concat(local_date(at).cast("string"), F.lit("T"), F.lpad(local_hour, 2, "0"), F.lit(":00:00.000" + LOCAL_OFFSET_TEXT))
+
+
+def refill_requests(readings: DataFrame) -> DataFrame:
+    """Requests for what is missing in the landed counter and flow readings.
+
+    A hole is where two or more of a series' intervals lie between consecutive readings, from
+    the first missing one, widened to full clock hours.  Holes of one integration that overlap
+    or touch are one request for all tags concerned, so its requests never meet.  A series is
+    a tag, in any case, of a meter; without an interval it has no holes.
+    """
+    tag = F.coalesce(*(F.when(F.lower("tag") == t.lower(), t) for t in (TOTALIZER_TAG, FLOW_TAG)))
+    series = ["idIntegracao", "codMed", "tag"]
+    rows = readings.withColumn("tag", tag).where("tag is not null and data is not null and idIntegracao != '' and codMed != ''")
+    pairs = consecutive_pairs(rows.select(*series, "data"), series, "data", [], point_aggs=[]).join(series_intervals(rows, series), series)
+    step, since, until = F.col("interval").cast("long") * MICROS_PER_MINUTE, F.unix_micros("prev_data"), F.unix_micros("data")
+    hour = lambda micros: F.floor(micros / F.lit(MICROS_PER_HOUR))
+    # At most one row per clock hour and integration is left for the windows.
+    holes = pairs.where(until - since >= 2 * step).groupBy("idIntegracao", hour(since + step).alias("first")).agg(
+        F.max(hour(until + MICROS_PER_HOUR - 1)).alias("end"), F.collect_set("tag").alias("tags"))
+    own = Window.partitionBy("idIntegracao").orderBy("first")
+    reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    holes = holes.withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True))).withColumn("request", F.count_if("new").over(own))
+    merged = holes.groupBy("idIntegracao", "request").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tagList"), F.min("first").alias("first"), F.max("end").alias("end"))
+    return merged.select("idIntegracao", "tagList", _range_text(F.col("first")).alias("range_from"), _range_text(F.col("end")).alias("range_to"),
+                         F.lit("h").alias("groupBy"), F.lit("val").alias("calcBy"))

@@ -176,19 +176,19 @@ def daily_consumption_canonical_units(readings: DataFrame, unit: str = "m3") ->
     return daily_consumption_by_station(kept)
 
 
-def series_intervals(readings: DataFrame) -> DataFrame:
+def series_intervals(readings: DataFrame, series: list[str] = SERIES_KEY) -> DataFrame:
     """Each series' reading interval: its most frequent positive
     ``intervaloLeituraMin`` (ties: the smallest)."""
     counts = (
         readings.where(F.col("data").isNotNull() & (F.col("intervaloLeituraMin") > 0))
-        .groupBy(*SERIES_KEY, "intervaloLeituraMin")
+        .groupBy(*series, "intervaloLeituraMin")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return counts.groupBy(*SERIES_KEY).agg(
+    return counts.groupBy(*series).agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("intervaloLeituraMin").alias("i"))).alias(
             "_m"
         )
-    ).select(*SERIES_KEY, F.col("_m.i").alias("interval"))
+    ).select(*series, F.col("_m.i").alias("interval"))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -124,6 +124,12 @@ def daily_trend(readings: DataFrame, n: int | None = 15) -> DataFrame:
     return days if n is None else days.limit(n)
 
 
+def daily_trend_all_days(readings: DataFrame) -> DataFrame:
+    """Mean and rows of every local day, in order; rows without a time are one row of their own."""
+    days = readings.groupBy(local_day_start("data").alias("dia"))
+    return days.agg(F.avg(_v()).alias("valor_medio_dia"), F.count(F.lit(1)).alias("registros")).orderBy("dia")
+
+
 def _quality_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_registros"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import answers as AN
+from gaugeworks.operators import conditions as CO
 from gaugeworks.operators import history as H
 from gaugeworks.operators import metering as M
 from gaugeworks.operators import payloads as P
@@ -83,6 +84,10 @@ def daily_trend(spark: SparkSession, folder: str, n: int | None = 15) -> DataFra
     return S.daily_trend(tables.readings(spark, folder), n)
 
 
+def daily_trend_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    return S.daily_trend_all_days(tables.readings(spark, folder))
+
+
 def value_summary_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     return S.value_summary_by_unit(tables.readings(spark, folder))
 
@@ -306,6 +311,26 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return M.hourly_load_profile(tables.corrector_readings(spark, folder))
 
 
+def unmetered_gas(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a counter stood still while gas flowed, and the volume lost."""
+    return M.unmetered_gas(tables.corrector_readings(spark, folder))
+
+
+def network_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the network's busiest hour and every meter's share in it."""
+    return M.network_peak_load(tables.corrector_readings(spark, folder))
+
+
+def closed_day_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's daily volume as known when the day was closed, and as it is now."""
+    return M.closed_day_corrections(tables.corrector_readings(spark, folder))
+
+
+def flow_operating_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flow reading with the latest pressure and temperature of its metering point."""
+    return CO.flow_operating_conditions(tables.readings(spark, folder))
+
+
 # -- distributions --------------------------------------------------------------
 
 def value_boxplot(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,6 +402,17 @@ def consolidated_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.consolidated_history({"tabela": readings, "resposta": answers, "exportacao": exported})
 
 
+def revised_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings for which the service gave different values in different responses."""
+    records = parsed_records(P.first_ok_per_slice(tables.payloads(spark, folder))).where("in_slice")
+    return H.revised_readings(records, tables.requests(spark, folder))
+
+
+def refill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests to the service for what is missing in the landed corrector readings."""
+    return RQ.refill_requests(tables.corrector_readings(spark, folder))
+
+
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return RQ.request_validation(tables.requests(spark, folder))
 

@@ -68,8 +68,10 @@ BAND_LABELS = ["Baixo (< 1M)", "Médio (1M-5M)", "Alto (5M-10M)", "Muito Alto (>
 
 # Tag of the cumulative volume counters (totalizers).
 TOTALIZER_TAG = "HistTotal"
-# Tag of the flow readings.
+# Tags of the flow, pressure and temperature readings.
 FLOW_TAG = "HistVazao"
+PRESSURE_TAG = "HistPressao"
+TEMPERATURE_TAG = "HistTemp"
 
 # Spark SQL type names accepted in table specifications; others mean string.
 SPEC_TYPES = {
