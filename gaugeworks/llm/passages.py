@@ -54,14 +54,29 @@ class Runs(NamedTuple):
         return Runs(self.doc[run], self.text[run], self.start[run] + first, n)
 
 
-def _hashed(codes: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each run of ``width`` words, worked out block by block to save memory."""
-    out = np.empty(max(len(codes) - width + 1, 0), np.uint64)
+def _hashed(codes: np.ndarray, hashes: np.ndarray, width: int, kind: type = np.uint64) -> np.ndarray:
+    """A hash of each run of ``width`` words, worked out block by block to save memory.
+
+    A smaller ``kind`` keeps the lower bits.
+    """
+    out = np.empty(max(len(codes) - width + 1, 0), kind)
     for lo in range(0, len(out), BLOCK):
         out[lo:lo + BLOCK] = window_hashes(hashes[codes[lo:lo + BLOCK + width - 1]], width)
     return out
 
 
+def _met_again(h: np.ndarray) -> np.ndarray:
+    """Where the values stand that occur more than once."""
+    ordered = np.sort(h)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    found = np.zeros(len(h), bool)
+    for lo in range(0, len(h) if len(again) else 0, BLOCK):
+        part = h[lo:lo + BLOCK]
+        found[lo:lo + BLOCK] = again[np.minimum(np.searchsorted(again, part), len(again) - 1)] == part
+    return np.flatnonzero(found)
+
+
 def _repeated(runs: Runs, codes: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window, whether the same words also start earlier."""
     run, place, at = runs.windows(window)
@@ -75,9 +90,7 @@ def _repeated(runs: Runs, codes: np.ndarray, hashes: np.ndarray, window: int) ->
     h = _hashed(codes, hashes, window)[at]
     out = np.zeros(len(at), bool)
     while True:
-        order = np.argsort(h)
-        same = np.concatenate([[False], np.diff(h[order]) == 0, [False]])
-        order = order[same[1:] | same[:-1]]
+        order = _met_again(h)
         order = order[np.lexsort((when[order], h[order]))]
         head = np.diff(h[order], prepend=~h[order[:1]]) != 0
         first = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
@@ -144,8 +157,8 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Ite
         del parts, docs
         repeated = _repeated(runs, codes, hashes, window)
         run, place, at = runs.windows(window)
-        minimiser = _sliding_min(_hashed(codes, hashes, gram), window - gram + 1)[at]
-        bucket = (minimiser % np.uint64(buckets)).astype(np.int64)
+        minimiser = _sliding_min(_hashed(codes, hashes, gram, np.uint32), window - gram + 1)[at]
+        bucket = (minimiser % np.uint32(buckets)).astype(np.int32)
         del minimiser
         first, n = _stretches(repeated, run)
         rows = [row(int(bucket[0]), None, None, runs.pick(run[first], place[first], n))] if len(first) else []

@@ -38,19 +38,23 @@ def order_key(doc_id: Column) -> Column:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
-    """Rows of Arrow batches in lists holding about ``size`` bytes of their last, binary column."""
-    rows, held = [], 0
+    """Rows of Arrow batches in lists holding about ``size`` bytes of their last, binary column.
+
+    No list is kept here once it is handed over, so its receiver can free it.
+    """
+    lists, held = [[]], 0
     for batch in batches:
         *keys, texts = batch.columns
         for *key, text in zip(*(k.to_pylist() for k in keys), texts):
             text = text.as_py() or b""
-            rows.append((*key, text))
+            lists[0].append((*key, text))
             held += len(text)
             if held >= size:
-                yield rows
-                rows, held = [], 0
-    if rows:
-        yield rows
+                lists.append([])
+                held = 0
+                yield lists.pop(0)
+    if lists[0]:
+        yield lists.pop()
 
 
 class Vocabulary:
