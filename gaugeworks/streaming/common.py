@@ -10,6 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FOLD_EVERY = 100  # batches
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
@@ -71,26 +72,37 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
 
 
-def replace_each_batch(root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that writes each batch's result as a version of its own."""
+def replace_each_batch(root: str, keys: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that writes each batch's result as a version of its own.
+
+    In update mode a batch holds only the ``keys`` it changed.  Given them, every
+    ``FOLD_EVERY``-th batch also stores the newest row of every key, so that
+    ``newest_rows`` needn't read all batches since the stream began."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, root, batch_id)
+        if keys and (batch_id + 1) % FOLD_EVERY == 0:
+            rows = newest_rows(batch.sparkSession, root, keys)
+            write_version(rows, f"{root}-folded", batch_id)
 
     return write
 
 
 def newest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """Of each key, the row that the latest batch wrote.
-
-    For update-mode results written by ``replace_each_batch``: a batch holds only
-    the keys it changed."""
+    """Of each key, the row that the latest batch wrote, for results of ``replace_each_batch``."""
     data = _versions(spark, root)
     if data is None:
         return None
+    folded = _versions(spark, f"{root}-folded")
+    if folded is not None:
+        # Only once a later batch has written is a batch's folded copy surely whole.
+        newest = data.agg(F.max("v")).first()[0]
+        since = folded.where(F.col("v") < F.lit(newest)).agg(F.max("v")).first()[0]
+        if since is not None:
+            data = data.where(F.col("v") > since).unionByName(folded.where(F.col("v") == since))
     values = [c for c in data.columns if c not in (*keys, "v")]
-    newest = F.max_by(F.struct(*values), "v").alias("_row")
-    return data.groupBy(*keys).agg(newest).select(*keys, "_row.*")
+    newest_row = F.max_by(F.struct(*values), "v").alias("_row")
+    return data.groupBy(*keys).agg(newest_row).select(*keys, "_row.*")
 
 
 def run_to_end(query_builder, checkpoint: str) -> None:

@@ -30,7 +30,7 @@ def station_stats_stream(stream: DataFrame, root: str) -> DataFrame:
         F.min("valorConv").alias("valor_minimo"),
         F.max("valorConv").alias("valor_maximo"),
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/result"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/result", ["estacao"]))
     run_to_end(writer, f"{root}/checkpoint")
     return newest_rows(spark, f"{root}/result", ["estacao"])
 
@@ -84,7 +84,7 @@ def fetch_monitor_stream(stream: DataFrame, root: str) -> DataFrame:
         F.max((F.col("http_status") == 200).cast("int")).alias("ok"),
         F.max("fetched_at").alias("last_at"),
     )
-    writer = per_slice.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/slices"))
+    writer = per_slice.writeStream.outputMode("update").foreachBatch(replace_each_batch(f"{root}/slices", SLICE))
     run_to_end(writer, f"{root}/checkpoint")
     slices = newest_rows(spark, f"{root}/slices", SLICE)
     return slices.groupBy("request_id").agg(

@@ -141,6 +141,17 @@ def test_snapshot_folder_holds_three_outputs(spark, small, scratch):
     rows = {r.item: r for r in out.collect()}
     assert set(rows) == {"measurements.parquet", "measurements.csv", "raw_data.json"}
     assert {r.folder for r in rows.values()} == {"measurements_20250701_120000"}
+    root = f"{scratch}/measurements_20250701_120000"
+    assert rows["measurements.parquet"].rows == spark.read.parquet(f"{root}/measurements.parquet").count() > 0
+    assert rows["raw_data.json"].rows == spark.read.text(f"{root}/raw_data.json").count() > 0
+    csv = spark.read.options(**FS.CSV_OPTIONS).csv(f"{root}/measurements.csv")
+    assert rows["measurements.csv"].rows == csv.count() > 0
+
+
+def test_an_empty_snapshot_counts_nothing(spark, scratch):
+    none = spark.createDataFrame([], "payload_id long, body string")
+    out = FS.export_snapshot(spark, none, none, none, scratch, dt.datetime(2025, 7, 1))
+    assert [r.rows for r in out.collect()] == [0, 0, 0]
 
 
 def test_histogram_without_values_is_empty(spark):

@@ -1,6 +1,7 @@
 """Streams restarted from their checkpoints give the batch results."""
 
 import datetime as dt
+import re
 
 from gaugeworks.operators import dedup as D
 from gaugeworks.operators import stats as S
@@ -122,3 +123,18 @@ def test_a_reading_from_the_future_closes_no_hour(spark, scratch):
         spark.createDataFrame(rows, LANDING_SCHEMA).write.mode("append").parquet(src)
         hours = SJ.hourly_avg_stream(read_stream(spark, src), root)
     assert sorted(r.hora.day for r in hours.collect()) == [1, 2]
+
+
+def test_updates_are_folded(spark, scratch, monkeypatch):
+    from gaugeworks.streaming import common
+
+    monkeypatch.setattr(common, "FOLD_EVERY", 3)
+    write, expected = common.replace_each_batch(f"{scratch}/updates", ["key"]), {}
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5, 6):  # 2 and 5 are written again, as after a stop
+        rows = {key: 10 * batch_id + n for n, key in enumerate(["always", None, f"only {batch_id}", f"even {batch_id % 2}"])}
+        write(spark.createDataFrame(list(rows.items()), "key string, value long"), batch_id)
+        expected |= rows
+        found = common.newest_rows(spark, f"{scratch}/updates", ["key"])
+        assert {r.key: r.value for r in found.collect()} == expected and found.count() == len(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"PartitionFilters: \[[^]]*([>=] \d+)\)", plan)) == {"> 5", "= 5"}
