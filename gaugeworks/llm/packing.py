@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +24,6 @@ from gaugeworks.session import ship_package
 
 # How byte-level BPE vocabularies of this kind cut a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE = "\t-\r \x85\xa0  -     　"
-# No piece crosses these parts, so a part's tokens do not depend on its surroundings.
-_PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
-REMEMBERED = 100_000
 ROWS_PER_SLICE = 100_000
 
 
@@ -54,17 +49,9 @@ def token_counter(spark: SparkSession, vocabulary: str):
 
     @F.pandas_udf(LongType())
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, known = _encoding(ranks.value).encode_ordinary, {}
-
-        def tokens(part: str) -> int:
-            if part not in known:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[part] = len(encode(part))
-            return known[part]
-
+        encode = _encoding(ranks.value).encode_ordinary
         for batch in texts:
-            yield pd.Series([sum(map(tokens, _PARTS.findall(t or ""))) for t in batch], dtype="int64")
+            yield pd.Series([len(encode(t or "")) for t in batch], dtype="int64")
 
     return count
 

@@ -320,3 +320,14 @@ def test_pipeline(spark, odd):
     assert max(Counter((r.doc_id, r.text) for r in rows).values()) <= 2
     assert all((r.batch is None) == (not r.n_tokens) for r in rows)
     assert not any("@example" in (r.text or "") and pii.plain_spans(r.text) for r in rows)
+
+
+def test_tokens_are_counted_by_the_vocabulary(spark, tmp_path):
+    merges = [b"ab", b"abab", b" a"]
+    table = [*(bytes([b]) for b in range(256)), *merges]
+    vocabulary = tmp_path / "small.tiktoken"
+    vocabulary.write_text("\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(table)))
+    texts = {None: 0, "": 0, "abab": 1, "ababab": 2, "x a": 2, "ab1ab": 3, "\n \n": 3, "é": 2}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = df.select("text", packing.token_counter(spark, str(vocabulary))("text").alias("n")).collect()
+    assert {r.text: r.n for r in counted} == texts
