@@ -93,10 +93,10 @@ def newest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame |
     data = _versions(spark, root)
     if data is None:
         return None
-    folded = _versions(spark, f"{root}-folded")
+    newest = data.agg(F.max("v")).first()[0]
+    folded = _versions(spark, f"{root}-folded") if newest is not None and newest >= FOLD_EVERY else None
     if folded is not None:
         # Only once a later batch has written is a batch's folded copy surely whole.
-        newest = data.agg(F.max("v")).first()[0]
         since = folded.where(F.col("v") < F.lit(newest)).agg(F.max("v")).first()[0]
         if since is not None:
             data = data.where(F.col("v") > since).unionByName(folded.where(F.col("v") == since))
