@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.quantiles import _nsjoin
 from gaugeworks.schema import SERIES_KEY
-from gaugeworks.session import work_dir
+from gaugeworks.session import fresh_dir, written_once
 
 
 def sigma_clipped_stats(
@@ -19,54 +19,48 @@ def sigma_clipped_stats(
     """Per group, mean and sample deviation after repeatedly removing values
     more than ``k`` deviations from the mean.
 
-    The kept set after each round is described by the list of earlier
-    ``(mean, deviation)`` pairs, so each round is one aggregate over the
-    values of the groups still changing, joined to a small per-group state
-    table.  A round removes something exactly when the smallest or largest
-    kept value lies beyond ``k`` deviations, which the same aggregate gives.
-    The state is checkpointed each round to keep the plan short.
+    What a round keeps is a range of values, so a group's state is the count,
+    mean, deviation and ends of that range.  A round is one aggregate over the
+    values of the groups still changing, which is written to a file of its own;
+    each group's last row is its result.  A round removes something exactly when
+    an end of the range lies beyond ``k`` deviations.  Once the groups still
+    changing hold less than half of the values read, only theirs are kept on.
     """
-    work_dir(df.sparkSession)
-    g = group_col
-    v = F.col("v")
+    spark = df.sparkSession
+    rounds = fresh_dir(spark, "clipping-rounds")
+    g, v = group_col, F.col("v")
     values = df.where(F.col(value_col).isNotNull()).select(g, F.col(value_col).cast("double").alias("v"))
-
-    def stats(vals: DataFrame) -> DataFrame:
-        return vals.groupBy(g).agg(
-            F.count(F.lit(1)).alias("n"), F.avg(v).alias("m"), F.stddev_samp(v).alias("s"),
-            F.min(v).alias("lo"), F.max(v).alias("hi"),
-        )
-
-    first = stats(values)
-    state = first.select(
-        g, F.col("n").alias("n_inicial"), "n", "m", "s", "lo", "hi",
-        F.array().cast("array<struct<m:double,s:double>>").alias("bounds"),
-        F.lit(0).alias("rodadas"),
-    ).checkpoint()
     limit = F.lit(k) * F.col("s")
     # Equal values have no spread, whatever rounding makes of their mean.
     removes = (F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & F.col("s").isNotNull() & (
         (F.abs(F.col("hi") - F.col("m")) > limit) | (F.abs(F.col("lo") - F.col("m")) > limit)
     )
+
+    def stored_state(vals: DataFrame, n_first: Column, rounds_done: Column, name: int) -> DataFrame:
+        """The state of each group over its non-null values, stored."""
+        state = vals.groupBy(g).agg(
+            n_first.alias("n_inicial"), rounds_done.alias("rodadas"), F.count(v).alias("n"), F.avg(v).alias("m"), F.stddev_samp(v).alias("s"),
+            F.min(v).alias("lo"), F.max(v).alias("hi"),
+        ).withColumn("removes", removes)
+        state.write.parquet(f"{rounds}/{name}")
+        return spark.read.schema(state.schema).parquet(f"{rounds}/{name}")
+
+    state = stored_state(values, F.count(v), F.lit(0), 0)
+    done, held = 0, None
     while True:  # every round removes a value at least
-        flagged = state.withColumn("_removes", removes)
-        active = flagged.where("_removes").drop("_removes")
-        if active.isEmpty():
+        active = state.where("removes").drop("removes")
+        left = active.agg(F.sum("n")).first()[0]
+        if left is None:
             break
-        settled = flagged.where(~F.col("_removes")).drop("_removes")
-        grown = active.select(
-            g, "n_inicial",
-            F.concat("bounds", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))).alias("bounds"),
-            (F.col("rodadas") + 1).alias("rodadas"),
-        )
-        kept = _nsjoin(values, grown.select(g, "bounds"), [g]).where(
-            F.forall("bounds", lambda b: F.abs(v - b["m"]) <= F.lit(k) * b["s"])
-        ).select(g, "v")
-        fresh = _nsjoin(grown, stats(kept), [g], "left").select(
-            g, "n_inicial", F.coalesce("n", F.lit(0)).alias("n"), "m", "s", "lo", "hi", "bounds", "rodadas"
-        )
-        state = settled.unionByName(fresh).checkpoint()
-    return state.select(
+        in_range = _nsjoin(values, active, [g]).where(v.between(F.col("lo"), F.col("hi")))
+        if held is None or 2 * left < held:
+            values, held = written_once(in_range.select(g, "v"), "clipping-values"), left
+            in_range = _nsjoin(values, active, [g])
+        done += 1
+        # A group that loses all its values still has a row.
+        kept = F.when(F.abs(v - F.col("m")) <= limit, v)
+        state = stored_state(in_range.select(g, "n_inicial", "rodadas", kept.alias("v")), F.first("n_inicial"), F.first("rodadas") + 1, done)
+    return spark.read.schema(state.schema).parquet(*[f"{rounds}/{i}" for i in range(done + 1)]).where(~F.col("removes")).select(
         g,
         F.col("n_inicial").cast("long").alias("n_inicial"),
         F.col("n").cast("long").alias("n_final"),

@@ -102,6 +102,16 @@ def test_sigma_clipping_matches_plain_python(spark):
         assert r.media == pytest.approx(sum(kept) / len(kept))
 
 
+def test_many_clipping_rounds_do_not_pile_up(spark):
+    values = [float(i) for i in range(40)] + [10.0**i for i in range(4, 20)]
+    rows = [("A", v) for v in values] + [("B", 1.0), ("B", 2.0)]
+    got = RB.sigma_clipped_stats(spark.createDataFrame(rows, "estacao string, valorConv double"))
+    kept, rounds = _clip(values)
+    assert rounds > 10
+    assert sorted((r.estacao, r.n_inicial, r.n_final, r.rodadas) for r in got.collect()) == [("A", 56, len(kept), rounds), ("B", 2, 2, 0)]
+    assert got.rdd.getNumPartitions() <= 10  # not one or more for each round
+
+
 def test_anomaly_scores_flag_spikes(spark):
     t0 = dt.datetime(2025, 1, 1)
     rows = [("I", "HistPressao", "1", t0 + dt.timedelta(hours=i), 400.0 + (i % 7)) for i in range(200)]
