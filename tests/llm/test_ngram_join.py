@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from gaugeworks.llm import families
+from gaugeworks.llm import families, ngram_join
+from gaugeworks.llm.graph import components
 from gaugeworks.llm.ngram_join import _postings, joined_documents
 
 
@@ -54,6 +55,28 @@ def test_all_links_are_found(spark, monkeypatch, texts, block, pivots):
     assert got == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, groups(sets)))]
 
 
+def test_postings_are_shuffled_once(spark, monkeypatch, texts):
+    plans = []
+
+    def seen(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return components(edges)
+
+    monkeypatch.setattr(ngram_join, "components", seen)
+    joined_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert plans[0].count("Exchange hashpartitioning(posting") == 1
+
+
+def test_components_of_long_chains(spark):
+    rng = random.Random(4)
+    names = rng.sample(range(-10**6, 10**6), 300)
+    chains = [names[:200], names[200:298], names[298:]]
+    edges = [(a, b) for c in chains for a, b in zip(c, c[1:])] + [(names[5], names[5])]
+    got = components(spark.createDataFrame(edges, "a long, b long"))
+    assert {(r.node, r.component) for r in got.collect()} == {(n, min(c)) for c in chains for n in c}
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_linked_sets_share_a_posting():
     rng = np.random.default_rng(3)
     for size in [*range(1, 40), 100, 333, 1000] * 5:
