@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +197,11 @@ def test_csv_keeps_texts_that_look_like_its_marks(spark, scratch):
     rows = spark.createDataFrame([("\\N",), ("\\\\N",), ("\\",), ("",), (None,), ('"',), (" a ",)], "t string")
     FS.write_csv(rows, f"{scratch}/csv")
     assert_same_rows(FS.read_csv(spark, f"{scratch}/csv", rows.schema).collect(), rows.collect())
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch, scratch):
+    monkeypatch.setattr(FS, "CSV_FILE_ROWS", 3)
+    rows = spark.range(10).selectExpr("id", "'two\\nlines' AS text").coalesce(1)
+    FS.write_csv(rows, f"{scratch}/parts")
+    assert len(list(Path(f"{scratch}/parts").glob("part-*.csv"))) == 4
+    assert_same_rows(FS.read_csv(spark, f"{scratch}/parts", rows.schema).collect(), rows.collect())
