@@ -56,15 +56,20 @@ def test_all_links_are_found(spark, monkeypatch, texts, block, pivots):
 
 
 def test_postings_are_shuffled_once(spark, monkeypatch, texts):
-    plans = []
-
-    def seen(edges):
-        plans.append(edges._jdf.queryExecution().executedPlan().toString())
-        return components(edges)
-
-    monkeypatch.setattr(ngram_join, "components", seen)
-    joined_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert plans[0].count("Exchange hashpartitioning(posting") == 1
+    class Reached(Exception):
+        pass
+
+    def reached(edges):
+        raise Reached(edges._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(ngram_join, "components", reached)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        with pytest.raises(Reached) as plan:
+            joined_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert str(plan.value).count("Exchange hashpartitioning(posting") == 1
 
 
 def test_components_of_long_chains(spark):
