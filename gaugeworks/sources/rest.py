@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,11 @@ from gaugeworks.session import fresh_dir, ship_package
 # Slice length per grain: a day for hourly, a week for daily, 31 days for monthly.
 SLICE_DAYS = {"h": 1, "d": 7, "m": 31}
 
+# A task passes its answers on once they hold this many characters.
+ANSWER_CHARS = 4_000_000
+# Slices that a task takes out of an Arrow batch at once, as their columns may be large.
+SLICES_AT_ONCE = 100
+
 FETCH_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("slice_from", T.TimestampType()),
@@ -43,6 +49,12 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+FETCH_ARROW = pa.schema([
+    ("request_id", pa.int64()), ("slice_from", pa.timestamp("us", "UTC")), ("slice_to", pa.timestamp("us", "UTC")), ("attempt", pa.int32()),
+    ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string()),
+])
+
+
 def may_retry(status: int) -> bool:
     """Whether the service may answer the same request later: rate limits and its own failures."""
     return status == 429 or status >= 500
@@ -163,9 +175,9 @@ def make_fetcher(transport_factory: Callable[[], Transport], rate_per_minute: fl
     share = rate_per_minute / max(n_tasks, 1) if rate_per_minute else None
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        session = None
+        session, columns = None, [f.name for f in FETCH_SCHEMA.fields]
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for row in pdf.to_dict("records"):
                 if session is None:
                     gate = _RateGate(share, clock, sleep)
@@ -180,11 +192,26 @@ def make_fetcher(transport_factory: Callable[[], Transport], rate_per_minute: fl
                 for attempt, status, body in session.attempts(request):
                     out.append((row["request_id"], row["slice_from"], row["slice_to"], attempt, status,
                                 pd.Timestamp.now(tz="UTC").tz_localize(None), body))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+                    held += len(body or "")
+                    if held >= ANSWER_CHARS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     return fetch_partition
 
 
+def in_small_frames(fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """The fetcher over Arrow batches, of which it is given a few slices at a time."""
+
+    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (b.slice(i, SLICES_AT_ONCE).to_pandas() for b in batches for i in range(0, b.num_rows, SLICES_AT_ONCE))
+        for answers in fetcher(frames):
+            yield pa.RecordBatch.from_pandas(answers, FETCH_ARROW, preserve_index=False)
+
+    return fetch_batches
+
+
 def fetch_slices(slices: DataFrame, transport_factory: Callable[[], Transport], rate_per_minute: float | None = 60,
                  n_tasks: int | None = None, max_attempts: int = 5, backoff_seconds: float = 5.0,
                  clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
@@ -200,6 +227,6 @@ def fetch_slices(slices: DataFrame, transport_factory: Callable[[], Transport],
     spread = slices.repartition(n, "request_id", "slice_from")
     fetcher = make_fetcher(transport_factory, rate_per_minute, n, max_attempts, backoff_seconds, clock, sleep)
     path = fresh_dir(slices.sparkSession, "fetch-log")
-    spread.mapInPandas(fetcher, FETCH_SCHEMA).write.parquet(path)
+    spread.mapInArrow(in_small_frames(fetcher), FETCH_SCHEMA).write.parquet(path)
     log = slices.sparkSession.read.schema(FETCH_SCHEMA).parquet(path)
     return log.withColumn("payload_id", F.xxhash64("request_id", "slice_from", "attempt"))

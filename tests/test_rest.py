@@ -122,3 +122,18 @@ def test_data_source_one_partition_per_slice(spark):
     assert sorted(r.http_status for r in log.collect()) == [200, 200, 200, 429, 429, 429]
     landed, _q = land_payloads(log, dt.datetime(2025, 2, 1))
     assert landed.count() == 3
+
+
+def test_answers_are_passed_on_before_a_batch_is_done(monkeypatch):
+    import pandas as pd
+
+    class Long(Script):
+        def fetch(self, token, request):
+            return 200, "x" * 1000  # made up for the test
+
+    monkeypatch.setattr(rest, "ANSWER_CHARS", 5000)
+    t0 = pd.Timestamp("2025-01-01 03:00")
+    batch = pd.DataFrame({"request_id": range(250), "slice_from": t0, "slice_to": t0 + pd.Timedelta(days=1), "tags": [["HistTotal"]] * 250})
+    out = list(rest.make_fetcher(Long, None, 1, max_attempts=1, backoff_seconds=0)(iter([batch])))
+    assert max(map(len, out)) == 5
+    assert [i for part in out for i in part["request_id"]] == list(range(250))
