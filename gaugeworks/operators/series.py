@@ -22,6 +22,7 @@ from gaugeworks.functions.timefns import (
 )
 from gaugeworks.operators.stations import canonical_code
 from gaugeworks.schema import SERIES_KEY, TOTALIZER_TAG
+from gaugeworks.session import spread
 
 V = "valorConv"
 
@@ -76,15 +77,10 @@ def consecutive_pairs(
     t = F.col(time_col)
     bucket = F.floor(F.unix_micros(t) / F.lit(bucket_micros)).cast("long")
     cols = [time_col, *carry]
-    staged = (
-        points.withColumn("_b", bucket)
-        .withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
-        .repartition(*keys, "_b")
-    )
+    hashed = points.withColumn("_b", bucket).withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
+    staged = spread(hashed, *keys, "_b")
     if point_aggs:
         staged = staged.groupBy("_h", *keys, "_b", time_col).agg(*point_aggs)
-    elif point_aggs is not None:
-        staged = staged.select("_h", *keys, "_b", time_col).distinct()
     staged = staged.select("_h", *keys, "_b", *cols)
 
     w = Window.partitionBy("_h", *keys, "_b").orderBy(t)
@@ -92,7 +88,7 @@ def consecutive_pairs(
         *keys,
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
         *cols,
-    ).where(F.col(f"prev_{time_col}").isNotNull())
+    ).where(F.col(f"prev_{time_col}") < t)  # without aggregates, a time may repeat
 
     ends = staged.groupBy("_h", *keys, "_b").agg(
         F.min(F.struct(*cols)).alias("_first"), F.max(F.struct(*cols)).alias("_last")

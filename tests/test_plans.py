@@ -4,7 +4,9 @@ import datetime as dt
 
 
 from gaugeworks.operators.landing import land_payloads
+from gaugeworks.operators import answers, dedup, history, patterns, series
 from gaugeworks.plans import ingest, jobs
+from gaugeworks.schema import LANDING_SCHEMA
 from tests.compare import assert_same_rows
 
 
@@ -58,3 +60,22 @@ def test_upsert_is_idempotent(spark, odd):
     keys = ["idIntegracao", "tag", "codVar", "data"]
     keyed = batch.where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
     assert once.join(keyed.select(*keys).distinct(), keys).groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def _one_per_hour(spark, tag="HistTotal", hours=48):
+    """Landed readings made up for the test: one series, an hour apart."""
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [dict(codVar="1", tag=tag, idIntegracao="A", data=start + dt.timedelta(hours=i), valorConv=float(i + 1), intervaloLeituraMin=60) for i in range(hours)]
+    return spark.createDataFrame([tuple(r.get(f) for f in LANDING_SCHEMA.names) for r in rows], LANDING_SCHEMA)
+
+
+def _keeps_partitions(df) -> bool:
+    """Whether the rows are dealt over a number of partitions that isn't cut by their compressed size."""
+    return "REPARTITION_BY_NUM" in _plan(df)
+
+
+def test_gaps_deal_readings_over_all_partitions(spark):
+    readings = _one_per_hour(spark).where("hour(data) != 5")
+    gaps = series.series_gaps(readings.union(readings))
+    assert _keeps_partitions(gaps)
+    assert [(r.gap_start.day, r.missing) for r in gaps.orderBy("gap_start").collect()] == [(1, 1), (2, 1)]
