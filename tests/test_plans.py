@@ -79,3 +79,10 @@ def test_gaps_deal_readings_over_all_partitions(spark):
     gaps = series.series_gaps(readings.union(readings))
     assert _keeps_partitions(gaps)
     assert [(r.gap_start.day, r.missing) for r in gaps.orderBy("gap_start").collect()] == [(1, 1), (2, 1)]
+
+
+def test_consumption_deals_readings_over_all_partitions(spark):
+    readings = _one_per_hour(spark)
+    used = series.hourly_consumption(readings.union(readings))
+    assert _keeps_partitions(used)
+    assert [r.consumo for r in used.collect()] == [1.0] * 47
