@@ -86,3 +86,9 @@ def test_consumption_deals_readings_over_all_partitions(spark):
     used = series.hourly_consumption(readings.union(readings))
     assert _keeps_partitions(used)
     assert [r.consumo for r in used.collect()] == [1.0] * 47
+
+
+def test_forecast_deals_readings_over_all_partitions(spark):
+    forecast = patterns.consumption_forecast(_one_per_hour(spark, hours=24 * 14))
+    assert _keeps_partitions(forecast)
+    assert forecast.count() == 7
