@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.timefns import GRAINS, MICROS_PER_HOUR, bucket_start
 from gaugeworks.operators.requests import request_validation
+from gaugeworks.session import spread
 
 SERIES = ["idIntegracao", "tag"]
 HOURS_PER_DAY = 24
@@ -39,10 +40,11 @@ def answer_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
         *SERIES, "codVar", "data", "valorConv", hour(F.unix_micros("data")).alias("hour"))
     day = lambda h: F.floor(h / F.lit(HOURS_PER_DAY))
 
-    hours = known.groupBy(*SERIES, "codVar", "hour").agg(*_sums(F.col("data"), F.col("valorConv"))).withColumn("day", day(F.col("hour")))
+    by_day = spread(known.withColumn("day", day(F.col("hour"))), *SERIES, "day")
+    hours = by_day.groupBy(*SERIES, "day", "codVar", "hour").agg(*_sums(F.col("data"), F.col("valorConv")))
     days = F.sequence(day(F.col("first_hour")), day(F.col("end_hour") - 1))
     whole = asked.where("end_hour > first_hour").withColumn("day", F.explode(days)).join(hours, [*SERIES, "day"]).where("hour >= first_hour and hour < end_hour")
-    edges = asked.withColumn("hour", F.explode("cut_hours")).join(known, [*SERIES, "hour"]).where("data >= from_ts and data < to_ts")
+    edges = asked.withColumn("hour", F.explode("cut_hours")).join(spread(known, *SERIES, "hour"), [*SERIES, "hour"]).where("data >= from_ts and data < to_ts")
     edges = edges.groupBy("request_id", "groupBy", "calcBy", "tag", "codVar", "hour").agg(*_sums(F.col("data"), F.col("valorConv")))
 
     parts = whole.select(edges.columns).union(edges)

@@ -92,3 +92,11 @@ def test_forecast_deals_readings_over_all_partitions(spark):
     forecast = patterns.consumption_forecast(_one_per_hour(spark, hours=24 * 14))
     assert _keeps_partitions(forecast)
     assert forecast.count() == 7
+
+
+def test_answers_deal_readings_over_all_partitions(spark):
+    asked = [(1, "A", ["HistTotal"], "2025-01-01T00:00:00.000Z", "2025-01-01T06:30:00.000Z", "h", "avg", dt.datetime(2025, 2, 1))]
+    requests = spark.createDataFrame(asked, "request_id long, idIntegracao string, tagList array<string>, range_from string, range_to string, groupBy string, calcBy string, requested_at timestamp")
+    found = answers.answer_requests(requests, _one_per_hour(spark))
+    assert _keeps_partitions(found)
+    assert [r.valor for r in found.orderBy("bucket").collect()] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
