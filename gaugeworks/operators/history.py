@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.session import spread
+
 READING = ["idIntegracao", "tag", "codVar", "data"]
 _DETAILS = ["unidade", "descricao", "estacao"]
 
@@ -17,7 +19,7 @@ def consolidated_history(sources: dict[str, DataFrame]) -> DataFrame:
     ``sources`` maps a name to rows in landing columns with ``coletado_em``.  A row with a
     value comes before one without, then the latest collected, then the largest value, then
     the source named first.  So neither the order nor repeats of rows matter.  Rows without
-    a complete key are left out.  Rows of a reading combine before they are shuffled.
+    a complete key are left out.  Rows are dealt by reading before they are sorted and grouped.
     """
     order = {name: len(sources) - i for i, name in enumerate(sources)}
     rows = reduce(DataFrame.union, (
@@ -25,7 +27,7 @@ def consolidated_history(sources: dict[str, DataFrame]) -> DataFrame:
         for name, df in sources.items())).dropna(subset=READING)
     best = F.max(F.struct(F.col("valorConv").isNotNull().alias("has_value"), "coletado_em", "valorConv", "_order", "origem", *_DETAILS))
     # A hash leads the key, so sorts rarely compare its texts.
-    found = rows.groupBy(F.xxhash64(*READING).alias("_h"), *READING).agg(best.alias("best"))
+    found = spread(rows.withColumn("_h", F.xxhash64(*READING)), "_h").groupBy("_h", *READING).agg(best.alias("best"))
     return found.select(*READING, "best.valorConv", *(f"best.{c}" for c in _DETAILS), "best.origem", "best.coletado_em")
 
 

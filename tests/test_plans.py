@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.operators import answers, dedup, history, patterns, series
@@ -100,3 +101,10 @@ def test_answers_deal_readings_over_all_partitions(spark):
     found = answers.answer_requests(requests, _one_per_hour(spark))
     assert _keeps_partitions(found)
     assert [r.valor for r in found.orderBy("bucket").collect()] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+
+
+def test_consolidated_readings_are_dealt_before_grouping(spark):
+    rows = _one_per_hour(spark).withColumn("coletado_em", F.col("data"))
+    found = history.consolidated_history({"tabela": rows, "resposta": rows.union(rows)})
+    assert _keeps_partitions(found)
+    assert [r.origem for r in found.collect()] == ["tabela"] * 48
