@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.schema import AUDIT_FIELDS, LANDING_COLUMNS, LANDING_SCHEMA, READING_FIELDS
+from gaugeworks.session import spread
 from gaugeworks.sinks.days import day_of, read_days, write_days
 
 MERGE_KEY = ["idIntegracao", "tag", "codVar", "data"]
@@ -18,8 +19,9 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     NULL), keeping the copy collected first: earliest ``data_coleta``, then
     earliest ``processamento_timestamp``; NULL stamps count as latest.
 
-    A single aggregate: repeats are combined on the map side before the
-    shuffle, so a batch appended many times costs little.  Idempotent.
+    The rows are dealt by a hash of the reading before they are grouped: most
+    readings are there once, and grouping them first in the tasks that read
+    them would spill nearly the whole table.  Idempotent.
     """
     order = F.struct(
         F.col("data_coleta").isNull().alias("_cn"),
@@ -30,7 +32,8 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     # The hash of the reading leads the grouping keys: grouping is unchanged
     # (it is a function of the fields) but sorts compare one long first.
     return (
-        readings.groupBy(F.xxhash64(*READING_FIELDS).alias("_h"), *READING_FIELDS)
+        spread(readings.withColumn("_h", F.xxhash64(*READING_FIELDS)), "_h")
+        .groupBy("_h", *READING_FIELDS)
         .agg(F.min(order).alias("_first"))
         .select(
             *READING_FIELDS,

@@ -108,3 +108,10 @@ def test_consolidated_readings_are_dealt_before_grouping(spark):
     found = history.consolidated_history({"tabela": rows, "resposta": rows.union(rows)})
     assert _keeps_partitions(found)
     assert [r.origem for r in found.collect()] == ["tabela"] * 48
+
+
+def test_repeats_are_dealt_before_grouping(spark):
+    readings = _one_per_hour(spark)
+    found = dedup.dedup_readings(readings.union(readings))
+    assert _keeps_partitions(found)
+    assert found.count() == 48
