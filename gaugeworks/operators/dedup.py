@@ -96,15 +96,13 @@ def ingest_batch_audit(readings: DataFrame, hours: float = 48.0) -> DataFrame:
     integrations, and readings collected more than ``hours`` after their time.
 
     A batch appended twice shows as many repeated copies as distinct
-    readings.  Copies are first counted per (batch, reading), with the hash of
-    the reading leading the keys, so a batch holding a large share of the
-    table is spread over many tasks; the per-batch totals then combine on the
-    map side.
+    readings.  Copies are first counted per (batch, reading), dealt by a hash of
+    the reading, so a batch holding a large share of the table is spread over
+    many tasks; the per-batch totals then combine before they are shuffled.
     """
     delay = (F.unix_micros("data_coleta") - F.unix_micros("data")) / F.lit(3_600_000_000.0)
-    per_reading = readings.groupBy(
-        *AUDIT_FIELDS, F.xxhash64(*READING_FIELDS).alias("_h"), *READING_FIELDS
-    ).agg(
+    dealt = spread(readings.withColumn("_h", F.xxhash64(*READING_FIELDS)), "_h")
+    per_reading = dealt.groupBy(*AUDIT_FIELDS, "_h", *READING_FIELDS).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count_if(delay > F.lit(float(hours))).alias("_late"),
     )

@@ -115,3 +115,10 @@ def test_repeats_are_dealt_before_grouping(spark):
     found = dedup.dedup_readings(readings.union(readings))
     assert _keeps_partitions(found)
     assert found.count() == 48
+
+
+def test_batch_audit_deals_rows_before_grouping(spark):
+    readings = _one_per_hour(spark)
+    audit = dedup.ingest_batch_audit(readings.union(readings))
+    assert _keeps_partitions(audit)
+    assert [(r.total_registros, r.copias_repetidas) for r in audit.collect()] == [(96, 48)]
