@@ -80,6 +80,8 @@ def anomaly_scores(
     is ``|v - median| / (1.4826 * MAD)``; readings above ``threshold`` are
     flagged.  A series whose MAD is zero scores 0 at its median and flags
     any other value.
+
+    The model has a row per series, so the last join hashes it and leaves the readings unsorted.
     """
     key = key or SERIES_KEY
     vals = readings.where(F.col("valorConv").isNotNull() & F.col("data").isNotNull())
@@ -89,7 +91,7 @@ def anomaly_scores(
     dev = _nsjoin(vals.select(*key, "valorConv"), med, key).groupBy(*key).agg(
         F.percentile_approx(F.abs(F.col("valorConv") - F.col("mediana")), 0.5, accuracy).alias("mad")
     )
-    model = _nsjoin(med, dev, key)
+    model = _nsjoin(med, dev, key).hint("shuffle_hash")
     scale = F.lit(1.4826) * F.col("mad")
     diff = F.abs(F.col("valorConv") - F.col("mediana"))
     score = F.when(scale > 0, diff / scale).when(diff == 0, F.lit(0.0)).otherwise(F.lit(float("inf")))

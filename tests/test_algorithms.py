@@ -284,3 +284,12 @@ def test_canonical_unit_consumption_leaves_other_units_out(spark):
     )
     got = {(r.estacao, r.dia): (r.consumo_total, r.n_pairs) for r in R.daily_consumption_canonical_units(df).collect()}
     assert got == {("S", dt.date(2025, 1, 1)): (11.0, 3), ("S", dt.date(2025, 1, 2)): (10.0, 1)}
+
+
+def test_scored_readings_are_not_sorted_for_their_model(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(None, "HistVazao", "1", t0 + dt.timedelta(hours=i), float(i % 3)) for i in range(30)]
+    scores = RB.anomaly_scores(spark.createDataFrame(rows, "idIntegracao string, tag string, codVar string, data timestamp, valorConv double"))
+    # Only the readings themselves meet the finished model in the last join.
+    assert "ShuffledHashJoin" in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.count() == 30
