@@ -137,3 +137,23 @@ def test_answers_are_passed_on_before_a_batch_is_done(monkeypatch):
     out = list(rest.make_fetcher(Long, None, 1, max_attempts=1, backoff_seconds=0)(iter([batch])))
     assert max(map(len, out)) == 5
     assert [i for part in out for i in part["request_id"]] == list(range(250))
+
+
+def _arrow_slices(n):
+    import pyarrow as pa
+
+    t0 = dt.datetime(2025, 1, 1, 3, tzinfo=dt.timezone.utc)
+    return pa.RecordBatch.from_pylist([{"request_id": 2, "slice_from": t0 + dt.timedelta(days=i), "slice_to": t0 + dt.timedelta(days=i + 1), "tags": ["HistTotal"]} for i in range(n)])
+
+
+def test_a_task_turns_few_slices_into_requests_at_once():
+    seen = []
+
+    def fetcher(frames):
+        for frame in frames:
+            seen.append(len(frame))
+            yield frame.assign(attempt=1, http_status=200, fetched_at=frame["slice_from"], body="[]")[rest.FETCH_SCHEMA.names]
+
+    answers = list(rest.in_small_frames(fetcher)(iter([_arrow_slices(250)])))
+    assert seen == [100, 100, 50]
+    assert sum(a.num_rows for a in answers) == 250
