@@ -157,3 +157,12 @@ def test_a_task_turns_few_slices_into_requests_at_once():
     answers = list(rest.in_small_frames(fetcher)(iter([_arrow_slices(250)])))
     assert seen == [100, 100, 50]
     assert sum(a.num_rows for a in answers) == 250
+
+
+def test_a_task_logs_in_once_for_all_its_slices():
+    logins = Script.logins
+    fetch = rest.make_fetcher(Script, None, 1, max_attempts=2, backoff_seconds=0)
+    answers = [r for a in rest.in_small_frames(fetch)(iter([_arrow_slices(150), _arrow_slices(1)])) for r in a.to_pylist()]
+    # The first slice's answer asks for a new login; the last one is that slice again.
+    assert Script.logins - logins == 1 + 150
+    assert len(answers) == 2 * 150 + 1
