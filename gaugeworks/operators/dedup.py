@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.schema import AUDIT_FIELDS, LANDING_COLUMNS, LANDING_SCHEMA, READING_FIELDS
 from gaugeworks.session import spread
-from gaugeworks.sinks.days import day_of, read_days, write_days
+from gaugeworks.sinks.days import day_of, dealt_by_day, read_days, write_days
 
 MERGE_KEY = ["idIntegracao", "tag", "codVar", "data"]
 
@@ -43,6 +43,41 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(readings: DataFrame, n_rows: int) -> DataFrame:
+    """Readings with their ``dia`` and a hash ``_h`` of their series, dealt by both."""
+    series = F.xxhash64("idIntegracao", "tag", "codVar")
+    return dealt_by_day(readings.withColumn("dia", day_of("data")).withColumn("_h", series), n_rows, "_h")
+
+
+def _merged(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``upsert_readings`` with their ``dia``, sorted by day and series.
+
+    Stored and new rows are dealt once, together.  Each task then settles the keys it holds
+    and can write its days, and rows in this order take little room in shuffles and files.
+    """
+    has_key = F.lit(True)
+    for k in MERGE_KEY:
+        has_key = has_key & F.col(k).isNotNull()
+    table, batch = table.select(*LANDING_COLUMNS), batch.select(*LANDING_COLUMNS)
+    # Unkeyed batch rows already in the table (a repeated merge) are not
+    # appended again.  Only table rows with a NULL key part can equal them,
+    # so the multiset difference reads just those rows.
+    unkeyed_new = batch.where(~has_key).exceptAll(table.where(~has_key))
+    rows = table.unionByName(unkeyed_new).withColumn("_new", F.lit(False)).unionByName(
+        batch.where(has_key).withColumn("_new", F.lit(True)))
+    # The batch row with the largest value comes first, then the earliest collection,
+    # then the row's own fields so that ties always resolve the same way.
+    rest = [c for c in LANDING_COLUMNS if c not in MERGE_KEY]
+    key = Window.partitionBy("dia", "_h", *MERGE_KEY).orderBy(
+        F.desc("_new"), F.desc("valorConv"), F.asc_nulls_last("data_coleta"), *[F.desc(c) for c in rest])
+    return (
+        _by_day(rows, table.count() + batch.count())
+        .select(*LANDING_COLUMNS, "dia", F.first("_new").over(key).alias("_replaced"), F.row_number().over(key).alias("_n"))
+        .where("not _replaced or _n = 1")
+        .select(*LANDING_COLUMNS, "dia")
+    )
+
+
 def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
     """The landing table after merging a batch on ``(idIntegracao, tag, codVar, data)``.
 
@@ -52,32 +87,13 @@ def upsert_readings(table: DataFrame, batch: DataFrame) -> DataFrame:
     with a NULL key column never match and are appended.  Merging the same
     batch twice gives the same table.
     """
-    has_key = F.lit(True)
-    for k in MERGE_KEY:
-        has_key = has_key & F.col(k).isNotNull()
-    keyed = batch.where(has_key)
-    unkeyed = batch.where(~has_key).select(*LANDING_COLUMNS)
-    # One aggregate picks the batch row per key (largest value, then the
-    # earliest collection, then the row's own fields so that ties always
-    # resolve the same way); repeats of a key combine before the shuffle.
-    rest = [c for c in LANDING_COLUMNS if c not in MERGE_KEY]
-    pick = F.max(F.struct(
-        F.col("valorConv").isNotNull().alias("_has_v"),
-        F.col("valorConv").alias("_v"),
-        F.col("data_coleta").isNotNull().alias("_has_c"),
-        (-F.unix_micros("data_coleta")).alias("_c"),
-        *[F.col(c) for c in rest],
-    ))
-    best = keyed.groupBy(*MERGE_KEY).agg(pick.alias("_best")).select(
-        *MERGE_KEY, *[F.col(f"_best.{c}").alias(c) for c in rest]
-    )
-    kept = table.join(best.select(*MERGE_KEY), MERGE_KEY, "left_anti")
-    # Unkeyed batch rows already in the table (a repeated merge) are not
-    # appended again.  Only table rows with a NULL key part can equal them,
-    # so the multiset difference reads just those rows.
-    table_unkeyed = table.where(~has_key).select(*LANDING_COLUMNS)
-    unkeyed_new = unkeyed.exceptAll(table_unkeyed)
-    return kept.select(*LANDING_COLUMNS).unionByName(best.select(*LANDING_COLUMNS)).unionByName(unkeyed_new)
+    return _merged(table, batch).drop("dia")
+
+
+def store_by_day(readings: DataFrame, root: str) -> None:
+    """Store readings by day in the new folder ``root``, each day sorted by series."""
+    rows = _by_day(readings.select(*LANDING_COLUMNS), readings.count()).sortWithinPartitions("dia", "_h", "data")
+    write_days(rows.drop("_h"), root, "stored", dealt=True)
 
 
 def merge_into_days(batch: DataFrame, root: str) -> None:
@@ -86,8 +102,8 @@ def merge_into_days(batch: DataFrame, root: str) -> None:
     A reading's time is part of its key, so all that a batch can replace lies in the batch's own days.
     """
     days = batch.select(day_of("data").alias("dia")).distinct()
-    touched = read_days(batch.sparkSession, root, LANDING_SCHEMA, days).drop("dia")
-    write_days(upsert_readings(touched, batch).withColumn("dia", day_of("data")), root, f"merge-{uuid.uuid4().hex}")
+    touched = read_days(batch.sparkSession, root, LANDING_SCHEMA, days)
+    write_days(_merged(touched, batch), root, f"merge-{uuid.uuid4().hex}", dealt=True)
 
 
 def ingest_batch_audit(readings: DataFrame, hours: float = 48.0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions.timefns import local_date
 
 NO_DAY = "0001-01-01"  # holds the rows without a time
+ROWS_A_TASK = 500_000
 _COMMIT = "dia date, batch string, version int"
 
 
@@ -23,6 +24,14 @@ def day_of(time: str) -> Column:
     return F.coalesce(local_date(time), F.lit(NO_DAY).cast("date"))
 
 
+def dealt_by_day(rows: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Deal about ``n_rows`` rows by their ``dia`` and these columns, in order.
+
+    A task gets few days and about as many rows as any other, however large the table is.
+    """
+    return rows.repartitionByRange(max(1, -(-n_rows // ROWS_A_TASK)), "dia", *columns)
+
+
 def _commits(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(_COMMIT).parquet(f"{root}/commits")
@@ -45,12 +54,15 @@ def read_days(spark: SparkSession, root: str, schema: StructType, days: DataFram
     return stored.join(F.broadcast(newest), ["dia", "version"], "left_semi").select(*schema.names, "dia")  # a row per calendar day
 
 
-def write_days(rows: DataFrame, root: str, batch: str) -> None:
-    """Replace the days that ``rows`` has by these rows; ``batch`` names the write."""
+def write_days(rows: DataFrame, root: str, batch: str, dealt: bool = False) -> None:
+    """Replace the days that ``rows`` has by these rows; ``batch`` names the write.
+
+    Rows that are ``dealt`` by day already are written by the tasks that hold them.
+    """
     spark = rows.sparkSession
     version = (_commits(spark, root).agg(F.max("version")).first()[0] or 0) + 1
     path = f"{root}/data/version={version}"
     # A write that was stopped left this version uncommitted.
-    rows.hint("rebalance", "dia").write.mode("overwrite").partitionBy("dia").parquet(path)
+    (rows if dealt else rows.hint("rebalance", "dia")).write.mode("overwrite").partitionBy("dia").parquet(path)
     days = spark.read.schema(StructType([*rows.schema.fields])).parquet(path).select("dia").distinct()
     days.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/version={version}")

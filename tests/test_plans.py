@@ -122,3 +122,11 @@ def test_batch_audit_deals_rows_before_grouping(spark):
     audit = dedup.ingest_batch_audit(readings.union(readings))
     assert _keeps_partitions(audit)
     assert [(r.total_registros, r.copias_repetidas) for r in audit.collect()] == [(96, 48)]
+
+
+def test_merge_deals_stored_and_new_readings_once(spark):
+    readings = _one_per_hour(spark)
+    merged = dedup.upsert_readings(readings, readings.limit(24).withColumn("valorConv", F.lit(0.0)))
+    assert _keeps_partitions(merged)
+    assert "Join" not in _plan(merged)
+    assert sorted(r.valorConv for r in merged.collect()) == [0.0] * 24 + [float(i) for i in range(25, 49)]
