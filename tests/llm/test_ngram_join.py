@@ -1,13 +1,15 @@
 """Joined documents against a comparison of all pairs.  All texts are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.llm import families, ngram_join
 from gaugeworks.llm.graph import components
-from gaugeworks.llm.ngram_join import _postings, joined_documents
+from gaugeworks.llm.ngram_join import _candidates, _postings, joined_documents
 
 
 def ngrams(text):
@@ -72,6 +74,22 @@ def test_postings_are_shuffled_once(spark, monkeypatch, texts):
     assert str(plan.value).count("Exchange hashpartitioning(posting") == 1
 
 
+def test_entries_carry_a_posting_and_a_short_name_only(spark):
+    posted = spark.createDataFrame([(1, [2, 3])], "node long, postings array<long>")
+    plan = _candidates(posted)._jdf.queryExecution().executedPlan().toString()
+    sent = re.search(r"Exchange hashpartitioning\(posting.*\n.*Project \[(.*)\]", plan)[1].split(", ")
+    assert [c.split("#")[0] for c in sent] == ["posting", "a"]
+    assert _candidates(posted).schema["a"].dataType.simpleString() == "int"
+
+
+@pytest.mark.parametrize("bits", [0, 1, 3])
+def test_links_between_nodes_of_one_short_name(spark, monkeypatch, texts, bits):
+    monkeypatch.setattr(ngram_join, "_short", lambda node: F.pmod(node, F.lit(2**bits)).cast("int"))
+    sets = [ngrams(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in joined_documents(docs).sort("doc_id").collect()] == groups(sets)
+
+
 def test_components_of_long_chains(spark):
     rng = random.Random(4)
     names = rng.sample(range(-10**6, 10**6), 300)
