@@ -46,12 +46,19 @@ def is_written(spark: SparkSession, root: str, batch: str) -> bool:
 
 
 def read_days(spark: SparkSession, root: str, schema: StructType, days: DataFrame | None = None) -> DataFrame:
-    """The table's rows with their ``dia``; only those of ``days`` (dia) if given."""
+    """The table's rows with their ``dia``; only those of ``days`` (dia) if given.
+
+    Only the folders that hold these rows are opened, however many versions and days there are.
+    """
     newest = _commits(spark, root).groupBy("dia").agg(F.max("version").alias("version"))
     if days is not None:
         newest = newest.join(F.broadcast(days), "dia", "left_semi")
-    stored = spark.read.schema(StructType([*schema.fields]).add("version", "integer").add("dia", "date")).parquet(f"{root}/data")
-    return stored.join(F.broadcast(newest), ["dia", "version"], "left_semi").select(*schema.names, "dia")  # a row per calendar day
+    folder = F.concat(F.lit(f"{root}/data/version="), "version", F.lit("/dia="), "dia")
+    folders = [r[0] for r in newest.select(folder).collect()]  # a row per calendar day
+    fields = StructType([*schema.fields]).add("dia", "date")
+    if not folders:
+        return spark.createDataFrame([], fields)
+    return spark.read.schema(fields).option("basePath", f"{root}/data").parquet(*folders).select(*fields.names)
 
 
 def write_days(rows: DataFrame, root: str, batch: str, dealt: bool = False) -> None:
@@ -64,5 +71,6 @@ def write_days(rows: DataFrame, root: str, batch: str, dealt: bool = False) -> N
     path = f"{root}/data/version={version}"
     # A write that was stopped left this version uncommitted.
     (rows if dealt else rows.hint("rebalance", "dia")).write.mode("overwrite").partitionBy("dia").parquet(path)
-    days = spark.read.schema(StructType([*rows.schema.fields])).parquet(path).select("dia").distinct()
+    day = F.regexp_extract("path", "/dia=([^/]+)/[^/]+$", 1).cast("date")
+    days = spark.read.format("binaryFile").load(path).select(day.alias("dia")).distinct()  # opens no file
     days.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/version={version}")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.dedup import merge_into_days, upsert_readings
+from gaugeworks.operators.dedup import merge_into_days, store_by_day, upsert_readings
 from gaugeworks.operators.landing import land_payloads
 from gaugeworks.operators.requests import request_validation
 from gaugeworks.operators.stats import station_daily_stats
@@ -114,6 +114,27 @@ def test_merge_by_day_equals_a_whole_merge(spark, readings, landed, scratch):
     assert len({os.path.dirname(f) for f in new if "/data/" in f}) == 1
 
 
+def test_only_the_newest_folders_of_the_asked_days_are_read(spark, scratch):
+    t = dt.datetime(2025, 1, 1, 12)
+    first = spark.createDataFrame([(t, 1), (t + dt.timedelta(days=1), 2), (None, 3)], "data timestamp, n int")
+    write_days(first.withColumn("dia", day_of("data")), scratch, "first")
+    write_days(first.where("n <> 2").withColumns({"n": F.col("n") + 10, "dia": day_of("data")}), scratch, "second")
+    table = read_days(spark, scratch, first.schema)
+    assert sorted(r.n for r in table.collect()) == [2, 11, 13]
+    assert len(table.inputFiles()) == 3
+    asked = read_days(spark, scratch, first.schema, table.where("n in (2, 13)").select("dia"))
+    assert sorted(r.n for r in asked.collect()) == [2, 13]
+    assert len(asked.inputFiles()) == 2
+
+
+def test_an_empty_batch_merges_into_stored_days(spark, readings, scratch):
+    for stored in (readings.limit(0), readings):
+        root = f"{scratch}/{stored.count()}"
+        store_by_day(stored, root)
+        merge_into_days(readings.limit(0), root)
+        assert_same_rows(read_days(spark, root, LANDING_SCHEMA).drop("dia").collect(), stored.collect())
+
+
 def test_monthly_runs_add_up_after_a_stop(spark, odd, payloads, landed, scratch):
     months = sorted({(r.fetched_at - LOCAL).replace(day=1).date() for r in payloads.select("fetched_at").collect()})
     early = payloads.where(F.col("fetched_at") < F.lit(months[2]))
