consolidated_history: deal readings by series and day, not one by one

Symptom: The query shuffled several times what it read, although stored readings compress well.
Evidence: Rows were dealt by a hash of the whole reading. That tore apart readings of a series that lie together, and gave every row a number of its own, so the shuffled blocks hardly compressed.
Fix: Rows are dealt by a hash of their series and day. Copies of a reading still meet in one task, and its neighbours go with it.
Effect: at 1 GB of input CPU 1345 -> 1173 s, shuffle 4.97 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 47 -> 52 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 6067 -> 5182 s, shuffle 30.10 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 140 -> 134 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1274 -> 1117 s, shuffle 4.82 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 57 -> 43 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.timefns import local_date
 from gaugeworks.session import spread
 
 READING = ["idIntegracao", "tag", "codVar", "data"]
@@ -19,15 +20,17 @@ def consolidated_history(sources: dict[str, DataFrame]) -> DataFrame:
     ``sources`` maps a name to rows in landing columns with ``coletado_em``.  A row with a
     value comes before one without, then the latest collected, then the largest value, then
     the source named first.  So neither the order nor repeats of rows matter.  Rows without
-    a complete key are left out.  Rows are dealt by reading before they are sorted and grouped.
+    a complete key are left out.  Rows are dealt by series and day before they are sorted and
+    grouped: readings that arrive together then stay together and compress well in the shuffle.
     """
     order = {name: len(sources) - i for i, name in enumerate(sources)}
     rows = reduce(DataFrame.union, (
         df.select(*READING, "valorConv", *_DETAILS, "coletado_em", F.lit(order[name]).alias("_order"), F.lit(name).alias("origem"))
         for name, df in sources.items())).dropna(subset=READING)
     best = F.max(F.struct(F.col("valorConv").isNotNull().alias("has_value"), "coletado_em", "valorConv", "_order", "origem", *_DETAILS))
-    # A hash leads the key, so sorts rarely compare its texts.
-    found = spread(rows.withColumn("_h", F.xxhash64(*READING)), "_h").groupBy("_h", *READING).agg(best.alias("best"))
+    # The hash and the time lead the key, so sorts rarely compare its texts.
+    series_day = F.xxhash64("idIntegracao", "tag", "codVar", local_date("data"))
+    found = spread(rows.withColumn("_h", series_day), "_h").groupBy("_h", "data", "idIntegracao", "tag", "codVar").agg(best.alias("best"))
     return found.select(*READING, "best.valorConv", *(f"best.{c}" for c in _DETAILS), "best.origem", "best.coletado_em")
 
 

@@ -8,6 +8,7 @@ from gaugeworks.operators.landing import land_payloads
 from gaugeworks.operators import answers, dedup, history, patterns, series
 from gaugeworks.plans import ingest, jobs
 from gaugeworks.schema import LANDING_SCHEMA
+from gaugeworks.sinks.days import day_of
 from tests.compare import assert_same_rows
 
 
@@ -110,6 +111,16 @@ def test_consolidated_readings_are_dealt_before_grouping(spark):
     assert [r.origem for r in found.collect()] == ["tabela"] * 48
 
 
+def _partitions_a_day(readings):
+    held = readings.select(day_of("data").alias("dia"), F.spark_partition_id().alias("partition")).collect()
+    return [len({r.partition for r in held if r.dia == day}) for day in {r.dia for r in held}]
+
+
+def test_consolidated_readings_of_a_day_stay_together(spark):
+    rows = _one_per_hour(spark).withColumn("coletado_em", F.col("data"))
+    assert _partitions_a_day(history.consolidated_history({"tabela": rows})) == [1, 1, 1]
+
+
 def test_repeats_are_dealt_before_grouping(spark):
     readings = _one_per_hour(spark)
     found = dedup.dedup_readings(readings.union(readings))
