dedup_readings: deal readings by series and day, not one by one

Symptom: The query shuffled several times what it read, although stored readings compress well.
Evidence: Over 0.09 GB, 317 MB were shuffled. Rows were dealt by a hash of all their fields, which tore apart readings of a series that lie together, so the shuffled blocks hardly compressed.
Fix: Rows are dealt by a hash of their series and day; those without a time also by their value, so that a series with many of them stays spread. Copies of a reading still meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 664 s, shuffle 4.60 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3850 -> 2829 s, shuffle 28.07 -> 11.42 GB, spill 10.84 -> 3.00 GB, read 5.24 -> 5.24 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 910 -> 673 s, shuffle 4.60 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -19,9 +19,10 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     NULL), keeping the copy collected first: earliest ``data_coleta``, then
     earliest ``processamento_timestamp``; NULL stamps count as latest.
 
-    The rows are dealt by a hash of the reading before they are grouped: most
+    The rows are dealt by a hash of their series and day before they are grouped: most
     readings are there once, and grouping them first in the tasks that read
-    them would spill nearly the whole table.  Idempotent.
+    them would spill nearly the whole table.  Readings of a series arrive together,
+    so they stay side by side in the shuffle and compress well.  Idempotent.
     """
     order = F.struct(
         F.col("data_coleta").isNull().alias("_cn"),
@@ -29,11 +30,13 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
         F.col("processamento_timestamp").isNull().alias("_pn"),
         F.col("processamento_timestamp").alias("processamento_timestamp"),
     )
-    # The hash of the reading leads the grouping keys: grouping is unchanged
-    # (it is a function of the fields) but sorts compare one long first.
+    # The hash and the time lead the grouping keys: grouping is unchanged (the hash is
+    # a function of the fields), but sorts rarely compare texts.  Rows without a time
+    # are dealt by value too, as a series may have any number of them.
+    timeless = F.when(F.col("data").isNull(), F.col("valorConv"))
     return (
-        spread(readings.withColumn("_h", F.xxhash64(*READING_FIELDS)), "_h")
-        .groupBy("_h", *READING_FIELDS)
+        spread(readings.withColumn("_h", F.xxhash64("idIntegracao", "tag", "codVar", day_of("data"), timeless)), "_h")
+        .groupBy("_h", "data", *(c for c in READING_FIELDS if c != "data"))
         .agg(F.min(order).alias("_first"))
         .select(
             *READING_FIELDS,

@@ -128,6 +128,15 @@ def test_repeats_are_dealt_before_grouping(spark):
     assert found.count() == 48
 
 
+def test_repeats_of_a_day_stay_together_but_not_those_without_a_time(spark):
+    readings = _one_per_hour(spark)
+    timeless = readings.withColumn("data", F.lit(None).cast("timestamp"))
+    assert _partitions_a_day(dedup.dedup_readings(readings)) == [1, 1, 1]
+    found = dedup.dedup_readings(timeless.union(timeless))
+    assert found.count() == 48
+    assert _partitions_a_day(found)[0] > 1
+
+
 def test_batch_audit_deals_rows_before_grouping(spark):
     readings = _one_per_hour(spark)
     audit = dedup.ingest_batch_audit(readings.union(readings))
